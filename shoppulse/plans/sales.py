@@ -51,6 +51,64 @@ def build_sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame,
         "sku_price", "sku_name", "sku_tm_id", "sku_num", "province_id", "dt")
 
 
+def user_changes(entry_df: DataFrame) -> DataFrame:
+    """Every user_info change with the profile fields the sale detail uses:
+    id, entry_id, row_no, event_type, gender, birthday, user_level."""
+    from shoppulse.plans.cdc import image_fields, table_changes
+    changes = table_changes(entry_df, "user_info", ["INSERT", "UPDATE", "DELETE"])
+    image = F.when(F.col("event_type") == "DELETE", F.col("before")).otherwise(F.col("after"))
+    return (changes.select("entry_id", "row_no", "event_type",
+                           *image_fields(image, ["id", "gender", "birthday", "user_level"]))
+            .where(F.col("id").isNotNull() & (F.col("id") != "")))
+
+
+def users_as_of(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each order's buyer profile as of the order: the buyer's last change
+    with an entry_id below the order's entry_id; null after a delete.
+
+    Returns ``order_id, gender, birthday, user_level``. The join is on the
+    user id, so each order meets only its own buyer's changes.
+    """
+    from shoppulse.operators.keyed import last_per_key
+    o = orders.select(F.col("id").alias("order_id"), F.col("user_id"),
+                      F.col("entry_id").alias("order_entry"))
+    c = changes.select(F.col("id").alias("user_id"), "entry_id", "row_no", "event_type",
+                       "gender", "birthday", "user_level")
+    before = o.join(c, "user_id").where(F.col("entry_id") < F.col("order_entry"))
+    last = last_per_key(before.drop("user_id", "order_entry"), ["order_id"],
+                        ["entry_id", "row_no"])
+    alive = F.col("event_type") != "DELETE"
+    return last.select("order_id", *[F.when(alive, F.col(c)).alias(c)
+                                     for c in ("gender", "birthday", "user_level")])
+
+
+def build_sale_detail_as_of(lines: DataFrame, orders: DataFrame, profiles: DataFrame,
+                            skus: DataFrame) -> DataFrame:
+    """Sale rows whose user columns come from ``profiles`` keyed by order_id."""
+    o = orders.select(F.col("id").alias("order_id"), "user_id", "province_id",
+                      F.col("create_date").alias("dt"))
+    p = profiles.select("order_id", F.col("gender").alias("user_gender"), "birthday",
+                        F.col("user_level").alias("level_text"))
+    joined = (lines.select("order_detail_id", "order_id", "sku_id", "sku_num")
+              .join(o, "order_id").join(p, "order_id", "left").join(skus, "sku_id", "left"))
+    return joined.select(
+        "order_detail_id", "order_id", "user_id", "sku_id", "user_gender",
+        completed_years(F.col("birthday"), F.col("dt")).alias("user_age"),
+        plain_integer(F.col("level_text")).cast("int").alias("user_level"),
+        "sku_price", "sku_name", "sku_tm_id", "sku_num", "province_id", "dt")
+
+
+def sale_detail_as_of_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sale detail with each buyer's profile as it was when the order
+    was inserted, rather than the current profile."""
+    from shoppulse.plans.cdc import entries
+    from shoppulse.plans.orders import orders_with_entry
+    orders = orders_with_entry(spark, tables_dir)
+    profiles = users_as_of(orders, user_changes(entries(spark, tables_dir)))
+    return build_sale_detail_as_of(order_lines(spark, tables_dir), orders, profiles,
+                                   sku_dimension(spark, tables_dir))
+
+
 def sale_detail_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sale-detail table: each order line of a known order with its
     order's date, buyer, province, the buyer's current profile and the SKU."""
