@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.text import plain_decimal
 from shoppulse.operators.keyed import last_per_key
-from shoppulse.sources.tables import binlog_entries
+from shoppulse.sources.tables import binlog_entries, spread
 
 SHOP_DB = "shopdb"
 
@@ -48,7 +48,10 @@ def table_changes(entry_df: DataFrame, table: str, event_types: list[str] | None
             & (F.col("table_name") == table))
     if event_types is not None:
         cond = cond & F.col("event_type").isin(*event_types)
-    return (entry_df.where(cond)
+    picked = entry_df.where(cond)
+    if not picked.isStreaming:
+        picked = spread(picked)
+    return (picked
             .select("entry_id", "exec_ms", "event_type",
                     F.posexplode("row_changes").alias("pos", "rc"))
             .select("entry_id", "exec_ms", "event_type",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions import jsonfields as J
 from shoppulse.functions.times import utc_date, utc_hour
-from shoppulse.sources.tables import app_logs
+from shoppulse.sources.tables import app_logs, spread
 
 LAUNCH_TEXT_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs"]
 EVENT_TEXT_FIELDS = ["mid", "uid", "os", "appid", "area", "type", "evid"]
@@ -27,9 +27,44 @@ DAU_COLUMNS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs", "log_dat
 EARLIEST_LAUNCH_ORDER = ["ts", "uid", "appid", "area", "os", "ch", "vs"]
 
 
+def fenced(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated once per row.
+
+    The one-element ``explode`` is a fence: filters on the new column stay
+    above it instead of being pushed into the projection below, where every
+    reference would evaluate ``expr`` again.
+    """
+    return df.select(*df.columns, F.explode(F.array(expr)).alias(name))
+
+
 def with_body(df: DataFrame) -> DataFrame:
     """Add ``v``: the body as a VARIANT object, null when it is not one."""
-    return df.withColumn("v", J.parse_object(F.col("body")))
+    if not df.isStreaming:
+        df = spread(df)
+    return fenced(df, "v", J.parse_object(F.col("body")))
+
+
+# Top-level fields the launch and event tables read, extracted in one pass:
+# text fields as text, fields whose JSON type matters as VARIANT.
+_FIELDS = ("struct<mid:variant,uid:string,appid:string,area:string,os:string,ch:string,"
+           "type:string,vs:string,evid:string,pgid:variant,npgid:variant,itemid:variant>")
+
+
+def _with_fields(msgs: DataFrame) -> DataFrame:
+    return fenced(msgs, "f", F.try_variant_get(F.col("v"), "$", _FIELDS))
+
+
+def _mid_text(f: Column) -> Column:
+    """mid when it is a non-empty JSON string, else null."""
+    text = F.try_variant_get(f["mid"], "$", "string")
+    return F.when((F.schema_of_variant(f["mid"]) == "STRING") & (text != ""), text)
+
+
+def _int_value(x: Column) -> Column:
+    kind = F.schema_of_variant(x)
+    text = F.try_variant_get(x, "$", "string")
+    return (F.when(kind == "BIGINT", F.try_variant_get(x, "$", "int"))
+            .when((kind == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("int")))
 
 
 def is_launch(v: Column) -> Column:
@@ -48,10 +83,12 @@ def parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def launch_rows(msgs: DataFrame) -> DataFrame:
     """Typed launch rows from parsed messages (copies kept)."""
-    v = F.col("v")
-    return (msgs.where(v.isNotNull() & is_launch(v) & has_mid(v))
-            .select("msg_offset",
-                    *[J.field_text(v, f).alias(f) for f in LAUNCH_TEXT_FIELDS],
+    f = F.col("f")
+    return (_with_fields(msgs)
+            .where(f.isNotNull() & F.coalesce(f["type"] == "startup", F.lit(False))
+                   & _mid_text(f).isNotNull())
+            .select("msg_offset", _mid_text(f).alias("mid"),
+                    *[f[c].alias(c) for c in LAUNCH_TEXT_FIELDS if c != "mid"],
                     F.col("recv_ms").alias("ts"),
                     utc_date(F.col("recv_ms")).alias("log_date"),
                     utc_hour(F.col("recv_ms")).alias("log_hour")))
@@ -72,11 +109,13 @@ def parse_startup_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_rows(msgs: DataFrame) -> DataFrame:
     """Typed event rows (copies kept): objects not routed to the launch topic,
     with a usable mid."""
-    v = F.col("v")
-    return (msgs.where(v.isNotNull() & ~is_launch(v) & has_mid(v))
-            .select("msg_offset",
-                    *[J.field_text(v, f).alias(f) for f in EVENT_TEXT_FIELDS],
-                    *[J.int_field(v, f).alias(f) for f in EVENT_INT_FIELDS],
+    f = F.col("f")
+    return (_with_fields(msgs)
+            .where(f.isNotNull() & ~F.coalesce(f["type"] == "startup", F.lit(False))
+                   & _mid_text(f).isNotNull())
+            .select("msg_offset", _mid_text(f).alias("mid"),
+                    *[f[c].alias(c) for c in EVENT_TEXT_FIELDS if c != "mid"],
+                    *[_int_value(f[c]).alias(c) for c in EVENT_INT_FIELDS],
                     F.col("recv_ms").alias("ts"),
                     utc_date(F.col("recv_ms")).alias("log_date"),
                     utc_hour(F.col("recv_ms")).alias("log_hour")))

@@ -26,6 +26,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    JSON parsing is CPU-bound; a small table stored as one large row group
+    would otherwise be parsed by a single task. Large tables split into many
+    tasks by themselves and pass through unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def app_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages as the collector received them: msg_offset, recv_ms, collector, body."""
     return read_table(spark, tables_dir, APP_LOGS)
