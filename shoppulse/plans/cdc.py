@@ -30,6 +30,13 @@ def entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return binlog_entries(spark, tables_dir)
 
 
+def subscribed(entry_df: DataFrame, pattern: str = r"shopdb\..*") -> DataFrame:
+    """Row-change entries whose ``database.table`` matches ``pattern`` in
+    full (a capture client's subscription filter)."""
+    name = F.concat_ws(".", F.col("db_name"), F.col("table_name"))
+    return entry_df.where((F.col("entry_type") == "ROWDATA") & name.rlike(f"^(?:{pattern})$"))
+
+
 def has_duplicate_names(image: Column) -> Column:
     names = F.transform(image, lambda kv: kv["name"])
     return F.size(F.array_distinct(names)) < F.size(names)

@@ -55,6 +55,12 @@ def append_seen_devices(spark: SparkSession, launches: DataFrame, out: str,
                     f"{out}_staging/{batch_id}")
 
 
+def serving_day(spark: SparkSession, path: str, schema, date_col: str,
+                date: str) -> DataFrame:
+    """One day of a date-partitioned serving table; only that partition is read."""
+    return read_partitioned(spark, path, schema).where(F.col(date_col) == date)
+
+
 def read_seen_devices(spark: SparkSession, path: str, date: str) -> DataFrame:
     """One day's already-counted devices (the partition for ``date`` only)."""
     return (read_partitioned(spark, path, SEEN_SCHEMA)
