@@ -18,9 +18,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (either
-    direction). Labels spread as minima over neighbours, one hop per round,
-    until no label changes; rounds equal the graph's diameter. Returns
-    ``node, component, size``.
+    direction). Each round every node takes the smallest label among itself
+    and its neighbours, then jumps to its label's label (pointer jumping),
+    which shortens label chains geometrically instead of one hop per round.
+    It stops when no label changes. Returns ``node, component, size``.
     """
     checkpoint_root(nodes.sparkSession)
     both = (edges.select("src", "dst")
@@ -28,14 +29,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
-        spread = (both.join(labels, both.src == labels.node)
+        spread = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), F.col("label")))
-        new = (labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
+        best = spread.groupBy("node").agg(F.min("label").alias("offer"))
+        stepped = (labels.join(best, "node", "left")
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", "offer").alias("label")))
+        jumped = (stepped.join(stepped.select(F.col("node").alias("label"),
+                                              F.col("label").alias("via")), "label", "left")
+                  .select("node", "old", F.least("label", "via").alias("label")))
+        new = jumped.select("node", "label", (F.col("label") < F.col("old")).alias("moved")) \
+            .checkpoint()
+        labels = new.select("node", "label")
+        if new.where("moved").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
@@ -46,48 +52,70 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     """PageRank of a weighted directed graph given as ``src, dst, weight``.
 
     Pages without outgoing weight spread their rank evenly over all pages.
-    Power iteration runs until the L1 change of a round drops below ``tol``.
-    Each round reads the previous ranks once: a zero-weight self edge per
-    page keeps pages without inflow, and the rank held by dangling pages is
-    a total over the (bounded) page set. Returns ``page, rank``.
+    That spread goes through one extra "spill" node: dangling pages send
+    ``damping`` times their rank to it, and it hands its rank on to every
+    page equally in the next round. The fixed point is the usual PageRank,
+    and a round is a single broadcast join and one aggregation (a zero self
+    edge keeps pages without inflow). Power iteration runs until the L1
+    change of a round drops below ``tol``. Returns ``page, rank``.
     """
-    checkpoint_root(edges.sparkSession)
-    nodes = (edges.select(F.col("src").alias("page"))
-             .unionByName(edges.select(F.col("dst").alias("page"))).distinct())
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    nodes = (nodes.join(out_w.select(F.col("src").alias("page"), F.lit(False).alias("dangling")),
-                        "page", "left")
-             .select("page", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-             .withColumn("n", F.count("*").over(Window.partitionBy())).checkpoint())
-    moves = (edges.join(out_w, "src")
-             .select(F.col("src").alias("page"), "dst",
-                     (F.col("weight") / F.col("out_w")).alias("p")))
-    selves = nodes.select("page", F.col("page").alias("dst"), F.lit(0.0).alias("p"))
-    trans = (moves.unionByName(selves)
-             .join(nodes.select(F.col("page").alias("dst"),
-                                F.col("dangling").alias("dst_dangling")), "dst")
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    # Adaptive re-planning costs more than it saves on a loop of tiny stages
+    # over a bounded page graph; it is restored on the way out.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _pagerank(edges.checkpoint(), damping, tol, max_rounds, rounds_per_checkpoint)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _pagerank(edges: DataFrame, damping: float, tol: float, max_rounds: int,
+              rounds_per_checkpoint: int) -> DataFrame:
+    pages = (edges.select(F.col("src").cast("string").alias("page"))
+             .unionByName(edges.select(F.col("dst").cast("string").alias("page"))).distinct())
+    out_w = edges.groupBy(F.col("src").cast("string").alias("page")).agg(
+        F.sum("weight").alias("out_w"))
+    pages = (pages.join(out_w, "page", "left")
+             .select("page", F.col("out_w").isNull().alias("dangling"),
+                     F.count("*").over(Window.partitionBy()).alias("n"))
+             .checkpoint())
+    spill = F.lit(None).cast("string")
+    real = (edges.select(F.col("src").cast("string").alias("page"),
+                         F.col("dst").cast("string").alias("dst"), "weight")
+            .join(out_w, "page")
+            .select("page", "dst", (damping * F.col("weight") / F.col("out_w")).alias("c")))
+    to_spill = pages.where("dangling").select("page", spill.alias("dst"),
+                                              F.lit(damping).alias("c"))
+    from_spill = pages.select(spill.alias("page"), F.col("page").alias("dst"),
+                              (1.0 / F.col("n")).alias("c"))
+    selves = pages.select("page", F.col("page").alias("dst"), F.lit(0.0).alias("c"))
+    trans = bounded_broadcast(real.unionByName(to_spill).unionByName(from_spill)
+                              .unionByName(selves).checkpoint())
+    n = pages.agg(F.first("n")).first()[0]
+    teleport = (1.0 - damping) / n
+    ranks = (pages.select("page", F.lit(1.0 / n).alias("rank"))
+             .unionByName(pages.agg(spill.alias("page"), F.lit(0.0).alias("rank")))
              .checkpoint())
-    trans = bounded_broadcast(trans)
-    ranks = nodes.select("page", "dangling", "n", (1.0 / F.col("n")).alias("rank")).checkpoint()
+    trans = trans.withColumnRenamed("page", "src")
     done = 0
     while done < max_rounds:
         prev = ranks
         for _ in range(rounds_per_checkpoint):
-            spill = F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).over(
-                Window.partitionBy())
-            spread = (ranks.withColumn("spill", spill).join(trans, "page")
-                      .groupBy("dst")
-                      .agg(F.sum(F.col("rank") * F.col("p")).alias("flow"),
-                           F.max("spill").alias("spill"), F.max("n").alias("n"),
-                           F.max("dst_dangling").alias("dangling")))
-            ranks = spread.select(
-                F.col("dst").alias("page"), "dangling", "n",
-                ((1.0 - damping) / F.col("n")
-                 + damping * (F.col("flow") + F.col("spill") / F.col("n"))).alias("rank"))
+            flow = (ranks.join(trans, F.col("page").eqNullSafe(F.col("src")))
+                    .groupBy(F.col("dst").alias("page"))
+                    .agg(F.sum(F.col("rank") * F.col("c")).alias("flow")))
+            ranks = flow.select("page", (F.col("flow") + F.when(F.col("page").isNotNull(),
+                                                                 teleport).otherwise(0.0))
+                                .alias("rank"))
         ranks = ranks.checkpoint()
         done += rounds_per_checkpoint
-        change = (ranks.alias("a").join(prev.alias("b"), "page")
+        change = (ranks.alias("a").join(prev.alias("b"),
+                                        F.col("a.page").eqNullSafe(F.col("b.page")))
                   .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
         if change is None or change < tol:
             break
-    return ranks.select("page", "rank")
+    out_type = edges.schema["src"].dataType
+    return (ranks.where(F.col("page").isNotNull())
+            .select(F.col("page").cast(out_type).alias("page"), "rank").checkpoint())

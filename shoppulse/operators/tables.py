@@ -1,12 +1,13 @@
-"""Keyed merges into date-partitioned Parquet tables.
+"""Keyed merges into partitioned Parquet tables.
 
 Parquet has no MERGE, so a merge rewrites the partitions a batch touches:
-read those partitions, union the batch, keep one row per key, stage the
-result, then replace the partitions with Spark's dynamic partition
-overwrite. The staged result is kept under the batch's id until the
-replacement succeeds, so a retried batch reuses it instead of re-reading a
-half-replaced partition, and merging the same batch twice yields the same
-table. One writer per table is assumed.
+read those partitions, union the batch, keep one row per key, and write the
+result to a staging folder named after the batch. The staged partition
+folders then replace the table's folders by file-system moves (a rename per
+partition on HDFS-like stores). The staging folder stays until every
+partition is in place, so a retried batch finishes the moves instead of
+re-reading a half-replaced table, and merging the same batch twice yields
+the same table. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -20,36 +21,66 @@ from pyspark.sql.types import StructType
 
 from shoppulse.operators.keyed import first_per_key, last_per_key
 
-_DONE = "_SUCCESS"
+_DONE = "_STAGED"
+_PARTS = "_PARTS"
+_NAMES = "_NAMES"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+class _Fs:
+    """The Hadoop file system behind a path, through the session's JVM."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._path_cls = jvm.org.apache.hadoop.fs.Path
+        self.fs = self._path_cls(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return fs.exists(p)
+    def path(self, p: str):
+        return self._path_cls(p)
 
+    def exists(self, p: str) -> bool:
+        return self.fs.exists(self.path(p))
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path``."""
-    return path_exists(spark, path) and bool(_list_data(spark, path))
+    def children(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
+
+    def delete(self, p: str) -> None:
+        if self.exists(p):
+            self.fs.delete(self.path(p), True)
+
+    def move(self, src: str, dst: str) -> None:
+        self.fs.mkdirs(self.path(os.path.dirname(dst)))
+        if not self.fs.rename(self.path(src), self.path(dst)):
+            raise OSError(f"could not move {src} to {dst}")
 
+    def write_text(self, p: str, text: str) -> None:
+        out = self.fs.create(self.path(p), True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
 
-def _list_data(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _hadoop_path(spark, path)
-    return [s.getPath().getName() for s in fs.listStatus(p)
-            if not s.getPath().getName().startswith(("_", "."))]
+    def read_text(self, p: str) -> str:
+        stream = self.fs.open(self.path(p))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _Fs(spark, path).exists(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table has data folders or files at ``path``."""
+    return any(not n.startswith(("_", ".")) for n in _Fs(spark, path).children(path))
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created."""
-    p, fs = _hadoop_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    """Delete a folder this module created (staging or an emptied partition)."""
+    _Fs(spark, path).delete(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -59,10 +90,44 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def write_partitioned(df: DataFrame, path: str, part_col: str, mode: str = "overwrite") -> None:
+    """Write ``df`` by ``part_col``, replacing only the partitions it contains."""
     (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
 
 
+def _partition_dir(part_col: str, value) -> str:
+    return f"{part_col}={_NULL_PARTITION if value is None else value}"
+
+
+def _install(spark: SparkSession, staging: str, table_path: str, part_col: str,
+             append: bool) -> None:
+    """Move staged partition folders (or, when appending, their files) into
+    the table, then drop partitions the merge emptied, then the staging."""
+    fs = _Fs(spark, table_path)
+    rows = os.path.join(staging, "rows")
+    for part in fs.children(rows):
+        if not part.startswith(f"{part_col}="):
+            continue
+        src, dst = os.path.join(rows, part), os.path.join(table_path, part)
+        if append:
+            for name in fs.children(src):
+                if not name.startswith(("_", ".")):
+                    fs.move(os.path.join(src, name), os.path.join(dst, name))
+            fs.delete(src)
+        else:
+            fs.delete(dst)
+            fs.move(src, dst)
+    parts_file = os.path.join(staging, _PARTS)
+    names_file = os.path.join(staging, _NAMES)
+    if fs.exists(parts_file) and fs.exists(names_file):
+        staged = set(fs.read_text(names_file).splitlines())
+        for part in fs.read_text(parts_file).splitlines():
+            # a touched partition with no staged rows lost all its keys
+            if part and part not in staged:
+                fs.delete(os.path.join(table_path, part))
+    fs.delete(staging)
+
+
 def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
                           keys: Sequence[str], order: Sequence[str], keep: str,
                           staging_path: str, moved_keys: bool = False) -> list:
@@ -76,17 +141,19 @@ def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
     found from the table's key and partition columns only.
     """
     spark = updates.sparkSession
-    columns = updates.columns
-    schema = updates.schema
-    done_marker = os.path.join(staging_path, _DONE)
-    if not path_exists(spark, done_marker):
+    fs = _Fs(spark, table_path)
+    done = os.path.join(staging_path, _DONE)
+    parts_file = os.path.join(staging_path, _PARTS)
+    if not fs.exists(done):
         pick = first_per_key if keep == "first" else last_per_key
+        columns = updates.columns
+        schema = updates.schema
         batch = pick(updates, keys, order)
-        touched = {r[0] for r in batch.select(part_col).distinct().collect()}
+        touched = {r[0] for r in updates.select(part_col).distinct().collect()}
         exists = table_exists(spark, table_path)
         if exists and moved_keys:
             current = read_partitioned(spark, table_path, schema).select(*keys, part_col)
-            old = current.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+            old = current.join(updates.select(*keys).distinct(), list(keys), "left_semi")
             touched |= {r[0] for r in old.select(part_col).distinct().collect()}
         if exists and touched:
             values = [v for v in touched if v is not None]
@@ -97,52 +164,36 @@ def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
             merged = pick(current.unionByName(batch), keys, order)
         else:
             merged = batch
-        merged.write.mode("overwrite").parquet(os.path.join(staging_path, "rows"))
-        spark.createDataFrame([(sorted(map(str, touched)),)], "parts array<string>") \
-            .write.mode("overwrite").json(os.path.join(staging_path, "parts"))
-        spark.createDataFrame([], "x int").write.mode("overwrite").parquet(done_marker)
-    staged = spark.read.schema(schema).parquet(os.path.join(staging_path, "rows"))
-    parts = spark.read.json(os.path.join(staging_path, "parts")).first()["parts"]
-    write_partitioned(staged.select(*columns), table_path, part_col)
-    _clear_emptied(spark, table_path, part_col, parts, staged)
-    remove_own_path(spark, staging_path)
+        rows = os.path.join(staging_path, "rows")
+        merged.write.mode("overwrite").partitionBy(part_col).parquet(rows)
+        names = [_partition_dir(part_col, v) for v in touched]
+        fs.write_text(parts_file, "\n".join(names))
+        fs.write_text(os.path.join(staging_path, _NAMES),
+                      "\n".join(n for n in fs.children(rows) if n.startswith(f"{part_col}=")))
+        fs.write_text(done, "")
+    parts = [p.split("=", 1)[1] for p in fs.read_text(parts_file).splitlines() if p]
+    _install(spark, staging_path, table_path, part_col, append=False)
     return parts
 
 
-def _clear_emptied(spark: SparkSession, table_path: str, part_col: str, parts: list,
-                   staged: DataFrame) -> None:
-    """Remove touched partitions that the merge left without rows (all their
-    keys moved away); dynamic overwrite only replaces partitions it writes."""
-    if not parts:
-        return
-    kept = {str(r[0]) for r in staged.select(part_col).distinct().collect()}
-    for value in parts:
-        if value not in kept:
-            remove_own_path(spark, os.path.join(table_path, f"{part_col}={value}"))
-
-
 def append_new_keys(updates: DataFrame, table_path: str, part_col: str,
                     keys: Sequence[str], staging_path: str) -> None:
     """Append rows whose key is not yet in the table (a set that only grows).
 
-    The new rows are staged under the batch's id first, so a retried batch
-    appends the same rows once.
+    New rows are staged under the batch's id first, then their files are
+    moved into the table's partitions, so a retried batch appends them once.
     """
     spark = updates.sparkSession
-    done_marker = os.path.join(staging_path, _DONE)
-    rows_path = os.path.join(staging_path, "rows")
-    if not path_exists(spark, done_marker):
+    fs = _Fs(spark, table_path)
+    done = os.path.join(staging_path, _DONE)
+    if not fs.exists(done):
         batch = updates.select(*keys).distinct()
         if table_exists(spark, table_path):
-            touched = [r[0] for r in batch.select(part_col).distinct().collect()]
+            touched = [r[0] for r in updates.select(part_col).distinct().collect()]
             current = (read_partitioned(spark, table_path, updates.select(*keys).schema)
                        .where(F.col(part_col).isin(touched)))
             batch = batch.join(current, list(keys), "left_anti")
-        batch.write.mode("overwrite").parquet(rows_path)
-        spark.createDataFrame([], "x int").write.mode("overwrite").parquet(done_marker)
-    appended = os.path.join(staging_path, "_APPENDED")
-    if not path_exists(spark, appended):
-        staged = spark.read.parquet(rows_path)
-        staged.select(*keys).write.mode("append").partitionBy(part_col).parquet(table_path)
-        spark.createDataFrame([], "x int").write.mode("overwrite").parquet(appended)
-    remove_own_path(spark, staging_path)
+        batch.write.mode("overwrite").partitionBy(part_col).parquet(
+            os.path.join(staging_path, "rows"))
+        fs.write_text(done, "")
+    _install(spark, staging_path, table_path, part_col, append=True)

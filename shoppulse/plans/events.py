@@ -11,6 +11,7 @@ from shoppulse.operators.graph import connected_components, pagerank
 from shoppulse.plans.logs import events, has_mid, launches, parsed_messages, route
 from shoppulse.plans.orders import parse_orders
 from shoppulse.plans.sales import sale_detail_build
+from shoppulse.session import checkpoint_root
 
 # Event ids of item attention: a product view, a cart add and a favourite.
 VIEW, CART, FAVORITE = "view_item", "add_cart", "favorite"
@@ -101,11 +102,12 @@ def item_view_to_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_user_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked accounts: connected components of devices and users joined by messages."""
+    checkpoint_root(spark)
     v = F.col("v")
     msgs = parsed_messages(spark, tables_dir).where(v.isNotNull() & has_mid(v))
     pairs = msgs.select(F.concat(F.lit("m:"), J.field_text(v, "mid")).alias("m"),
                         F.concat(F.lit("u:"), J.nonempty_string_field(v, "uid")).alias("u")
-                        ).distinct()
+                        ).distinct().checkpoint()
     nodes = (pairs.select(F.col("m").alias("node"))
              .unionByName(pairs.where(F.col("u").isNotNull()).select(F.col("u").alias("node")))
              .distinct())

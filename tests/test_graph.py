@@ -60,3 +60,39 @@ def test_pagerank_matches_power_iteration(spark):
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-9)
     assert sum(got.values()) == pytest.approx(1.0)
+
+
+def test_device_user_links_match_brute_force(spark, small):
+    import json
+
+    import duckdb
+
+    from shoppulse.plans import events
+    path = f"{small}/app_logs.parquet"
+    nodes, edges = set(), set()
+    for _, body in duckdb.sql(f"SELECT DISTINCT msg_offset, body FROM '{path}'").fetchall():
+        try:
+            v = json.loads(body)
+        except (TypeError, ValueError):
+            continue
+        mid = v.get("mid") if isinstance(v, dict) else None
+        if not isinstance(mid, str) or mid == "":
+            continue
+        nodes.add("m:" + mid)
+        uid = v.get("uid")
+        if isinstance(uid, str) and uid != "":
+            nodes.add("u:" + uid)
+            edges.add(("m:" + mid, "u:" + uid))
+    got = {r["node"]: (r["component"], r["size"])
+           for r in events.device_user_links(spark, small).collect()}
+    assert got == brute_components(nodes, edges)
+
+
+def test_page_flow_rank_matches_power_iteration(spark, small):
+    from shoppulse.plans import events
+    moves = [(r["pgid"], r["npgid"], float(r["moves"]))
+             for r in events.page_transitions(spark, small).collect()]
+    want = brute_pagerank(moves, rounds=500)
+    got = {r["page"]: r["rank"] for r in events.page_flow_rank(spark, small).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-9
