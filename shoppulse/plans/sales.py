@@ -286,21 +286,33 @@ def sale_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "d.order_detail_id", "d.user_age", "d.user_gender"))
     per_req = reqs.alias("r").join(
         hits.alias("h"),
-        (F.col("r.dt") == F.col("h.dt")) & F.col("r.keyword").eqNullSafe(F.col("h.keyword")),
-        "left")
-    start = F.greatest(F.coalesce(F.col("start_row"), F.lit(0)), F.lit(0))
-    rn = F.row_number().over(Window.partitionBy("request_id").orderBy("order_detail_id"))
-    ranked = per_req.select("request_id", "start_row", "page_size", "order_detail_id",
-                            "user_age", "user_gender").withColumn("rn", rn)
-    in_page = ((F.col("order_detail_id").isNotNull()) & (F.col("rn") > start)
-               & (F.col("rn") <= start + F.greatest(F.coalesce("page_size", F.lit(0)), F.lit(0))))
+        (F.col("r.dt") == F.col("h.dt")) & F.col("r.keyword").eqNullSafe(F.col("h.keyword")))
+    per_req = per_req.select("request_id", "start_row", "page_size", "order_detail_id",
+                             "user_age", "user_gender")
     age = F.col("user_age")
-    out = ranked.groupBy("request_id").agg(
-        F.count("order_detail_id").alias("total"),
-        F.sort_array(F.collect_list(F.when(in_page, F.col("order_detail_id")))).alias("page_ids"),
+    counts = per_req.groupBy("request_id").agg(
+        F.count("*").alias("total"),
         F.count(F.when(age < 20, 1)).alias("age_under_20"),
         F.count(F.when((age >= 20) & (age < 30), 1)).alias("age_20_29"),
         F.count(F.when(age >= 30, 1)).alias("age_30_up"),
         F.count(F.when(F.col("user_gender") == "M", 1)).alias("male"),
         F.count(F.when(F.col("user_gender") == "F", 1)).alias("female"))
+    # Pages: rank each request's hits by id, keeping at most the deepest page
+    # end asked for. With that bound as a literal Spark cuts every group to
+    # it on the map side, before the shuffle.
+    start = F.greatest(F.coalesce(F.col("start_row"), F.lit(0)), F.lit(0))
+    size = F.greatest(F.coalesce(F.col("page_size"), F.lit(0)), F.lit(0))
+    deepest = reqs.agg(F.max(start + size)).first()[0] or 0
+    rn = F.row_number().over(Window.partitionBy("request_id").orderBy("order_detail_id"))
+    ranked = per_req.withColumn("rn", rn).where(F.col("rn") <= F.lit(deepest))
+    pages = (ranked.where((F.col("rn") > start) & (F.col("rn") <= start + size))
+             .groupBy("request_id")
+             .agg(F.sort_array(F.collect_list("order_detail_id")).alias("page_ids")))
+    zero = F.lit(0).cast("bigint")
+    out = (reqs.select("request_id").join(counts, "request_id", "left")
+           .join(pages, "request_id", "left")
+           .select("request_id", F.coalesce("total", zero).alias("total"),
+                   F.coalesce("page_ids", F.array().cast("array<string>")).alias("page_ids"),
+                   *[F.coalesce(c, zero).alias(c) for c in
+                     ("age_under_20", "age_20_29", "age_30_up", "male", "female")]))
     return out
