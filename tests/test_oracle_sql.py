@@ -3,8 +3,9 @@
 import pytest
 
 import oracle
-from shoppulse.plans import (DEFAULT_DATE, cdc, devices, logs, logs_sql, orders, orders_sql,
-                             sales)
+from shoppulse.plans import (DEFAULT_DATE, cdc, devices, events, logs, logs_sql, orders,
+                             orders_sql, reports, reports_sql, sales)
+from shoppulse.plans.sales import DEFAULT_KEYWORD
 
 CASES = [
     (logs.parse_startup_logs, logs_sql.PARSE_STARTUP_LOGS_SQL),
@@ -45,6 +46,25 @@ CASES = [
     (sales.top_skus_per_day, orders_sql.TOP_SKUS_PER_DAY_SQL),
     (sales.co_purchased_skus, orders_sql.CO_PURCHASED_SKUS_SQL),
     (sales.age_gender_cube, orders_sql.AGE_GENDER_CUBE_SQL),
+    (events.event_counts_daily, reports_sql.EVENT_COUNTS_DAILY_SQL),
+    (events.item_popularity, reports_sql.ITEM_POPULARITY_SQL),
+    (events.page_transitions, reports_sql.PAGE_TRANSITIONS_SQL),
+    (events.event_funnel, reports_sql.EVENT_FUNNEL_SQL),
+    (events.active_user_conversion, reports_sql.ACTIVE_USER_CONVERSION_SQL),
+    (events.log_field_profile, reports_sql.LOG_FIELD_PROFILE_SQL),
+    (events.item_view_to_sale, reports_sql.ITEM_VIEW_TO_SALE_SQL),
+    (reports.realtime_hours_dau, reports_sql.realtime_hours_dau_sql(DEFAULT_DATE)),
+    (reports.realtime_hours_gmv, reports_sql.realtime_hours_gmv_sql(DEFAULT_DATE)),
+    (reports.hourly_compare_chart, reports_sql.hourly_compare_chart_sql(DEFAULT_DATE)),
+    (reports.cumulative_today_vs_yesterday,
+     reports_sql.cumulative_today_vs_yesterday_sql(DEFAULT_DATE)),
+    (reports.realtime_total, reports_sql.realtime_total_sql(DEFAULT_DATE)),
+    (reports.daily_metrics_rollup, reports_sql.DAILY_METRICS_ROLLUP_SQL),
+    (sales.sale_search, reports_sql.sale_search_sql(DEFAULT_DATE, DEFAULT_KEYWORD)),
+    (sales.sale_page, reports_sql.sale_page_sql(DEFAULT_DATE, DEFAULT_KEYWORD)),
+    (sales.sale_age_shares, reports_sql.sale_age_shares_sql(DEFAULT_DATE, DEFAULT_KEYWORD)),
+    (sales.sale_gender_shares,
+     reports_sql.sale_gender_shares_sql(DEFAULT_DATE, DEFAULT_KEYWORD)),
 ]
 
 
