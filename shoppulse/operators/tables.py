@@ -79,7 +79,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created (staging or an emptied partition)."""
+    """Delete a staging folder the calling job created in this run."""
     _Fs(spark, path).delete(path)
 
 
@@ -100,32 +100,26 @@ def _partition_dir(part_col: str, value) -> str:
 
 
 def _install(spark: SparkSession, staging: str, table_path: str, part_col: str,
-             append: bool) -> None:
-    """Move staged partition folders (or, when appending, their files) into
-    the table, then drop partitions the merge emptied, then the staging."""
+             schema: StructType | None, created_here: bool) -> None:
+    """Replace the table's touched partitions with the staged rows.
+
+    Spark's dynamic partition overwrite swaps in every staged partition; a
+    touched partition left without rows (all its keys moved away) is
+    overwritten with an empty write. Staging made by this run is removed
+    afterwards; staging found from an interrupted earlier run is kept.
+    """
     fs = _Fs(spark, table_path)
     rows = os.path.join(staging, "rows")
-    for part in fs.children(rows):
-        if not part.startswith(f"{part_col}="):
-            continue
-        src, dst = os.path.join(rows, part), os.path.join(table_path, part)
-        if append:
-            for name in fs.children(src):
-                if not name.startswith(("_", ".")):
-                    fs.move(os.path.join(src, name), os.path.join(dst, name))
-            fs.delete(src)
-        else:
-            fs.delete(dst)
-            fs.move(src, dst)
-    parts_file = os.path.join(staging, _PARTS)
-    names_file = os.path.join(staging, _NAMES)
-    if fs.exists(parts_file) and fs.exists(names_file):
-        staged = set(fs.read_text(names_file).splitlines())
-        for part in fs.read_text(parts_file).splitlines():
-            # a touched partition with no staged rows lost all its keys
-            if part and part not in staged:
-                fs.delete(os.path.join(table_path, part))
-    fs.delete(staging)
+    staged = spark.read.schema(schema).parquet(rows)
+    write_partitioned(staged, table_path, part_col)
+    staged_names = set(fs.read_text(os.path.join(staging, _NAMES)).splitlines())
+    empty = spark.createDataFrame([], StructType([f for f in schema.fields
+                                                  if f.name != part_col]))
+    for part in fs.read_text(os.path.join(staging, _PARTS)).splitlines():
+        if part and part not in staged_names and fs.exists(os.path.join(table_path, part)):
+            empty.write.mode("overwrite").parquet(os.path.join(table_path, part))
+    if created_here:
+        fs.delete(staging)
 
 
 def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
@@ -144,10 +138,11 @@ def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
     fs = _Fs(spark, table_path)
     done = os.path.join(staging_path, _DONE)
     parts_file = os.path.join(staging_path, _PARTS)
-    if not fs.exists(done):
+    columns = updates.columns
+    schema = updates.schema
+    created_here = not fs.exists(done)
+    if created_here:
         pick = first_per_key if keep == "first" else last_per_key
-        columns = updates.columns
-        schema = updates.schema
         batch = pick(updates, keys, order)
         touched = {r[0] for r in updates.select(part_col).distinct().collect()}
         exists = table_exists(spark, table_path)
@@ -172,7 +167,8 @@ def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
                       "\n".join(n for n in fs.children(rows) if n.startswith(f"{part_col}=")))
         fs.write_text(done, "")
     parts = [p.split("=", 1)[1] for p in fs.read_text(parts_file).splitlines() if p]
-    _install(spark, staging_path, table_path, part_col, append=False)
+    _install(spark, staging_path, table_path, part_col,
+             StructType([f for f in schema.fields]), created_here)
     return parts
 
 
@@ -186,7 +182,8 @@ def append_new_keys(updates: DataFrame, table_path: str, part_col: str,
     spark = updates.sparkSession
     fs = _Fs(spark, table_path)
     done = os.path.join(staging_path, _DONE)
-    if not fs.exists(done):
+    created_here = not fs.exists(done)
+    if created_here:
         batch = updates.select(*keys).distinct()
         if table_exists(spark, table_path):
             touched = [r[0] for r in updates.select(part_col).distinct().collect()]
@@ -196,4 +193,11 @@ def append_new_keys(updates: DataFrame, table_path: str, part_col: str,
         batch.write.mode("overwrite").partitionBy(part_col).parquet(
             os.path.join(staging_path, "rows"))
         fs.write_text(done, "")
-    _install(spark, staging_path, table_path, part_col, append=True)
+    rows = os.path.join(staging_path, "rows")
+    for part in fs.children(rows):
+        if part.startswith(f"{part_col}="):
+            for name in fs.children(os.path.join(rows, part)):
+                if not name.startswith(("_", ".")):
+                    fs.move(os.path.join(rows, part, name), os.path.join(table_path, part, name))
+    if created_here:
+        fs.delete(staging_path)

@@ -101,9 +101,12 @@ def run_stream_gmv_hourly(spark: SparkSession, input_path: str, output_path: str
         staged_rows = spark.read.schema(HOURLY_SCHEMA).parquet(staged)
         write_partitioned(staged_rows, hourly, "create_date")
         kept = {r[0] for r in staged_rows.select("create_date").distinct().collect()}
-        for d in dates:
-            if d not in kept:
-                remove_own_path(spark, os.path.join(hourly, f"create_date={d}"))
+        emptied = [d for d in dates if d not in kept]
+        if emptied:
+            # dates whose orders all moved away keep an empty partition
+            empty = spark.createDataFrame([], "create_hour string, orders bigint, gmv double")
+            for d in emptied:
+                empty.write.mode("overwrite").parquet(os.path.join(hourly, f"create_date={d}"))
         remove_own_path(spark, staged)
 
     src = binlog_stream(spark, input_path, fmt, max_files_per_trigger)

@@ -56,3 +56,20 @@ def test_subscription_filter(spark, small):
     picked = cdc.subscribed(cdc.entries(spark, small), r"shopdb\.order_.*")
     tables = {r[0] for r in picked.select("table_name").distinct().collect()}
     assert tables <= {"order_info", "order_detail"} and "order_info" in tables
+
+
+def test_a_key_that_moves_partition_leaves_no_stale_row(spark, tmp_path):
+    from shoppulse.operators.tables import merge_into_partitions, read_partitioned
+    schema = "id string, entry_id bigint, amount int, create_date string"
+    table = str(tmp_path / "orders")
+    first = spark.createDataFrame([("a", 1, 10, "2020-11-05"), ("b", 1, 20, "2020-11-06")], schema)
+    merge_into_partitions(first, table, "create_date", ["id"], ["entry_id"], "last",
+                          str(tmp_path / "s1"), moved_keys=True)
+    moved = spark.createDataFrame([("a", 2, 11, "2020-11-06")], schema)
+    parts = merge_into_partitions(moved, table, "create_date", ["id"], ["entry_id"], "last",
+                                  str(tmp_path / "s2"), moved_keys=True)
+    assert sorted(parts) == ["2020-11-05", "2020-11-06"]
+    rows = sorted(tuple(r) for r in read_partitioned(spark, table, first.schema)
+                  .select("id", "amount", "create_date").collect())
+    assert rows == [("a", 11, "2020-11-06"), ("b", 20, "2020-11-06")]
+    assert not os.path.exists(str(tmp_path / "s2"))
