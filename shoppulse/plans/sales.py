@@ -139,14 +139,14 @@ def sale_page(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE,
     """
     hits = sale_search(spark, tables_dir, date, keyword)
     offset = max(offset, 0)
-    total = hits.agg(F.count("*").alias("total")).withColumn("__k", F.lit(1))
+    total = hits.groupBy("dt").agg(F.count("*").alias("total"))
     if size <= 0:
         page = hits.limit(0)
     else:
         page = hits.orderBy("order_detail_id").offset(offset).limit(size)
     pos = F.row_number().over(Window.orderBy("order_detail_id")) + offset
-    page = page.withColumn("row_no", pos.cast("bigint")).withColumn("__k", F.lit(1))
-    return page.join(F.broadcast(total), "__k").select("row_no", "total", *SALE_COLUMNS)
+    page = page.withColumn("row_no", pos.cast("bigint"))
+    return page.join(total, "dt").select("row_no", "total", *SALE_COLUMNS)
 
 
 def _band_counts(hits: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ LAUNCHES = [
     (9, 1604624400000, launch("mid_4", "4", 0)),
 ]
 
+# Made-up bodies for the test, several deliberately malformed or mistyped.
 ODD_BODIES = [
     (20, 1604545200000, None),
     (21, 1604545200000, ""),
