@@ -141,8 +141,14 @@ def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
     columns = updates.columns
     schema = updates.schema
     created_here = not fs.exists(done)
+    pick = first_per_key if keep == "first" else last_per_key
+    if created_here and not table_exists(spark, table_path):
+        # Nothing to re-read: write the batch's winners straight into the
+        # table. A retry after a partial write takes the merge path below,
+        # which picks the same winners.
+        write_partitioned(pick(updates, keys, order), table_path, part_col)
+        return [r[0] for r in updates.select(part_col).distinct().collect()]
     if created_here:
-        pick = first_per_key if keep == "first" else last_per_key
         batch = pick(updates, keys, order)
         touched = {r[0] for r in updates.select(part_col).distinct().collect()}
         exists = table_exists(spark, table_path)
@@ -183,6 +189,11 @@ def append_new_keys(updates: DataFrame, table_path: str, part_col: str,
     fs = _Fs(spark, table_path)
     done = os.path.join(staging_path, _DONE)
     created_here = not fs.exists(done)
+    if created_here and not table_exists(spark, table_path):
+        # A new table: its partitions are written whole; a retry after a
+        # partial write appends only the keys still missing.
+        write_partitioned(updates.select(*keys).distinct(), table_path, part_col)
+        return
     if created_here:
         batch = updates.select(*keys).distinct()
         if table_exists(spark, table_path):

@@ -65,14 +65,15 @@ def run_dau_stream(spark: SparkSession, input_path: str, output_path: str,
     staging = os.path.join(output_path, "_staging")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        msgs = with_body(batch).persist()
+        msgs = with_body(batch)
         (rejects(msgs).write.mode("overwrite").partitionBy("reason")
          .json(os.path.join(output_path, "quarantine", f"batch_id={batch_id}")))
-        launches = launch_rows(msgs)
+        # narrow typed rows, reused by the merge and the seen-set append
+        launches = launch_rows(msgs).persist()
         merge_launches(spark, launches, dau_path, f"batch-{batch_id}")
         append_new_keys(launches.select("log_date", "mid"), seen_path, "log_date",
                         ["log_date", "mid"], os.path.join(staging, f"seen-{batch_id}"))
-        msgs.unpersist()
+        launches.unpersist()
 
     src = app_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
     writer = (src.writeStream.foreachBatch(upsert)
