@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoppulse.functions.text import contains_all, plain_integer, search_terms
 from shoppulse.functions.times import completed_years
 from shoppulse.operators.joins import bounded_broadcast
+from shoppulse.operators.search import match_keywords
 from shoppulse.plans import DEFAULT_DATE
 from shoppulse.plans.cdc import user_dim_upsert
 from shoppulse.plans.orders import order_lines, parse_orders
@@ -267,8 +268,8 @@ def sale_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer each logged search request: total hits, the requested page of
     hit ids, and age-band and gender counts.
 
-    Keywords are matched once per (date, keyword, product name) instead of
-    once per sale row, then expanded back to the day's rows of the matching
+    Keywords are matched against the day's distinct product names through
+    an n-gram index, then expanded back to the day's rows of the matching
     products.
     """
     reqs = search_requests(spark, tables_dir).select(
@@ -276,9 +277,7 @@ def sale_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     detail = sale_detail_build(spark, tables_dir)
     queries = reqs.select("dt", "keyword").distinct()
     names = detail.select("dt", "sku_name").distinct()
-    matched = (queries.join(names, "dt")
-               .where(contains_all(F.col("sku_name"), search_terms(F.col("keyword"))))
-               .select("dt", "keyword", "sku_name"))
+    matched = match_keywords(queries, names)
     hits = (detail.alias("d")
             .join(matched.alias("m"), (F.col("d.dt") == F.col("m.dt"))
                   & F.col("d.sku_name").eqNullSafe(F.col("m.sku_name")))

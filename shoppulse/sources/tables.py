@@ -33,10 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise be parsed by a single task. Large tables split into many
     tasks by themselves and pass through unchanged (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) keep the scan as is
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def app_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
