@@ -25,7 +25,12 @@ def utc_hour(ms: Column) -> Column:
 
 
 def local_date_hour(ms: Column, tz: str) -> tuple[Column, Column]:
-    """Date and hour of epoch milliseconds in zone ``tz``."""
+    """Date and hour of epoch milliseconds in zone ``tz``.
+
+    UTC uses integer arithmetic; other zones shift the instant with the
+    zone's rules (daylight saving included) and format it in the session
+    zone, which ``build_session`` sets to UTC.
+    """
     if tz.upper() in ("UTC", "Z", "GMT"):
         return utc_date(ms), utc_hour(ms)
     local = F.from_utc_timestamp(F.timestamp_millis(ms), tz)

@@ -29,13 +29,21 @@ def _valid_date(date: str | None) -> bool:
         return False
 
 
+# Widest distance of a zone's midnight from UTC midnight, in milliseconds.
+_ZONE_SLACK_MS = 14 * 3_600_000
+
+
 def launches_between(spark: SparkSession, tables_dir: str, first: str | None = None,
-                     last: str | None = None) -> DataFrame:
-    """Launch rows (copies kept) whose UTC log_date lies in [first, last].
+                     last: str | None = None, tz: str = "UTC") -> DataFrame:
+    """Launch rows (copies kept) whose log_date in zone ``tz`` lies in
+    [first, last].
 
-    The bounds become a range on recv_ms, which Parquet row-group statistics
-    use to skip data. An unparseable bound selects nothing.
+    The bounds become a range on recv_ms (widened by the largest zone offset
+    outside UTC), which Parquet row-group statistics use to skip data. An
+    unparseable bound selects nothing.
     """
+    utc = tz.upper() in ("UTC", "Z", "GMT")
+    slack = 0 if utc else _ZONE_SLACK_MS
     raw = app_logs(spark, tables_dir).select("msg_offset", "recv_ms", "body")
     for bound, is_lower in ((first, True), (last, False)):
         if bound is None:
@@ -44,9 +52,15 @@ def launches_between(spark: SparkSession, tables_dir: str, first: str | None = N
             raw = raw.where(F.lit(False))
             continue
         start = day_start_ms(bound)
-        raw = raw.where(F.col("recv_ms") >= start) if is_lower else \
-            raw.where(F.col("recv_ms") < start + MS_PER_DAY)
-    return launch_rows(with_body(raw))
+        raw = raw.where(F.col("recv_ms") >= start - slack) if is_lower else \
+            raw.where(F.col("recv_ms") < start + MS_PER_DAY + slack)
+    rows = launch_rows(with_body(raw), tz)
+    if not utc:
+        if first is not None:
+            rows = rows.where(F.col("log_date") >= F.lit(first))
+        if last is not None:
+            rows = rows.where(F.col("log_date") <= F.lit(last))
+    return rows
 
 
 def earliest_launch_per_day(launch_df: DataFrame) -> DataFrame:
@@ -56,20 +70,22 @@ def earliest_launch_per_day(launch_df: DataFrame) -> DataFrame:
                          EARLIEST_LAUNCH_ORDER)
 
 
-def dau_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the daily-active-device table from every message."""
-    return earliest_launch_per_day(launches_between(spark, tables_dir))
+def dau_backfill(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Rebuild the daily-active-device table from every message (days in ``tz``)."""
+    return earliest_launch_per_day(launches_between(spark, tables_dir, tz=tz))
 
 
-def dau_total(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
+def dau_total(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE,
+              tz: str = "UTC") -> DataFrame:
     """One row: the number of distinct devices launching on ``date`` (0 when none)."""
-    day = launches_between(spark, tables_dir, date, date)
+    day = launches_between(spark, tables_dir, date, date, tz)
     return day.agg(F.count_distinct("mid").alias("dau"))
 
 
-def dau_hourly(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """Devices per UTC hour of their first launch on ``date``; sums to dau_total."""
-    day = earliest_launch_per_day(launches_between(spark, tables_dir, date, date))
+def dau_hourly(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE,
+               tz: str = "UTC") -> DataFrame:
+    """Devices per hour of their first launch on ``date``; sums to dau_total."""
+    day = earliest_launch_per_day(launches_between(spark, tables_dir, date, date, tz))
     return day.groupBy("log_hour").agg(F.count("*").alias("dau"))
 
 
@@ -81,13 +97,14 @@ def new_device_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("ts").alias("first_ts"), "uid", "area", "os", "ch", "vs")
 
 
-def new_devices(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
+def new_devices(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE,
+                tz: str = "UTC") -> DataFrame:
     """One row: devices whose first launch ever falls on ``date``.
 
     Launches after ``date`` cannot change the answer, so only data up to the
     end of that day is read.
     """
-    upto = launches_between(spark, tables_dir, None, date)
+    upto = launches_between(spark, tables_dir, None, date, tz)
     firsts = upto.groupBy("mid").agg(F.min("log_date").alias("first_date"))
     return firsts.agg(F.count(F.when(F.col("first_date") == F.lit(date), 1)).alias("new_mid"))
 

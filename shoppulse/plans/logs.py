@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions import jsonfields as J
-from shoppulse.functions.times import utc_date, utc_hour
+from shoppulse.functions.times import local_date_hour, utc_date, utc_hour
 from shoppulse.sources.tables import app_logs, spread
 
 LAUNCH_TEXT_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs"]
@@ -81,17 +81,18 @@ def parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_body(app_logs(spark, tables_dir).select("msg_offset", "recv_ms", "body"))
 
 
-def launch_rows(msgs: DataFrame) -> DataFrame:
-    """Typed launch rows from parsed messages (copies kept)."""
+def launch_rows(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Typed launch rows from parsed messages (copies kept); log_date and
+    log_hour are read in zone ``tz``."""
     f = F.col("f")
+    log_date, log_hour = local_date_hour(F.col("recv_ms"), tz)
     return (_with_fields(msgs)
             .where(f.isNotNull() & F.coalesce(f["type"] == "startup", F.lit(False))
                    & _mid_text(f).isNotNull())
             .select("msg_offset", _mid_text(f).alias("mid"),
                     *[f[c].alias(c) for c in LAUNCH_TEXT_FIELDS if c != "mid"],
-                    F.col("recv_ms").alias("ts"),
-                    utc_date(F.col("recv_ms")).alias("log_date"),
-                    utc_hour(F.col("recv_ms")).alias("log_hour")))
+                    F.col("recv_ms").alias("ts"), log_date.alias("log_date"),
+                    log_hour.alias("log_hour")))
 
 
 def launches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,3 +92,15 @@ def test_routing_and_stamp(spark, tables):
     events = {r["msg_offset"]: r for r in logs.event_log_table(spark, tables).collect()}
     assert events[33]["itemid"] == 12 and events[33]["pgid"] == 3 and events[33]["npgid"] is None
     assert set(events) == {29, 30, 31, 33}
+
+
+def test_days_and_hours_in_another_zone(spark, tables):
+    tz = "Asia/Shanghai"
+    assert devices.dau_total(spark, tables, "2020-11-05", tz).first()["dau"] == 3
+    assert devices.dau_total(spark, tables, "2020-11-06", tz).first()["dau"] == 3
+    hours = _rows(devices.dau_hourly(spark, tables, "2020-11-05", tz), "log_hour", "dau")
+    assert hours == [("09", 2), ("11", 1)]
+    hours = _rows(devices.dau_hourly(spark, tables, "2020-11-06", tz), "log_hour", "dau")
+    assert hours == [("07", 1), ("09", 2)]
+    assert devices.new_devices(spark, tables, "2020-11-05", tz).first()["new_mid"] == 3
+    assert devices.new_devices(spark, tables, "2020-11-06", tz).first()["new_mid"] == 2
