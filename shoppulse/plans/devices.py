@@ -192,6 +192,27 @@ def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
                           within(1).alias("d1"), within(3).alias("d3"), within(7).alias("d7"))
 
 
+def retention_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first-launch date and acquisition channel (the channel of the
+    device's first launch): new devices, and how many launched again exactly
+    1 and 7 days later (null past the last log day)."""
+    act = _activity(spark, tables_dir)
+    first = new_device_table(spark, tables_dir).select(
+        "mid", F.to_date("first_date").alias("cohort_day"), "ch")
+    gap = F.datediff(F.col("day"), F.col("cohort_day"))
+    back = (act.join(first, "mid").where(gap.isin(1, 7))
+            .groupBy("cohort_day", "ch")
+            .agg(*[F.count(F.when(gap == n, 1)).alias(f"r{n}") for n in (1, 7)]))
+    sizes = first.groupBy("cohort_day", "ch").agg(F.count("*").alias("new_mid"))
+    days = (act.select(F.col("day").alias("cohort_day")).distinct()
+            .withColumn("last_day", F.max("cohort_day").over(Window.partitionBy())))
+    per = sizes.join(back, ["cohort_day", "ch"], "left").join(days, "cohort_day")
+    return per.select(
+        F.col("cohort_day").cast("string").alias("cohort_date"), "ch", "new_mid",
+        *[F.when(F.date_add("cohort_day", n) <= F.col("last_day"),
+                 F.coalesce(F.col(f"r{n}"), F.lit(0))).alias(f"d{n}") for n in (1, 7)])
+
+
 def rolling_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct devices over trailing 1, 7 and 30 days ending on each launch day.
 

@@ -143,6 +143,31 @@ def order_status_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
           for c in ("paid", "cancelled", "shipped", "deleted")])
 
 
+def _lost_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of orders that some change cancelled (status 1003) or deleted."""
+    changes = table_changes(entries(spark, tables_dir), "order_info",
+                            ["INSERT", "UPDATE", "DELETE"])
+    image = F.when(F.col("event_type") == "DELETE", F.col("before")).otherwise(F.col("after"))
+    typed = changes.select("event_type", *image_fields(image, ["id", "order_status"]))
+    lost = (F.col("event_type") == "DELETE") | (F.col("order_status") == "1003")
+    return typed.where(lost).select("id").distinct()
+
+
+def net_gmv_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per creation date: turnover of created orders, the part that was later
+    cancelled or deleted, and what remains (null amounts add nothing)."""
+    orders = parse_orders(spark, tables_dir).select("id", "create_date", "total_amount")
+    lost = _lost_orders(spark, tables_dir).withColumn("lost", F.lit(True))
+    flagged = orders.join(lost, "id", "left")
+    amount = F.coalesce(F.col("total_amount"), F.lit(0)).cast("decimal(22,2)")
+    return flagged.groupBy("create_date").agg(
+        F.count("*").alias("orders"),
+        F.count(F.when(F.col("lost"), 1)).alias("lost_orders"),
+        F.sum(amount).cast("double").alias("gmv"),
+        F.sum(F.when(F.col("lost"), amount).otherwise(0)).cast("double").alias("lost_gmv"),
+        F.sum(F.when(F.col("lost"), 0).otherwise(amount)).cast("double").alias("net_gmv"))
+
+
 def buyer_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per creation date: orders with a buyer, distinct, first-time and repeat buyers."""
     orders = (parse_orders(spark, tables_dir)

@@ -193,3 +193,32 @@ FROM orders GROUP BY 1, 2"""
 STREAM_EVENT_COUNTS_WINDOWED_SQL = "WITH " + EVENTS_CTE + """
 SELECT time_bucket(INTERVAL 10 MINUTE, epoch_ms(ts)) AS window_start, evid, count(*) AS events
 FROM events GROUP BY 1, 2"""
+
+NET_GMV_DAILY_SQL = "WITH " + ORDERS_CTE + """,
+lost AS (
+  SELECT DISTINCT (list_filter(CASE WHEN event_type = 'DELETE' THEN rc.before ELSE rc.after END,
+                               lambda x: x.name = 'id'))[1].value AS id
+  FROM changes WHERE table_name = 'order_info'
+    AND (event_type = 'DELETE' OR (event_type IN ('INSERT', 'UPDATE') AND
+         (list_filter(rc.after, lambda x: x.name = 'order_status'))[1].value = '1003'))
+)
+SELECT create_date, count(*) AS orders, count(l.id) AS lost_orders,
+       sum(coalesce(total_amount, 0))::DOUBLE AS gmv,
+       sum(CASE WHEN l.id IS NOT NULL THEN coalesce(total_amount, 0) ELSE 0 END)::DOUBLE AS lost_gmv,
+       sum(CASE WHEN l.id IS NULL THEN coalesce(total_amount, 0) ELSE 0 END)::DOUBLE AS net_gmv
+FROM orders o LEFT JOIN lost l USING (id) GROUP BY create_date"""
+
+RETENTION_BY_CHANNEL_SQL = "WITH " + LAUNCHES_CTE + """,
+first AS (SELECT mid, log_date::DATE AS cday, ch FROM (
+  SELECT *, row_number() OVER (PARTITION BY mid ORDER BY ts, uid NULLS FIRST, appid NULLS FIRST,
+    area NULLS FIRST, os NULLS FIRST, ch NULLS FIRST, vs NULLS FIRST) AS rn FROM launches)
+  WHERE rn = 1),
+act AS (SELECT DISTINCT mid, log_date::DATE AS day FROM launches),
+last AS (SELECT max(day) AS last_day FROM act)
+SELECT strftime(f.cday, '%Y-%m-%d') AS cohort_date, f.ch, count(DISTINCT f.mid) AS new_mid,
+  CASE WHEN f.cday + 1 <= any_value(last_day)
+       THEN count(DISTINCT a.mid) FILTER (WHERE a.day = f.cday + 1) END AS d1,
+  CASE WHEN f.cday + 7 <= any_value(last_day)
+       THEN count(DISTINCT a.mid) FILTER (WHERE a.day = f.cday + 7) END AS d7
+FROM first f CROSS JOIN last LEFT JOIN act a ON a.mid = f.mid AND a.day IN (f.cday + 1, f.cday + 7)
+GROUP BY f.cday, f.ch"""

@@ -65,6 +65,8 @@ CASES = [
     (sales.sale_age_shares, reports_sql.sale_age_shares_sql(DEFAULT_DATE, DEFAULT_KEYWORD)),
     (sales.sale_gender_shares,
      reports_sql.sale_gender_shares_sql(DEFAULT_DATE, DEFAULT_KEYWORD)),
+    (orders.net_gmv_daily, reports_sql.NET_GMV_DAILY_SQL),
+    (devices.retention_by_channel, reports_sql.RETENTION_BY_CHANNEL_SQL),
 ]
 
 
