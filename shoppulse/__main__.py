@@ -21,7 +21,7 @@ from shoppulse.streaming.common import DEFAULT_TRIGGER, await_all
 
 STREAMS = {
     "collect": lambda s, a: slogs.run_log_collector(s, a.input, a.output, a.checkpoint,
-                                                    a.trigger, a.max_files),
+                                                    a.trigger, a.max_files, a.dedup_horizon),
     "dau": lambda s, a: slogs.run_dau_stream(s, a.input, a.output, a.checkpoint, a.trigger,
                                              a.max_files),
     "daily-dedup": lambda s, a: slogs.run_stream_daily_dedup(
@@ -66,6 +66,8 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--format", default="parquet", choices=["parquet", "json"])
     st.add_argument("--max-files", type=int, default=None)
     st.add_argument("--lateness", default="2 hours")
+    st.add_argument("--dedup-horizon", type=int, default=None,
+                    help="offsets of redelivery the collector's dedup state keeps")
     bt = sub.add_parser("batch")
     bt.add_argument("job", choices=sorted(_batch_jobs()))
     bt.add_argument("--tables", required=True)

@@ -165,3 +165,25 @@ def test_daily_dedup_drops_launches_for_closed_days(spark, tmp_path):
     got = sorted((r["mid"], r["log_date"], r["uid"])
                  for r in spark.read.schema(DAU_SCHEMA).parquet(out).collect())
     assert got == [("a", "2020-11-05", "1"), ("b", "2020-11-06", "0")]
+
+
+def test_bounded_dedup_by_offset_horizon(spark, small, tmp_path):
+    from shoppulse.sources.schemas import APP_LOGS_SCHEMA
+    df = spark.read.parquet(os.path.join(small, "app_logs.parquet")).orderBy("msg_offset")
+    rows = df.collect()
+    # copies arrive a few files after their original, in offset order otherwise
+    files = [sorted(rows[:len(rows) // 2], key=lambda r: r[0]),
+             sorted(rows[len(rows) // 2:] + rows[len(rows) // 2 - 20:len(rows) // 2],
+                    key=lambda r: r[0])]
+    src = str(tmp_path / "in")
+    for i, chunk in enumerate(files):
+        spark.createDataFrame(chunk, APP_LOGS_SCHEMA).coalesce(1).write.parquet(f"{src}/p{i}")
+        for name in os.listdir(f"{src}/p{i}"):
+            os.utime(f"{src}/p{i}/{name}", (1_000_000 + i, 1_000_000 + i))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    await_all(slogs.run_log_collector(spark, f"{src}/*", out, ckpt, AVAILABLE_NOW,
+                                      max_files_per_trigger=1, dedup_horizon_offsets=1000))
+    topics = spark.read.text(os.path.join(out, "topics")).collect()
+    want = logs.log_collect(spark, small).collect()
+    norm = lambda vals: sorted(json.dumps(json.loads(v), sort_keys=True) for v in vals)
+    assert norm(r["value"] for r in topics) == norm(r["value"] for r in want)
