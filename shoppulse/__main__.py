@@ -29,7 +29,7 @@ STREAMS = {
     "event-windows": lambda s, a: slogs.run_event_counts_windowed(
         s, a.input, a.output, a.checkpoint, trigger=a.trigger, max_files_per_trigger=a.max_files),
     "relay": lambda s, a: scdc.run_cdc_order_relay(s, a.input, a.output, a.checkpoint, a.trigger,
-                                                   a.format, a.max_files),
+                                                   a.format, a.max_files, a.dedup_horizon),
     "orders": lambda s, a: scdc.run_order_stream(s, a.input, a.output, a.checkpoint, a.trigger,
                                                  a.format, a.max_files),
     "gmv-hourly": lambda s, a: scdc.run_stream_gmv_hourly(s, a.input, a.output, a.checkpoint,
@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--max-files", type=int, default=None)
     st.add_argument("--lateness", default="2 hours")
     st.add_argument("--dedup-horizon", type=int, default=None,
-                    help="offsets of redelivery the collector's dedup state keeps")
+                    help="feed positions (offsets or entry ids) the dedup state keeps")
     bt = sub.add_parser("batch")
     bt.add_argument("job", choices=sorted(_batch_jobs()))
     bt.add_argument("--tables", required=True)

@@ -187,3 +187,13 @@ def test_bounded_dedup_by_offset_horizon(spark, small, tmp_path):
     want = logs.log_collect(spark, small).collect()
     norm = lambda vals: sorted(json.dumps(json.loads(v), sort_keys=True) for v in vals)
     assert norm(r["value"] for r in topics) == norm(r["value"] for r in want)
+
+
+def test_relay_with_bounded_dedup(spark, small, binlog_files, tmp_path):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    await_all(scdc.run_cdc_order_relay(spark, os.path.join(binlog_files, "*"), out, ckpt,
+                                       AVAILABLE_NOW, max_files_per_trigger=1,
+                                       dedup_horizon_entries=10**9))
+    got = spark.read.schema("entry_id bigint, row_no int, value string").json(out).collect()
+    want = cdc.cdc_order_relay(spark, small).collect()
+    assert sorted((r[0], r[1]) for r in got) == sorted((r[0], r[1]) for r in want)
