@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoppulse.operators.tables import (merge_into_partitions, read_partitioned,
-                                        table_exists)
+from shoppulse.operators.tables import merge_into_partitions, table_exists
 from shoppulse.plans.cdc import LINE_FIELDS, has_duplicate_names, image_fields, table_changes
 from shoppulse.plans.orders import order_images, typed_orders
 from shoppulse.plans.sales import (SALE_COLUMNS, build_sale_detail_as_of, sku_dimension,
