@@ -8,7 +8,7 @@ counts dedup narrow columns with ``distinct()``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.text import plain_decimal
@@ -133,7 +133,6 @@ def user_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each insert or update opens a version and closes the open one; a delete
     closes the open one. A version is closed by the next change of its id.
     """
-    from pyspark.sql import Window
     changes = table_changes(entries(spark, tables_dir), "user_info",
                             ["INSERT", "UPDATE", "DELETE"])
     image = F.when(F.col("event_type") == "DELETE", F.col("before")).otherwise(F.col("after"))

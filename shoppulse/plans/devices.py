@@ -13,11 +13,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoppulse.functions.times import MS_PER_DAY, day_start_ms
+from shoppulse.functions.times import MS_PER_DAY, day_start_ms, utc_date
 from shoppulse.operators.keyed import first_per_key
 from shoppulse.plans import DEFAULT_DATE
-from shoppulse.plans.logs import (DAU_COLUMNS, EARLIEST_LAUNCH_ORDER, launch_rows,
-                                  with_body)
+from shoppulse.plans.logs import (DAU_COLUMNS, EARLIEST_LAUNCH_ORDER, has_mid, is_launch,
+                                  launch_rows, with_body)
 from shoppulse.sources.tables import app_logs
 
 
@@ -263,7 +263,6 @@ def late_log_audit(spark: SparkSession, tables_dir: str,
     and across the (few) per-block maxima.
     """
     msgs = with_body(app_logs(spark, tables_dir).select("msg_offset", "recv_ms", "body"))
-    from shoppulse.plans.logs import has_mid, is_launch
     v = F.col("v")
     flagged = (msgs.select("msg_offset", "recv_ms",
                            F.coalesce(v.isNotNull() & is_launch(v) & has_mid(v),
@@ -280,7 +279,6 @@ def late_log_audit(spark: SparkSession, tables_dir: str,
     delay = newest - F.col("recv_ms")
     late = (flagged.join(blocks, "block")
             .withColumn("delay", delay).where(F.col("delay") > late_after_ms))
-    from shoppulse.functions.times import utc_date
     return (late.groupBy(utc_date(F.col("recv_ms")).alias("log_date"))
             .agg(F.count("*").alias("late_messages"),
                  F.count(F.when(F.col("is_launch"), 1)).alias("late_launches"),

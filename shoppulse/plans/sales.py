@@ -11,8 +11,9 @@ from shoppulse.functions.times import completed_years
 from shoppulse.operators.joins import bounded_broadcast
 from shoppulse.operators.search import match_keywords
 from shoppulse.plans import DEFAULT_DATE
-from shoppulse.plans.cdc import user_dim_upsert
-from shoppulse.plans.orders import order_lines, parse_orders
+from shoppulse.operators.keyed import last_per_key
+from shoppulse.plans.cdc import entries, image_fields, table_changes, user_dim_upsert
+from shoppulse.plans.orders import order_lines, orders_with_entry, parse_orders
 from shoppulse.sources.tables import base_province, search_requests, sku_info
 
 SALE_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age",
@@ -55,7 +56,6 @@ def build_sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame,
 def user_changes(entry_df: DataFrame) -> DataFrame:
     """Every user_info change with the profile fields the sale detail uses:
     id, entry_id, row_no, event_type, gender, birthday, user_level."""
-    from shoppulse.plans.cdc import image_fields, table_changes
     changes = table_changes(entry_df, "user_info", ["INSERT", "UPDATE", "DELETE"])
     image = F.when(F.col("event_type") == "DELETE", F.col("before")).otherwise(F.col("after"))
     return (changes.select("entry_id", "row_no", "event_type",
@@ -70,7 +70,6 @@ def users_as_of(orders: DataFrame, changes: DataFrame) -> DataFrame:
     Returns ``order_id, gender, birthday, user_level``. The join is on the
     user id, so each order meets only its own buyer's changes.
     """
-    from shoppulse.operators.keyed import last_per_key
     o = orders.select(F.col("id").alias("order_id"), F.col("user_id"),
                       F.col("entry_id").alias("order_entry"))
     c = changes.select(F.col("id").alias("user_id"), "entry_id", "row_no", "event_type",
@@ -102,8 +101,6 @@ def build_sale_detail_as_of(lines: DataFrame, orders: DataFrame, profiles: DataF
 def sale_detail_as_of_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sale detail with each buyer's profile as it was when the order
     was inserted, rather than the current profile."""
-    from shoppulse.plans.cdc import entries
-    from shoppulse.plans.orders import orders_with_entry
     orders = orders_with_entry(spark, tables_dir)
     profiles = users_as_of(orders, user_changes(entries(spark, tables_dir)))
     return build_sale_detail_as_of(order_lines(spark, tables_dir), orders, profiles,
