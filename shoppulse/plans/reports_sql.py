@@ -222,3 +222,58 @@ SELECT strftime(f.cday, '%Y-%m-%d') AS cohort_date, f.ch, count(DISTINCT f.mid)
        THEN count(DISTINCT a.mid) FILTER (WHERE a.day = f.cday + 7) END AS d7
 FROM first f CROSS JOIN last LEFT JOIN act a ON a.mid = f.mid AND a.day IN (f.cday + 1, f.cday + 7)
 GROUP BY f.cday, f.ch"""
+
+SALE_SEARCH_REQUESTS_SQL = "WITH " + SALES_CTE + """,
+req AS (
+  SELECT request_id, query_date, start_row, page_size,
+         list_filter(regexp_split_to_array(lower(coalesce(keyword, '')), '[ \\t\\n\\r\\f\\v]+'),
+                     lambda t: t <> '') AS ts
+  FROM search_requests
+),
+hits AS (
+  SELECT r.request_id, s.order_detail_id, s.user_age, s.user_gender
+  FROM req r JOIN sale s ON s.dt = r.query_date
+  WHERE len(r.ts) = 0 OR coalesce(list_bool_and(list_transform(r.ts,
+        lambda t: contains(lower(s.sku_name), t))), false)
+),
+agg AS (
+  SELECT request_id, count(*) AS total, list_sort(list(order_detail_id)) AS ids,
+         count(*) FILTER (WHERE user_age < 20) AS age_under_20,
+         count(*) FILTER (WHERE user_age >= 20 AND user_age < 30) AS age_20_29,
+         count(*) FILTER (WHERE user_age >= 30) AS age_30_up,
+         count(*) FILTER (WHERE user_gender = 'M') AS male,
+         count(*) FILTER (WHERE user_gender = 'F') AS female
+  FROM hits GROUP BY request_id
+)
+SELECT r.request_id, coalesce(a.total, 0) AS total,
+       CASE WHEN coalesce(r.page_size, 0) <= 0 OR a.ids IS NULL THEN []::VARCHAR[]
+            ELSE list_slice(a.ids, greatest(coalesce(r.start_row, 0), 0) + 1,
+                            greatest(coalesce(r.start_row, 0), 0) + r.page_size) END AS page_ids,
+       coalesce(a.age_under_20, 0) AS age_under_20, coalesce(a.age_20_29, 0) AS age_20_29,
+       coalesce(a.age_30_up, 0) AS age_30_up, coalesce(a.male, 0) AS male,
+       coalesce(a.female, 0) AS female
+FROM req r LEFT JOIN agg a USING (request_id)"""
+
+STREAM_SALE_DETAIL_SQL = "WITH " + SALES_CTE + """,
+as_of AS (
+  SELECT o.id AS order_id, u.event_type, u.gender, u.birthday, u.user_level
+  FROM orders_e o JOIN user_changes u ON u.id = o.user_id AND u.entry_id < o.entry_id
+  QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY u.entry_id DESC, u.row_no DESC) = 1
+),
+prof AS (SELECT order_id, CASE WHEN event_type <> 'DELETE' THEN gender END AS gender,
+                CASE WHEN event_type <> 'DELETE' THEN birthday END AS birthday,
+                CASE WHEN event_type <> 'DELETE' THEN user_level END AS user_level FROM as_of)
+SELECT l.order_detail_id, l.order_id, o.user_id, l.sku_id, p.gender AS user_gender,
+  CASE WHEN regexp_full_match(p.birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            AND try_strptime(p.birthday, '%Y-%m-%d') IS NOT NULL THEN
+    (year(o.create_date::DATE) - year(p.birthday::DATE)
+     - CASE WHEN month(o.create_date::DATE) * 100 + day(o.create_date::DATE)
+                 < month(p.birthday::DATE) * 100 + day(p.birthday::DATE) THEN 1 ELSE 0 END)::INTEGER
+  END AS user_age,
+  CASE WHEN regexp_full_match(regexp_replace(p.user_level, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')
+       THEN TRY_CAST(regexp_replace(p.user_level, '^\\s+|\\s+$', '', 'g') AS INTEGER) END AS user_level,
+  s.price::DECIMAL(16,2) AS sku_price, s.sku_name, s.tm_id::VARCHAR AS sku_tm_id,
+  l.sku_num, o.province_id, o.create_date AS dt
+FROM lines l JOIN orders_e o ON o.id = l.order_id
+LEFT JOIN prof p ON p.order_id = l.order_id
+LEFT JOIN sku_info s ON s.sku_id::VARCHAR = l.sku_id"""

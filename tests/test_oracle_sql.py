@@ -67,6 +67,8 @@ CASES = [
      reports_sql.sale_gender_shares_sql(DEFAULT_DATE, DEFAULT_KEYWORD)),
     (orders.net_gmv_daily, reports_sql.NET_GMV_DAILY_SQL),
     (devices.retention_by_channel, reports_sql.RETENTION_BY_CHANNEL_SQL),
+    (sales.sale_search_requests, reports_sql.SALE_SEARCH_REQUESTS_SQL),
+    (sales.sale_detail_as_of_order, reports_sql.STREAM_SALE_DETAIL_SQL),
 ]
 
 
