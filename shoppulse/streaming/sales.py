@@ -26,6 +26,7 @@ ORDERS_SCHEMA = ("id string, user_id string, province_id string, create_date str
                  "entry_id bigint, row_no int, bucket int")
 LINES_SCHEMA = ("order_detail_id string, order_id string, sku_id string, sku_num bigint, "
                 "entry_id bigint, row_no int, bucket int")
+BY_USER_SCHEMA = "user_id string, id string, entry_id bigint, row_no int, bucket int"
 CHANGES_SCHEMA = ("id string, entry_id bigint, row_no int, event_type string, gender string, "
                   "birthday string, user_level string, bucket int")
 SALE_SCHEMA = ("order_detail_id string, order_id string, user_id string, sku_id string, "
@@ -54,13 +55,18 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
     """Maintain the sale-detail table from the change feed.
 
     Side tables under ``output_path`` keep the latest order insert per id,
-    the latest line insert per line id and every user change, bucketed by
-    key. Each micro-batch recomputes the rows of the orders it touched (new
-    or re-inserted orders and orders that gained lines), with the buyer's
-    profile as of the order's insert, and upserts them into ``sale/``
-    partitioned by dt. ``tables_dir`` supplies the SKU catalogue.
+    the orders of each buyer, the latest line insert per line id and every
+    user change, bucketed by key. Each micro-batch recomputes the rows of
+    the orders it touched (new or re-inserted orders, orders that gained
+    lines, and orders of buyers whose profile changes arrived), with the
+    buyer's profile as of the order's insert, and upserts them into
+    ``sale/`` partitioned by dt. Because the profile is chosen by feed
+    position, a change arriving late fixes the rows it precedes and leaves
+    later orders alone, so the table does not depend on arrival order.
+    ``tables_dir`` supplies the SKU catalogue.
     """
     orders_path = os.path.join(output_path, "_orders")
+    by_user_path = os.path.join(output_path, "_orders_by_user")
     lines_path = os.path.join(output_path, "_lines")
     changes_path = os.path.join(output_path, "_user_changes")
     sale_path = os.path.join(output_path, "sale")
@@ -74,6 +80,12 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
                   .withColumn("bucket", _bucket("id")))
         merge_into_partitions(orders, orders_path, "bucket", ["id"], ["entry_id", "row_no"],
                               "last", os.path.join(staging, f"o-{batch_id}"))
+        by_user = (orders.where(F.col("user_id").isNotNull())
+                   .select("user_id", "id", "entry_id", "row_no")
+                   .withColumn("bucket", _bucket("user_id")))
+        merge_into_partitions(by_user, by_user_path, "bucket", ["user_id", "id"],
+                              ["entry_id", "row_no"], "last",
+                              os.path.join(staging, f"b-{batch_id}"))
         changes = table_changes(entries, "order_detail", ["INSERT"])
         lines = (changes.where(~has_duplicate_names(F.col("after")))
                  .select("entry_id", "row_no", *image_fields(F.col("after"), LINE_FIELDS))
@@ -87,8 +99,12 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
         uc = user_changes(entries).withColumn("bucket", _bucket("id"))
         merge_into_partitions(uc, changes_path, "bucket", ["id", "entry_id", "row_no"],
                               ["entry_id"], "last", os.path.join(staging, f"u-{batch_id}"))
+        changed_users = uc.select(F.col("id").alias("user_id")).distinct()
+        buyers_orders = _in_buckets(spark, by_user_path, BY_USER_SCHEMA, changed_users,
+                                    "user_id").select(F.col("id").alias("order_id"))
         touched = (orders.select(F.col("id").alias("order_id"))
                    .unionByName(lines.select("order_id"))
+                   .unionByName(buyers_orders)
                    .where(F.col("order_id").isNotNull()).distinct())
         cur_orders = _in_buckets(spark, orders_path, ORDERS_SCHEMA,
                                  touched.withColumnRenamed("order_id", "id"), "id")

@@ -197,3 +197,15 @@ def test_relay_with_bounded_dedup(spark, small, binlog_files, tmp_path):
     got = spark.read.schema("entry_id bigint, row_no int, value string").json(out).collect()
     want = cdc.cdc_order_relay(spark, small).collect()
     assert sorted((r[0], r[1]) for r in got) == sorted((r[0], r[1]) for r in want)
+
+
+def test_sale_detail_stream_ignores_arrival_order(spark, small, tmp_path):
+    df = spark.read.parquet(os.path.join(small, "binlog_entries.parquet"))
+    files = split_into_files(spark, df, str(tmp_path / "in"), 4, 23)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    await_all(ssales.run_stream_sale_detail(spark, os.path.join(files, "*"), out, ckpt,
+                                            small, AVAILABLE_NOW, max_files_per_trigger=1))
+    got = (spark.read.schema(ssales.SALE_SCHEMA).parquet(os.path.join(out, "sale"))
+           .select(*sales.SALE_COLUMNS))
+    want = sales.sale_detail_as_of_order(spark, small)
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want)
