@@ -2,12 +2,13 @@
 
 Parquet has no MERGE, so a merge rewrites the partitions a batch touches:
 read those partitions, union the batch, keep one row per key, and write the
-result to a staging folder named after the batch. The staged partition
-folders then replace the table's folders by file-system moves (a rename per
-partition on HDFS-like stores). The staging folder stays until every
-partition is in place, so a retried batch finishes the moves instead of
-re-reading a half-replaced table, and merging the same batch twice yields
-the same table. One writer per table is assumed.
+result to a staging folder named after the batch. Spark's dynamic partition
+overwrite then swaps the staged partitions into the table. The staging
+folder stays until the swap succeeded, so a retried batch repeats the swap
+instead of re-reading a half-replaced table, and merging the same batch
+twice yields the same table. Appends to a growing key set stage the new
+rows the same way and move the staged files into the table. One writer per
+table is assumed.
 """
 
 from __future__ import annotations
