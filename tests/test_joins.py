@@ -1,0 +1,21 @@
+"""Broadcast only after a size check."""
+
+from shoppulse.operators.joins import bounded_broadcast
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_only_within_the_bound(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        joined = facts.join(bounded_broadcast(small, max_rows=100), "k")
+        assert "BroadcastHashJoin" in _plan(joined)
+        joined = facts.join(bounded_broadcast(small, max_rows=5), "k")
+        assert "BroadcastHashJoin" not in _plan(joined)
+        assert joined.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
