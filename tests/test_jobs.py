@@ -73,3 +73,19 @@ def test_a_key_that_moves_partition_leaves_no_stale_row(spark, tmp_path):
                   .select("id", "amount", "create_date").collect())
     assert rows == [("a", 11, "2020-11-06"), ("b", 20, "2020-11-06")]
     assert not os.path.exists(str(tmp_path / "s2"))
+
+
+def test_seen_set_only_grows_and_ignores_repeats(spark, small, tmp_path):
+    from shoppulse.plans.logs import launch_rows, with_body
+    from shoppulse.sources.schemas import SEEN_SCHEMA
+    from shoppulse.sources.tables import app_logs
+    out = str(tmp_path / "seen")
+    raw = app_logs(spark, small).select("msg_offset", "recv_ms", "body")
+    late = launch_rows(with_body(raw.where("msg_offset % 2 = 1")))
+    early = launch_rows(with_body(raw.where("msg_offset % 2 = 0")))
+    for batch_id, launches in (("b1", late), ("b2", early), ("b3", late), ("b4", early)):
+        jobs.append_seen_devices(spark, launches, out, batch_id)
+    got = spark.read.schema(SEEN_SCHEMA).parquet(out).select("log_date", "mid")
+    assert got.count() == got.distinct().count()
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(devices.seen_device_table(spark,
+                                                                                       small))
