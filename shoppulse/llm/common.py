@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.session import scratch_path
 
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Most rows of a table that is sent whole to every task.
-BROADCAST_ROWS = 1_000_000
+#: Largest table, in bytes, that is sent whole to every task.
+BROADCAST_BYTES = 64 << 20
+
+
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of a folder of tables."""
+    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,9 +29,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sized(df: DataFrame, row_bytes: int) -> DataFrame:
+    """``df`` marked for broadcast if all its rows fit in :data:`BROADCAST_BYTES`.
+
+    Beyond that it comes back unmarked and Spark shuffles both sides of the
+    join. ``df`` should be a stored table, since its rows are counted here.
+    """
+    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+
 def packed(df: DataFrame) -> Column:
     """The whole row as one struct, so its columns can't clash with working columns."""
-    return F.struct(*(F.col(_quoted(c)) for c in df.columns))
+    return F.struct(*(F.col(quoted(c)) for c in df.columns))
 
 
 def unpacked(df: DataFrame, row: str, added: dict[str, Column] | None = None) -> DataFrame:
@@ -37,6 +51,13 @@ def unpacked(df: DataFrame, row: str, added: dict[str, Column] | None = None) ->
     return df.select(*kept, *(c.alias(n) for n, c in added.items()))
 
 
+def with_added(df: DataFrame, added: dict[str, Column]) -> DataFrame:
+    """``df`` with ``added`` at its end; columns of their names are replaced."""
+    taken = {c.lower() for c in added}
+    return df.select(*(F.col(quoted(c)) for c in df.columns if c.lower() not in taken),
+                     *(c.alias(n) for n, c in added.items()))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else; null counts as empty."""
     return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -51,5 +72,15 @@ def fold(key: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % parts
 
 
-def _quoted(name: str) -> str:
+def row_key(df: DataFrame, *columns: str) -> Column:
+    """A 64-bit key of the given columns: rows that agree in all of them share it.
+
+    It finds a row again where its own id may be null or repeated.
+    """
+    return F.xxhash64(*(F.col(quoted(c)).cast("string") for c in columns),
+                      *(F.col(quoted(c)).isNull() for c in columns))
+
+
+def quoted(name: str) -> str:
+    """``name`` as Spark reads it in an expression, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
