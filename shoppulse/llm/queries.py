@@ -3,10 +3,14 @@
 
 from __future__ import annotations
 
+import math
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import decontamination, exact_dedup, mixing, quality, simhash
+from shoppulse.llm import (chats, context_tree, decontamination, exact_dedup, language_id, mixing,
+                           quality, simhash, site_style, token_counts)
 from shoppulse.llm.common import fold, table
 
 
@@ -47,3 +51,43 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with the wanted source weights takes."""
     return mixing.with_copies(table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under the 32,000-piece vocabulary, and which exceed 4096."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_counts.with_token_counts(docs, model).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    models = language_id.fit_languages(docs.where(~held_out))
+    found = language_id.with_language(docs.select("doc_id", "text"), models)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        F.col("language.score").alias("score"), F.col("language.trusted").alias("trusted"))
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rendered text of every conversation that is not the beginning of a longer one."""
+    return chats.conversation_texts(table(spark, tables_dir, "conversations"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scores = context_tree.score_texts(docs, ~held_out)
+    bits = -F.col("score") * math.log2(10) / F.greatest("n_bytes", F.lit(1))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", bits.alias("bits_per_byte"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = site_style.with_main_text(table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
