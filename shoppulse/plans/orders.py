@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.text import mask_phone, plain_decimal, plain_integer
 from shoppulse.functions.times import wall_clock_date, wall_clock_hour, wall_clock_valid
-from shoppulse.operators.joins import bounded_broadcast
 from shoppulse.operators.keyed import first_per_key, last_per_key
 from shoppulse.plans import DEFAULT_DATE
 from shoppulse.plans.cdc import (LINE_FIELDS, ORDER_FIELDS, entries, has_duplicate_names,
@@ -117,8 +116,8 @@ def gmv_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = (parse_orders(spark, tables_dir).groupBy("create_date", "province_id")
            .agg(F.count("*").alias("orders"),
                 F.sum("total_amount").cast("double").alias("gmv")))
-    provinces = bounded_broadcast(base_province(spark, tables_dir).select(
-        F.col("id").cast("string").alias("province_id"), F.col("name").alias("province_name")))
+    provinces = base_province(spark, tables_dir).select(
+        F.col("id").cast("string").alias("province_id"), F.col("name").alias("province_name"))
     return (per.join(provinces, "province_id", "left")
             .select("create_date", "province_id", "province_name", "orders", "gmv"))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.text import contains_all, plain_integer, search_terms
 from shoppulse.functions.times import completed_years
-from shoppulse.operators.joins import bounded_broadcast
 from shoppulse.operators.search import match_keywords
 from shoppulse.plans import DEFAULT_DATE
 from shoppulse.operators.keyed import last_per_key
@@ -29,12 +28,12 @@ GENDERS = [(1, "男", "M"), (2, "女", "F")]
 
 
 def sku_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """sku_id as decimal text with name, price and brand; broadcast when small."""
+    """sku_id as decimal text with name, price and brand."""
     skus = sku_info(spark, tables_dir).select(
         F.col("sku_id").cast("string").alias("sku_id"), F.col("sku_name"),
         F.col("price").cast("decimal(16,2)").alias("sku_price"),
         F.col("tm_id").cast("string").alias("sku_tm_id"))
-    return bounded_broadcast(skus)
+    return skus
 
 
 def build_sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame,

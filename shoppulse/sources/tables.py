@@ -26,28 +26,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-# Below this estimated size a scan is cheaper to parse in place than to spread.
-SPREAD_MIN_BYTES = 2 << 20
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    JSON parsing is CPU-bound; a table of a few megabytes stored as one row
-    group would otherwise be parsed by a single task. Large tables split
-    into many tasks by themselves, and tiny ones are not worth a shuffle;
-    both pass through unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        # sessions without RDD access (Spark Connect) keep the scan as is
-        return df
-    return df if splits >= cores or size < SPREAD_MIN_BYTES else df.repartition(cores)
-
-
 def app_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages as the collector received them: msg_offset, recv_ms, collector, body."""
     return read_table(spark, tables_dir, APP_LOGS)
