@@ -14,8 +14,8 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,7 +155,7 @@ def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def hash_of(value: object) -> int:
     """A 64-bit number that is the same for equal values in every process."""
-    return int(pd.util.hash_array(np.array([repr(value)], object))[0].astype(np.int64))
+    return int.from_bytes(xxhash.xxh64_digest(repr(value).encode("utf-8", "surrogatepass")), "big", signed=True)
 
 
 def branches_to_cut(pages: DataFrame, low: float = LOW, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -166,8 +166,8 @@ def branches_to_cut(pages: DataFrame, low: float = LOW, min_pages: int = MIN_PAG
     its children, and its text the share of log m that the pages' log number
     of distinct texts makes up.
     """
-    seen = pages.where("html is not null").mapInPandas(
-        _variants, "host string, path string, page long, style long, content long").distinct()
+    seen = stored(pages.where("html is not null").mapInPandas(
+        _variants, "host string, path string, page long, style long, content long").distinct(), "style")
 
     def entropy(variant: str) -> DataFrame:
         counts = seen.where(F.col(variant).isNotNull()).groupBy("host", "path", variant).agg(F.count("*").alias("n"))
