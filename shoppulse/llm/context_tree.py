@@ -17,6 +17,7 @@ from math import log10
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,24 +65,25 @@ def _nodes(grams: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarr
 class ContextTree:
     """Estimates and weights of all nodes, from one row per slot in use."""
 
-    def __init__(self, slots: pd.DataFrame):
+    def __init__(self, slots: pa.Table):
         size = 1 << SLOT_BITS
-        slot, depth = slots["slot"].to_numpy(), slots["depth"].to_numpy()
-        zeros, ones = slots["zeros"].to_numpy(), slots["ones"].to_numpy()
         self.one = np.full(size, 0.5, np.float32)
         self.own = np.full(size, -1, np.float32)  # weight of the node's own estimate; -1: never seen
-        self.one[slot] = (ones + 0.5) / (zeros + ones + 1)
-        own_cost = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
         below = np.zeros(size)
         for level in range(DEPTH, -1, -1):
-            here = depth == level
-            at, kt = slot[here], own_cost[here]
-            if level == DEPTH:
-                self.own[at], mixed = 1, kt
-            else:
-                mixed = np.logaddexp(kt, below[at]) - np.log(2)
-                self.own[at] = np.exp(kt - np.log(2) - mixed)
-            below += np.bincount(slots["parent"].to_numpy()[here], mixed, size)
+            above = np.zeros(size)
+            for part in slots.to_batches(max_chunksize=1 << 18):
+                depth, slot, parent, zeros, ones = (
+                    part.column(c).to_numpy(zero_copy_only=False) for c in ("depth", "slot", "parent", "zeros", "ones"))
+                here = depth == level
+                at, zeros, ones = slot[here], zeros[here].astype(float), ones[here].astype(float)
+                self.one[at] = (ones + 0.5) / (zeros + ones + 1)
+                kt = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
+                      - np.log(np.pi))
+                mixed = kt if level == DEPTH else np.logaddexp(kt, below[at]) - np.log(2)
+                self.own[at] = 1 if level == DEPTH else np.exp(kt - np.log(2) - mixed)
+                np.add.at(above, parent[here], mixed)
+            below = above
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log10 probability of each word and the space after it."""
@@ -155,7 +157,7 @@ def fit_tree(vocabulary: DataFrame) -> ContextTree:
     rows = counted.mapInPandas(slots, "slot int, depth int, parent int, zeros double, ones double")
     merged = rows.groupBy("slot").agg(  # where contexts share a slot, the shortest one places it
         F.min(F.struct("depth", "parent")).alias("place"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    return ContextTree(merged.select("slot", "place.*", "zeros", "ones").toArrow().to_pandas())
+    return ContextTree(merged.select("slot", "place.*", F.col("zeros").cast("float"), F.col("ones").cast("float")).toArrow())
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
@@ -177,7 +179,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     top = vocabulary.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
     place = {w: i for i, w in enumerate(top["word"].to_pylist())}
     log_count = np.log10(np.r_[top["n"].to_numpy(), 0.0] + 1)  # the last place is for other words
-    cost = np.r_[model.log10(list(place)), 0.0]
+    in_order = list(place)
+    cost = np.concatenate([*(model.log10(in_order[i:i + 20_000]) for i in range(0, len(place), 20_000)), [0.0]])
     shared = spark.sparkContext.broadcast((model, place, log_count, cost))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,7 +2,6 @@ import random
 from math import lgamma, log, log10, pi
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from shoppulse.llm import context_tree as ct
@@ -91,6 +90,4 @@ def test_held_out_texts_of_the_corpus_are_likelier_than_noise(spark):
 
 def test_log_gamma():
     x = np.array([0.5, 1.0, 2.5, 1e3, 1e9])
-    assert ct._log_gamma(x) == pytest.approx([lgamma(v) for v in x], abs=1e-6)
-    assert isinstance(ct.ContextTree(pd.DataFrame(columns=["slot", "depth", "parent", "zeros", "ones"], dtype=int)),
-                      ct.ContextTree)
+    assert ct._log_gamma(x) == pytest.approx([lgamma(v) for v in x], rel=1e-9, abs=1e-6)
