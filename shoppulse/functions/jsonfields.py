@@ -20,8 +20,14 @@ def parse_object(body: Column) -> Column:
     Null, blank, invalid JSON, arrays, numbers, strings and the null literal
     all give null. Text after the closing brace makes the body invalid.
     """
-    shaped = body.rlike(f"^{_WS}\\{{") & body.rlike(f"\\}}{_WS}$")
-    return F.when(shaped, F.try_parse_json(body))
+    # The parser stops after the first value. As the only element of an array, a
+    # body can't hide a second one, unless it closes that array itself.
+    closes = body.rlike(rf"\}}{_WS}\]{_WS}\[{_WS}\{{")
+    inside = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    shaped = (body.rlike(rf"^{_WS}\{{") & body.rlike(rf"\}}{_WS}\z")
+              & F.try_variant_get(alone, "$[1]", "variant").isNull() & (~closes | inside.isNotNull()))
+    return F.when(shaped, F.try_variant_get(alone, "$[0]", "variant"))
 
 
 def _path(name: str) -> str:
@@ -61,4 +67,4 @@ def int_field(v: Column, name: str) -> Column:
     kind = field_kind(v, name)
     text = field_text(v, name)
     return (F.when(kind == "BIGINT", F.try_variant_get(v, _path(name), "int"))
-            .when((kind == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("int")))
+            .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("int")))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Seven asterisks replace the first seven characters of a phone number.
 PHONE_MASK = "*******"
 
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-_PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+_PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # Characters that separate search terms: space, tab, LF, CR, FF and VT.
 _TERM_SEPARATORS = "[ \\t\\n\\r\\f\\u000B]+"
 
@@ -36,15 +36,21 @@ def mask_phone(tel: Column) -> Column:
     return F.when(tel.isNotNull(), F.concat(F.lit(PHONE_MASK), F.substring(tel, 8, 1 << 30)))
 
 
+def lower_each(text: Column) -> Column:
+    """Every character lower-cased on its own: a capital sigma gives the same
+    letter wherever it stands in a word."""
+    return F.lower(F.translate(text, "Σ", "σ"))
+
+
 def search_terms(keyword: Column) -> Column:
     """Lower-cased terms of a keyword; an empty array for null or blank text."""
-    parts = F.split(F.lower(F.coalesce(keyword, F.lit(""))), _TERM_SEPARATORS)
+    parts = F.split(lower_each(F.coalesce(keyword, F.lit(""))), _TERM_SEPARATORS)
     return F.filter(parts, lambda t: t != "")
 
 
 def contains_all(text: Column, terms: Column) -> Column:
     """True when lower(text) contains every term literally; any text,
     null included, matches an empty term list."""
-    lowered = F.lower(text)
+    lowered = lower_each(text)
     return (F.size(terms) == 0) | F.coalesce(
         F.forall(terms, lambda t: F.instr(lowered, t) > 0), F.lit(False))

@@ -7,6 +7,9 @@ the shop's wall-clock text, read digit by digit with no zone shift.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,17 +40,24 @@ def local_date_hour(ms: Column, tz: str) -> tuple[Column, Column]:
     return F.date_format(local, "yyyy-MM-dd"), F.date_format(local, "HH")
 
 
+def calendar_day(date_text: str | None) -> dt.date | None:
+    """The day that a yyyy-MM-dd text names; None for any other form or an unreal day."""
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", date_text or ""):
+        return None
+    try:
+        return dt.date.fromisoformat(date_text)
+    except ValueError:
+        return None
+
+
 def day_start_ms(date_text: str) -> int:
     """Epoch milliseconds of 00:00 UTC on a yyyy-MM-dd date."""
-    import datetime as _dt
-
-    d = _dt.date.fromisoformat(date_text)
-    return (d - _dt.date(1970, 1, 1)).days * MS_PER_DAY
+    return (dt.date.fromisoformat(date_text) - dt.date(1970, 1, 1)).days * MS_PER_DAY
 
 
 # create_time forms the order side accepts: yyyy-MM-dd HH:mm:ss or
 # yyyy/MM/dd HH:mm:ss, one separator throughout.
-_WALL_CLOCK = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_WALL_CLOCK = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def wall_clock_valid(text: Column) -> Column:
@@ -74,7 +84,7 @@ def previous_day(date_text: Column) -> Column:
 def completed_years(birthday: Column, on_day: Column) -> Column:
     """Whole years completed from ``birthday`` to ``on_day`` (both yyyy-MM-dd
     text); null when either is not a real date."""
-    b = F.when(birthday.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    b = F.when(birthday.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                F.try_to_date(birthday, "yyyy-MM-dd"))
     d = F.try_to_date(on_day, "yyyy-MM-dd")
     before_birthday = (F.month(d) * 100 + F.dayofmonth(d)) < (F.month(b) * 100 + F.dayofmonth(b))

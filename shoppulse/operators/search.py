@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.text import search_terms
+from shoppulse.functions.text import lower_each, search_terms
 
 GRAM = 3
 
@@ -43,7 +43,7 @@ def match_keywords(queries: DataFrame, names: DataFrame) -> DataFrame:
                   .withColumn("n_grams", F.size(_grams(F.col("term"),
                                                        F.least(F.length("term"), F.lit(GRAM))))))
     lowered = (names.where(F.col("sku_name").isNotNull()).select("dt", "sku_name").distinct()
-               .withColumn("low", F.lower("sku_name")))
+               .withColumn("low", lower_each(F.col("sku_name"))))
     name_grams = lowered.select(
         "dt", "sku_name", "low",
         F.explode(F.array_distinct(F.flatten(F.array(

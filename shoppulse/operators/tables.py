@@ -2,18 +2,19 @@
 
 Parquet has no MERGE, so a merge rewrites the partitions a batch touches:
 read those partitions, union the batch, keep one row per key, and write the
-result to a staging folder named after the batch. Spark's dynamic partition
-overwrite then swaps the staged partitions into the table. The staging
-folder stays until the swap succeeded, so a retried batch repeats the swap
-instead of re-reading a half-replaced table, and merging the same batch
-twice yields the same table. Appends to a growing key set stage the new
-rows the same way and move the staged files into the table. One writer per
-table is assumed.
+result to a staging folder of its own. Spark's dynamic partition overwrite
+then swaps the staged partitions into the table. If a run stops during the
+swap, the next merge under the same staging path takes the staged rows in as
+further updates: rows that the swap lost come back, newer rows still win, and
+merging a batch again yields the same table. Appends
+to a growing key set stage the new rows the same way and move the staged files
+into the table. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 from shoppulse.operators.keyed import first_per_key, last_per_key
 
 _DONE = "_STAGED"
+_MERGED = "_MERGED"
 _PARTS = "_PARTS"
 _NAMES = "_NAMES"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -101,13 +103,12 @@ def _partition_dir(part_col: str, value) -> str:
 
 
 def _install(spark: SparkSession, staging: str, table_path: str, part_col: str,
-             schema: StructType | None, created_here: bool) -> None:
-    """Replace the table's touched partitions with the staged rows.
+             schema: StructType) -> list:
+    """Replace the table's touched partitions with the staged rows and return their values.
 
     Spark's dynamic partition overwrite swaps in every staged partition; a
     touched partition left without rows (all its keys moved away) is
-    overwritten with an empty write. Staging made by this run is removed
-    afterwards; staging found from an interrupted earlier run is kept.
+    overwritten with an empty write.
     """
     fs = _Fs(spark, table_path)
     rows = os.path.join(staging, "rows")
@@ -116,16 +117,33 @@ def _install(spark: SparkSession, staging: str, table_path: str, part_col: str,
     staged_names = set(fs.read_text(os.path.join(staging, _NAMES)).splitlines())
     empty = spark.createDataFrame([], StructType([f for f in schema.fields
                                                   if f.name != part_col]))
-    for part in fs.read_text(os.path.join(staging, _PARTS)).splitlines():
-        if part and part not in staged_names and fs.exists(os.path.join(table_path, part)):
+    parts = [p for p in fs.read_text(os.path.join(staging, _PARTS)).splitlines() if p]
+    for part in parts:
+        if part not in staged_names and fs.exists(os.path.join(table_path, part)):
             empty.write.mode("overwrite").parquet(os.path.join(table_path, part))
-    if created_here:
-        fs.delete(staging)
+    return [p.split("=", 1)[1] for p in parts]
+
+
+def _interrupted(fs: _Fs, staging_path: str) -> list[str]:
+    """Complete staging folders that earlier runs left before their swap ended."""
+    root, name = os.path.split(staging_path)
+    runs = [os.path.join(root, n) for n in sorted(fs.children(root))
+            if n.rpartition("-")[0] == name]
+    return [r for r in runs if fs.exists(os.path.join(r, _DONE))
+            and not fs.exists(os.path.join(r, _MERGED))]
+
+
+def _with_staged(updates: DataFrame, staged: list[str]) -> DataFrame:
+    for run in staged:
+        rows = read_partitioned(updates.sparkSession, os.path.join(run, "rows"), updates.schema)
+        updates = updates.unionByName(rows)
+    return updates
 
 
 def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
                           keys: Sequence[str], order: Sequence[str], keep: str,
-                          staging_path: str, moved_keys: bool = False) -> list:
+                          staging_path: str, moved_keys: bool = False,
+                          journal_path: str | None = None) -> list:
     """Merge ``updates`` into the table at ``table_path`` and return the
     partition values rewritten.
 
@@ -133,83 +151,90 @@ def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
     (``keep='last'``) ``order`` tuple among the table and the batch wins.
     With ``moved_keys`` a key may change partition (an order re-inserted with
     another date): partitions holding the batch's keys are rewritten too,
-    found from the table's key and partition columns only.
+    found from the table's key and partition columns only. With
+    ``journal_path`` the values are also noted in that file before the table
+    changes, and those in files beside it, which interrupted runs left, are
+    returned as well: a repeated batch still knows what it had touched.
     """
     spark = updates.sparkSession
     fs = _Fs(spark, table_path)
-    done = os.path.join(staging_path, _DONE)
-    parts_file = os.path.join(staging_path, _PARTS)
     columns = updates.columns
     schema = updates.schema
-    created_here = not fs.exists(done)
+    left = _interrupted(fs, staging_path)
+    updates = _with_staged(updates, left)
+    noted: set = set()
+    if journal_path:
+        beside = os.path.dirname(journal_path)
+        for name in fs.children(beside):
+            noted |= set(fs.read_text(os.path.join(beside, name)).splitlines())
+    staging = f"{staging_path}-{uuid.uuid4().hex}"
     pick = first_per_key if keep == "first" else last_per_key
-    if created_here and not table_exists(spark, table_path):
+    if not table_exists(spark, table_path):
         # Nothing to re-read: write the batch's winners straight into the
         # table. A retry after a partial write takes the merge path below,
         # which picks the same winners.
         write_partitioned(pick(updates, keys, order), table_path, part_col)
         return [r[0] for r in updates.select(part_col).distinct().collect()]
-    if created_here:
-        batch = pick(updates, keys, order)
-        touched = {r[0] for r in updates.select(part_col).distinct().collect()}
-        exists = table_exists(spark, table_path)
-        if exists and moved_keys:
-            current = read_partitioned(spark, table_path, schema).select(*keys, part_col)
-            old = current.join(updates.select(*keys).distinct(), list(keys), "left_semi")
-            touched |= {r[0] for r in old.select(part_col).distinct().collect()}
-        if exists and touched:
-            values = [v for v in touched if v is not None]
-            cond = F.col(part_col).isin(values)
-            if None in touched:
-                cond = cond | F.col(part_col).isNull()
-            current = read_partitioned(spark, table_path, schema).where(cond).select(*columns)
-            merged = pick(current.unionByName(batch), keys, order)
-        else:
-            merged = batch
-        rows = os.path.join(staging_path, "rows")
-        merged.write.mode("overwrite").partitionBy(part_col).parquet(rows)
-        names = [_partition_dir(part_col, v) for v in touched]
-        fs.write_text(parts_file, "\n".join(names))
-        fs.write_text(os.path.join(staging_path, _NAMES),
-                      "\n".join(n for n in fs.children(rows) if n.startswith(f"{part_col}=")))
-        fs.write_text(done, "")
-    parts = [p.split("=", 1)[1] for p in fs.read_text(parts_file).splitlines() if p]
-    _install(spark, staging_path, table_path, part_col,
-             StructType([f for f in schema.fields]), created_here)
-    return parts
+    batch = pick(updates, keys, order)
+    touched = {r[0] for r in updates.select(part_col).distinct().collect()}
+    if moved_keys:
+        current = read_partitioned(spark, table_path, schema).select(*keys, part_col)
+        old = current.join(updates.select(*keys).distinct(), list(keys), "left_semi")
+        touched |= {r[0] for r in old.select(part_col).distinct().collect()}
+    merged = batch
+    if touched:
+        cond = F.col(part_col).isin([v for v in touched if v is not None])
+        if None in touched:
+            cond = cond | F.col(part_col).isNull()
+        current = read_partitioned(spark, table_path, schema).where(cond).select(*columns)
+        merged = pick(current.unionByName(batch), keys, order)
+    rows = os.path.join(staging, "rows")
+    merged.write.partitionBy(part_col).parquet(rows)
+    if journal_path:
+        fs.write_text(journal_path, "\n".join(str(v) for v in touched if v is not None))
+    fs.write_text(os.path.join(staging, _PARTS),
+                  "\n".join(_partition_dir(part_col, v) for v in touched))
+    fs.write_text(os.path.join(staging, _NAMES),
+                  "\n".join(n for n in fs.children(rows) if n.startswith(f"{part_col}=")))
+    fs.write_text(os.path.join(staging, _DONE), "")
+    parts = _install(spark, staging, table_path, part_col, schema)
+    fs.delete(staging)
+    for run in left:
+        fs.write_text(os.path.join(run, _MERGED), "")
+    return sorted(noted | set(parts))
 
 
 def append_new_keys(updates: DataFrame, table_path: str, part_col: str,
                     keys: Sequence[str], staging_path: str) -> None:
     """Append rows whose key is not yet in the table (a set that only grows).
 
-    New rows are staged under the batch's id first, then their files are
-    moved into the table's partitions, so a retried batch appends them once.
+    New rows are staged first, then their files are moved into the table's
+    partitions. What a run that stopped in between had staged is looked up
+    again with the new rows, so every key is appended once.
     """
     spark = updates.sparkSession
     fs = _Fs(spark, table_path)
-    done = os.path.join(staging_path, _DONE)
-    created_here = not fs.exists(done)
-    if created_here and not table_exists(spark, table_path):
+    updates = updates.select(*keys)
+    left = _interrupted(fs, staging_path)
+    updates = _with_staged(updates, left)
+    if not table_exists(spark, table_path):
         # A new table: its partitions are written whole; a retry after a
         # partial write appends only the keys still missing.
         write_partitioned(updates.select(*keys).distinct(), table_path, part_col)
         return
-    if created_here:
-        batch = updates.select(*keys).distinct()
-        if table_exists(spark, table_path):
-            touched = [r[0] for r in updates.select(part_col).distinct().collect()]
-            current = (read_partitioned(spark, table_path, updates.select(*keys).schema)
-                       .where(F.col(part_col).isin(touched)))
-            batch = batch.join(current, list(keys), "left_anti")
-        batch.write.mode("overwrite").partitionBy(part_col).parquet(
-            os.path.join(staging_path, "rows"))
-        fs.write_text(done, "")
-    rows = os.path.join(staging_path, "rows")
+    touched = [r[0] for r in updates.select(part_col).distinct().collect()]
+    current = (read_partitioned(spark, table_path, updates.select(*keys).schema)
+               .where(F.col(part_col).isin(touched)))
+    staging = f"{staging_path}-{uuid.uuid4().hex}"
+    (updates.select(*keys).distinct().join(current, list(keys), "left_anti")
+     .write.partitionBy(part_col).parquet(os.path.join(staging, "rows")))
+    fs.write_text(os.path.join(staging, _DONE), "")
+    rows = os.path.join(staging, "rows")
     for part in fs.children(rows):
         if part.startswith(f"{part_col}="):
             for name in fs.children(os.path.join(rows, part)):
                 if not name.startswith(("_", ".")):
                     fs.move(os.path.join(rows, part, name), os.path.join(table_path, part, name))
-    if created_here:
-        fs.delete(staging_path)
+    fs.delete(staging)
+    for run in left:
+        fs.write_text(os.path.join(run, _MERGED), "")

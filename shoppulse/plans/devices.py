@@ -8,12 +8,10 @@ is what the dashboard's hourly chart counts.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoppulse.functions.times import MS_PER_DAY, day_start_ms, utc_date
+from shoppulse.functions.times import MS_PER_DAY, calendar_day, day_start_ms, utc_date
 from shoppulse.operators.keyed import first_per_key
 from shoppulse.plans import DEFAULT_DATE
 from shoppulse.plans.logs import (DAU_COLUMNS, EARLIEST_LAUNCH_ORDER, has_mid, is_launch,
@@ -22,11 +20,7 @@ from shoppulse.sources.tables import app_logs
 
 
 def _valid_date(date: str | None) -> bool:
-    try:
-        _dt.date.fromisoformat(date or "")
-        return len(date) == 10
-    except ValueError:
-        return False
+    return calendar_day(date) is not None
 
 
 # Widest distance of a zone's midnight from UTC midnight, in milliseconds.

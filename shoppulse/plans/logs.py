@@ -62,7 +62,7 @@ def _int_value(x: Column) -> Column:
     kind = F.schema_of_variant(x)
     text = F.try_variant_get(x, "$", "string")
     return (F.when(kind == "BIGINT", F.try_variant_get(x, "$", "int"))
-            .when((kind == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("int")))
+            .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("int")))
 
 
 def is_launch(v: Column) -> Column:

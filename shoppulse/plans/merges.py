@@ -30,12 +30,13 @@ def merge_launches(spark: SparkSession, launch_batch: DataFrame, table_path: str
 
 
 def merge_orders(spark: SparkSession, order_batch: DataFrame, table_path: str,
-                 batch_id: str) -> list:
+                 batch_id: str, journal_path: str | None = None) -> list:
     """Upsert typed orders into the order table (largest entry_id, row_no wins)."""
     cols = [f.name for f in ORDER_TABLE_SCHEMA.fields]
     return merge_into_partitions(order_batch.select(*cols), table_path, "create_date", ["id"],
                                  ["entry_id", "row_no"], "last",
-                                 f"{table_path}_staging/{batch_id}", moved_keys=True)
+                                 f"{table_path}_staging/{batch_id}", moved_keys=True,
+                                 journal_path=journal_path)
 
 
 def dau_incremental_merge(spark: SparkSession, tables_dir: str, m: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoppulse.functions.times import calendar_day
 from shoppulse.plans import DEFAULT_DATE
 from shoppulse.plans.devices import (dau_daily_series, dau_total, earliest_launch_per_day,
                                      launches_between, new_devices)
@@ -20,12 +21,8 @@ TILES = [(1, "dau", "新增日活"), (2, "new_mid", "新增设备"), (3, "order_
 
 
 def _yesterday(date: str) -> str | None:
-    try:
-        if len(date) != 10:
-            return None
-        return (_dt.date.fromisoformat(date) - _dt.timedelta(days=1)).isoformat()
-    except (TypeError, ValueError):
-        return None
+    day = calendar_day(date)
+    return day and (day - _dt.timedelta(days=1)).isoformat()
 
 
 def _label(day_col: str, date: str, yesterday: str):

@@ -48,7 +48,7 @@ def build_sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame,
     return joined.select(
         "order_detail_id", "order_id", "user_id", "sku_id", "user_gender",
         completed_years(F.col("birthday"), F.col("dt")).alias("user_age"),
-        plain_integer(F.col("level_text")).cast("int").alias("user_level"),
+        plain_integer(F.col("level_text")).try_cast("int").alias("user_level"),
         "sku_price", "sku_name", "sku_tm_id", "sku_num", "province_id", "dt")
 
 
@@ -93,7 +93,7 @@ def build_sale_detail_as_of(lines: DataFrame, orders: DataFrame, profiles: DataF
     return joined.select(
         "order_detail_id", "order_id", "user_id", "sku_id", "user_gender",
         completed_years(F.col("birthday"), F.col("dt")).alias("user_age"),
-        plain_integer(F.col("level_text")).cast("int").alias("user_level"),
+        plain_integer(F.col("level_text")).try_cast("int").alias("user_level"),
         "sku_price", "sku_name", "sku_tm_id", "sku_num", "province_id", "dt")
 
 
@@ -217,7 +217,7 @@ def brand_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = (sale_detail_build(spark, tables_dir).groupBy("dt", "sku_tm_id")
            .agg(F.coalesce(F.sum("sku_num"), F.lit(0)).cast("bigint").alias("units")))
     day = F.sum("units").over(Window.partitionBy("dt"))
-    return per.withColumn("share", F.when(day > 0, F.col("units") / day))
+    return per.withColumn("share", F.when(day != 0, F.col("units") / day))
 
 
 def age_gender_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,8 +295,8 @@ def sale_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Pages: rank each request's hits by id, keeping at most the deepest page
     # end asked for. With that bound as a literal Spark cuts every group to
     # it on the map side, before the shuffle.
-    start = F.greatest(F.coalesce(F.col("start_row"), F.lit(0)), F.lit(0))
-    size = F.greatest(F.coalesce(F.col("page_size"), F.lit(0)), F.lit(0))
+    start = F.greatest(F.coalesce(F.col("start_row").cast("bigint"), F.lit(0)), F.lit(0))
+    size = F.greatest(F.coalesce(F.col("page_size").cast("bigint"), F.lit(0)), F.lit(0))
     deepest = reqs.agg(F.max(start + size)).first()[0] or 0
     rn = F.row_number().over(Window.partitionBy("request_id").orderBy("order_detail_id"))
     ranked = per_req.withColumn("rn", rn).where(F.col("rn") <= F.lit(deepest))

@@ -9,9 +9,12 @@ history's.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.functions.times import calendar_day
 from shoppulse.operators.tables import read_partitioned
 from shoppulse.sources.schemas import DAU_SCHEMA, ORDER_TABLE_SCHEMA
 
@@ -20,12 +23,8 @@ DEVICE_SCHEMA = "mid string, uid string, appid string, area string, os string, c
 
 
 def _days(date: str) -> list[str]:
-    import datetime as dt
-    try:
-        day = dt.date.fromisoformat(date)
-    except (TypeError, ValueError):
-        return []
-    return [(day - dt.timedelta(days=1)).isoformat(), date] if len(date) == 10 else []
+    day = calendar_day(date)
+    return [(day - dt.timedelta(days=1)).isoformat(), date] if day else []
 
 
 def dau_total(spark: SparkSession, dau_path: str, date: str) -> DataFrame:

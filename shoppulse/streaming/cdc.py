@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,14 +96,16 @@ def run_stream_gmv_hourly(spark: SparkSession, input_path: str, output_path: str
     Each micro-batch upserts its orders into a keyed order table
     (``orders/``), then recomputes the hour rows of every creation date it
     touched, including dates an order moved away from, and replaces those
-    dates in ``hourly/``. Nothing is dropped for lateness.
+    dates in ``hourly/``. The dates are noted until the hours are written, so a
+    restart in between still recomputes them. Nothing is dropped for lateness.
     """
     table = os.path.join(output_path, "orders")
     hourly = os.path.join(output_path, "hourly")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         images = order_images(_decoded(batch))
-        dates = merge_orders(spark, typed_orders(images), table, f"batch-{batch_id}")
+        journal = os.path.join(output_path, "_touched", str(batch_id), uuid.uuid4().hex)
+        dates = merge_orders(spark, typed_orders(images), table, f"batch-{batch_id}", journal)
         if not dates:
             return
         current = (read_partitioned(spark, table, ORDER_TABLE_SCHEMA)
@@ -121,6 +124,7 @@ def run_stream_gmv_hourly(spark: SparkSession, input_path: str, output_path: str
             for d in emptied:
                 empty.write.mode("overwrite").parquet(os.path.join(hourly, f"create_date={d}"))
         remove_own_path(spark, staged)
+        remove_own_path(spark, journal)
 
     src = binlog_stream(spark, input_path, fmt, max_files_per_trigger)
     writer = src.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
