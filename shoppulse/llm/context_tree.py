@@ -1,11 +1,14 @@
-"""How likely a text is, by context-tree weighting over the bytes of its words.
+"""How likely a text is, by context-tree weighting over its bytes.
 
 Each byte is eight binary decisions. For every context, the last 0 to 5 bytes
-of the same word, a node counts how each decision went and estimates it as
+of the text, a node counts how each decision went and estimates it as
 Krichevsky and Trofimov do. A node mixes its own estimate with those of longer
 contexts by how well either explains the training corpus, so all depths take
-part. Contexts end at word boundaries: a word has one code length, whatever the
-text, and a document's is the sum over its words.
+part. Contexts reach over word boundaries, which tells languages apart.
+
+Spark counts the contexts and weighs them in parallel, one group of subtrees a
+task. A node's mixed estimate is final once the tree is weighed, so tasks that
+score texts hold one number a node and look up the longest context they know.
 """
 
 from __future__ import annotations
@@ -17,91 +20,158 @@ from math import log10
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.llm.common import quoted, stored
 
-#: Longest context in bytes, and slots (as a power of two) that nodes are hashed into: the model's fixed size.
-DEPTH, SLOT_BITS = 5, 22
+#: Longest context in bytes.
+DEPTH = 5
+#: Slots, as a power of two, of the table that scoring tasks hold. Where nodes meet in one, the most visited stays
+#: and the others are answered by their next shorter context.
+SLOT_BITS = 24
+#: Contexts that agree in their last two bytes are weighed together; the levels above have at most 2^16 nodes each.
+SPLIT, GROUPS = 2, 512
+#: Bytes whose contexts are looked up at a time.
+BLOCK = 1 << 21
 #: Most frequent training words, whose counts every task holds; counts of other words are joined.
 FREQUENT = 300_000
-#: What follows the last word of a text. No word contains white space.
-END = b"\n"
+#: What follows the last word of a text, and what stands before the first. No word contains white space.
+END, START = b"\n", b"\r"
 _U = np.uint64
 
 
-def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of each word and of the space after it, below its context of five bytes.
+def byte_stream(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, given as words, in a row, and where each text begins.
 
-    Returns the packed bytes and where each word begins in them. The context of
-    a word's first byte is all spaces; :data:`END` stands alone.
+    A text is five times :data:`START`, its words with a space after each, and :data:`END`.
     """
-    ends = [b"" if w == END else b" " for w in words]
-    padding = b" " * DEPTH
-    flat = np.frombuffer(b"".join(padding + w + e for w, e in zip(words, ends, strict=True)), np.uint8)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + np.fromiter(map(len, ends), np.int64, len(words))
-    starts = np.cumsum(lengths) - lengths
-    at = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(words) + 1) * DEPTH, lengths)
-    grams = np.zeros(len(at), _U)
-    for back in range(DEPTH, -1, -1):
-        grams = grams << _U(8) | flat[at - back]
-    return grams, starts
-
-
-def _nodes(grams: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of eight decisions: the slots of the nodes at ``depth``, and the bits decided."""
-    context = (grams >> _U(8)) & _U((1 << 8 * depth) - 1)
-    byte = grams & _U(255)
+    parts = [START * DEPTH + b" ".join([*words, b""]) + END for words in texts]
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    return np.frombuffer(b"".join(parts), np.uint8), np.cumsum(lengths) - lengths
+
+
+def grams(stream: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Blocks of the stream: their position, and each byte below the five before it, packed in a number."""
+    for at in range(DEPTH, len(stream), BLOCK):
+        piece = stream[at - DEPTH:at + BLOCK]
+        packed = np.zeros(len(piece) - DEPTH, _U)
+        for i in range(DEPTH + 1):
+            packed = packed << _U(8) | piece[i:i + len(packed)]
+        yield at, packed
+
+
+def _decisions(found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the eight decisions of each gram's last byte: those before it, as one number, and the bit decided."""
+    byte = found & _U(255)
     for step in range(8):
-        path = _U(1 << step) | byte >> _U(8 - step)
-        x = context * _U(0x9E3779B97F4A7C15) + (path | _U(depth << 8))
-        x = (x ^ x >> _U(31)) * _U(0xD6E8FEB86659FD93)
-        x = (x ^ x >> _U(29)) * _U(0xBF58476D1CE4E5B9)
-        yield (x >> _U(64 - SLOT_BITS)).astype(np.int64), byte >> _U(7 - step) & _U(1)
+        yield _U(1 << step) | byte >> _U(8 - step), byte >> _U(7 - step) & _U(1)
+
+
+def _place(node: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slot of each node of a level, and 16 bits that tell it from others there."""
+    x = (node | _U(depth << 56)) * _U(0x9E3779B97F4A7C15)
+    x = (x ^ x >> _U(31)) * _U(0xD6E8FEB86659FD93)
+    x ^= x >> _U(29)
+    return (x >> _U(64 - SLOT_BITS)).astype(np.int64), x & _U(0xFFFF) | _U(1)
+
+
+def _weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Chance of a one at each node, weight of that estimate, and log probability of all that passed the node.
+
+    ``below`` is the log probability that longer contexts give; the deepest nodes have none.
+    """
+    one = (ones + 0.5) / (zeros + ones + 1)
+    own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    if below is None:
+        return one, np.ones(len(one)), own
+    mixed = np.logaddexp(own, below) - np.log(2)
+    return one, np.exp(own - np.log(2) - mixed), mixed
+
+
+def weigh_subtrees(found: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    """Nodes from depth :data:`SPLIT` down of distinct grams that were seen ``n`` times.
+
+    ``entry`` packs visits, check bits and the log odds of a one, mixed over
+    the depths of the subtree. Nodes that say the same as the one above are
+    left out. Topmost nodes come with their counts and log probability.
+    """
+    paths, bits = map(np.concatenate, zip(*_decisions(found), strict=True))
+    node, up = np.unique(np.tile(found >> _U(8) << _U(8), 8) | paths, return_inverse=True)
+    every = np.tile(n, 8).astype(float)
+    ones = np.bincount(up, every * bits)
+    zeros = np.bincount(up, every) - ones
+    levels, below = [], None
+    for depth in range(DEPTH, SPLIT - 1, -1):
+        one, own, mixed = _weigh(zeros, ones, below)
+        above, up = np.unique(node & _U((1 << 8 * depth) - 1), return_inverse=True)
+        levels.append((depth, node, zeros + ones, one, own, up))
+        if depth > SPLIT:
+            node, zeros, ones, below = above, *(np.bincount(up, v) for v in (zeros, ones, mixed))
+    top = {"node": node.view(np.int64), "zeros": zeros, "ones": ones, "mixed": mixed}
+    rows = []
+    settled, left, said = np.zeros(len(node)), np.ones(len(node)), np.full(len(node), np.nan)
+    for depth, node, visits, one, own, up in reversed(levels):
+        if depth > SPLIT:
+            settled, left, said = settled[up], left[up], odds[up]
+        chance = settled + left * one
+        odds = np.log(chance / (1 - chance)).astype(np.float16)
+        slot, check = _place(node, depth)
+        entry = np.minimum(visits, 2**31 - 1).astype(_U) << _U(32) | check << _U(16) | odds.view(np.uint16)
+        rows.append(pd.DataFrame({"slot": slot, "entry": entry.view(np.int64), "node": -1, "zeros": 0.0, "ones": 0.0,
+                                  "mixed": 0.0} | (top if depth == SPLIT else {}))[odds != said])
+        settled, left = settled + left * own * one, left * (1 - own)
+    return pd.concat(rows)
 
 
 class ContextTree:
-    """Estimates and weights of all nodes, from one row per slot in use."""
-
-    def __init__(self, slots: pa.Table):
-        size = 1 << SLOT_BITS
-        self.one = np.full(size, 0.5, np.float32)
-        self.own = np.full(size, -1, np.float32)  # weight of the node's own estimate; -1: never seen
-        below = np.zeros(size)
-        for level in range(DEPTH, -1, -1):
-            above = np.zeros(size)
-            for part in slots.to_batches(max_chunksize=1 << 18):
-                depth, slot, parent, zeros, ones = (
-                    part.column(c).to_numpy(zero_copy_only=False) for c in ("depth", "slot", "parent", "zeros", "ones"))
-                here = depth == level
-                at, zeros, ones = slot[here], zeros[here].astype(float), ones[here].astype(float)
-                self.one[at] = (ones + 0.5) / (zeros + ones + 1)
-                kt = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
-                      - np.log(np.pi))
-                mixed = kt if level == DEPTH else np.logaddexp(kt, below[at]) - np.log(2)
-                self.own[at] = 1 if level == DEPTH else np.exp(kt - np.log(2) - mixed)
-                np.add.at(above, parent[here], mixed)
-            below = above
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word and the space after it."""
-        if not words:
-            return np.zeros(0)
-        grams, starts = word_grams(words)
-        grams, back = np.unique(grams, return_inverse=True)
-        one = [np.full(len(grams), 0.5, np.float32) for _ in range(8)]
-        seen = [np.zeros(len(grams), bool) for _ in range(8)]
-        for depth in range(DEPTH, -1, -1):  # a context never seen leaves it to the shorter one
-            for step, (slot, bit) in enumerate(_nodes(grams, depth)):
-                own = np.where(seen[step], self.own[slot], 1)
-                known = self.own[slot] >= 0
-                one[step] = np.where(known, own * self.one[slot] + (1 - own) * one[step], one[step])
-                seen[step] |= known
-        total = sum(np.log10(np.where(bit == 1, p, 1 - p).astype(float))
-                    for p, (_, bit) in zip(one, _nodes(grams, 0), strict=True))
-        return np.add.reduceat(total[back], starts)
+    """Chances of the next bit in every context of the training corpus."""
+
+    def __init__(self, slots: np.ndarray, entries: np.ndarray, top: pd.DataFrame):
+        """``top`` has the nodes at depth :data:`SPLIT`, from which the levels above them are weighed here."""
+        self.table = np.zeros(1 << SLOT_BITS, np.uint32)
+        self.table[slots] = entries
+        last = top["node"].to_numpy() & 0xFFFF  # last byte and decisions
+        zeros, ones, below = (np.bincount(last, top[c], 1 << 16) for c in ("zeros", "ones", "mixed"))
+        one, own, mixed = _weigh(zeros, ones, below)
+        seen = zeros + ones > 0
+        whole = [v.reshape(256, 256).sum(0) for v in (zeros, ones, np.where(seen, mixed, 0))]
+        root, root_own, _ = (np.tile(v, 256) for v in _weigh(*whole))
+        #: Chance of a one where no longer context is known; else what to add to that context's chance, and its weight.
+        self.short = np.where(seen, root_own * root + (1 - root_own) * one, root)
+        self.added = root_own * root + (1 - root_own) * own * one
+        self.left = (1 - root_own) * (1 - own)
+
+    def log10(self, found: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last byte of each gram after the others."""
+        total = np.zeros(len(found))
+        context = found >> _U(8) << _U(8)
+        for path, bit in _decisions(found):
+            node = context | path
+            last = (node & _U(0xFFFF)).astype(np.int64)
+            one = self.short[last]
+            open_ = np.arange(len(found))
+            for depth in range(DEPTH, SPLIT - 1, -1):
+                slot, check = _place(node[open_] & _U((1 << 8 * depth + 8) - 1), depth)
+                entry = self.table[slot]
+                known = entry >> 16 == check
+                at = open_[known]
+                odds = (entry[known] & 0xFFFF).astype(np.uint16).view(np.float16).astype(float)
+                one[at] = self.added[last[at]] + self.left[last[at]] / (1 + np.exp(-odds))
+                open_ = open_[~known]
+            total += np.log10(np.where(bit == 1, one, 1 - one))
+        return total
+
+    def score(self, texts: list[list[bytes]]) -> np.ndarray:
+        """Log10 probability of each text, given as its words."""
+        total = np.zeros(len(texts))
+        stream, starts = byte_stream(texts)
+        for at, block in grams(stream):
+            found, back = np.unique(block, return_inverse=True)
+            cost = np.where(found & _U(255) == START[0], 0, self.log10(found))[back]
+            first, end = np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, at + len(block))
+            total[first:end] += np.add.reduceat(cost, np.maximum(starts[first:end] - at, 0))
+        return total
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -127,37 +197,30 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_tree(vocabulary: DataFrame) -> ContextTree:
-    """Learn from the counts of all training words. Only the slots, whose number is fixed, reach Spark's driver."""
-    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                found, starts = word_grams(list(map(bytes, batch["word"])))
-                times = np.repeat(batch["n"].to_numpy(), np.diff(np.r_[starts, len(found)]))
-                found, back = np.unique(found, return_inverse=True)
-                yield pd.DataFrame({"gram": found.view(np.int64), "n": np.bincount(back, times).astype(np.int64)})
+def fit_tree(texts: DataFrame) -> ContextTree:
+    """Learn from all whole texts in column ``text``.
 
-    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Only the table of slots, whose number is fixed, and the nodes of two-byte
+    contexts reach Spark's driver.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, n = batch["gram"].to_numpy().view(_U), batch["n"].to_numpy()
-            above: list = [(np.zeros(len(found), np.int64), None)] * 8
-            for depth in range(DEPTH + 1):
-                nodes = list(_nodes(found, depth))
-                slot = np.concatenate([s for s, _ in nodes])
-                bit = np.concatenate([b for _, b in nodes])
-                parent = np.concatenate([s for s, _ in above])
-                slot, first, back = np.unique(slot, return_index=True, return_inverse=True)
-                every = np.tile(n, 8)
-                ones = np.bincount(back, every * bit.astype(np.int64), len(slot))
-                yield pd.DataFrame({"slot": slot, "depth": depth, "parent": parent[first],
-                                    "zeros": np.bincount(back, every, len(slot)) - ones, "ones": ones})
-                above = nodes
-
-    counted = vocabulary.mapInPandas(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = counted.mapInPandas(slots, "slot int, depth int, parent int, zeros double, ones double")
-    merged = rows.groupBy("slot").agg(  # where contexts share a slot, the shortest one places it
-        F.min(F.struct("depth", "parent")).alias("place"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    return ContextTree(merged.select("slot", "place.*", F.col("zeros").cast("float"), F.col("ones").cast("float")).toArrow())
+            for _, block in grams(byte_stream([_words(t) for t in batch["text"]])[0]):
+                found, n = np.unique(block, return_counts=True)
+                inside = found & _U(255) != START[0]
+                yield pd.DataFrame({"gram": found[inside].view(np.int64), "n": n[inside]})
+
+    def weigh(group: pd.DataFrame) -> pd.DataFrame:
+        return weigh_subtrees(group["gram"].to_numpy().view(_U), group["n"].to_numpy())
+
+    counted = texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    last_bytes = F.shiftright("gram", 8).bitwiseAND((1 << 8 * SPLIT) - 1)
+    nodes = stored(counted.groupBy(F.pmod(F.hash(last_bytes), F.lit(GROUPS))).applyInPandas(
+        weigh, "slot int, entry long, node long, zeros double, ones double, mixed double"), "contexts")
+    slots = nodes.groupBy("slot").agg(F.max("entry").alias("entry")).select(
+        "slot", F.col("entry").bitwiseAND(0xFFFFFFFF).alias("entry")).toArrow()
+    top = nodes.where("node >= 0").select("node", "zeros", "ones", "mixed").toPandas()
+    return ContextTree(slots["slot"].to_numpy(), slots["entry"].to_numpy(), top)
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
@@ -173,33 +236,29 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     """
     spark = docs.sparkSession
     body = F.col(quoted(text)).alias("text")
-    vocabulary = stored(count_words(docs.where(training).select(body)), "words")
+    corpus = docs.where(training).select(body)
+    vocabulary = stored(count_words(corpus), "words")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = fit_tree(vocabulary)
+    model = fit_tree(corpus)
     top = vocabulary.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
     place = {w: i for i, w in enumerate(top["word"].to_pylist())}
     log_count = np.log10(np.r_[top["n"].to_numpy(), 0.0] + 1)  # the last place is for other words
-    in_order = list(place)
-    cost = np.concatenate([*(model.log10(in_order[i:i + 20_000]) for i in range(0, len(place), 20_000)), [0.0]])
-    shared = spark.sparkContext.broadcast((model, place, log_count, cost))
+    shared = spark.sparkContext.broadcast((model, place, log_count))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, place, log_count, cost = shared.value
+        model, place, log_count = shared.value
         for batch in batches:
             rows, others = [], []
-            for row, content in zip(batch["row"], batch["text"], strict=True):
-                words = [*_words(content), END]
-                at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
-                rest = Counter(words[i] for i in np.flatnonzero(at < 0))
+            texts = [_words(t) for t in batch["text"]]
+            for row, words, score in zip(batch["row"], texts, model.score(texts), strict=True):
+                tokens = [*words, END]
+                at = np.fromiter(map(place.get, tokens, repeat(-1)), np.int64, len(tokens))
+                rest = Counter(tokens[i] for i in np.flatnonzero(at < 0))
                 others += [(row, w, n) for w, n in rest.items()]
-                rows.append((row, None, len(words), int((at >= 0).sum()), log_count[at].sum(), cost[at].sum()))
+                rows.append((row, None, len(tokens), int((at >= 0).sum()), log_count[at].sum(), score))
             yield pd.DataFrame(rows, columns=["row", "word", "n", "n_known", "counts", "score"])
             if others:
-                row, word, n = zip(*others, strict=True)
-                distinct_words = list(set(word))
-                each = dict(zip(distinct_words, model.log10(distinct_words), strict=True))
-                yield pd.DataFrame({"row": row, "word": word, "n": n, "n_known": 0, "counts": 0.0,
-                                    "score": [each[w] * k for w, k in zip(word, n, strict=True)]})
+                yield pd.DataFrame(others, columns=["row", "word", "n"]).assign(n_known=0, counts=0.0, score=0.0)
 
     texts = stored(docs.select(F.col(quoted(key)).alias("key"), F.octet_length(body).alias("n_bytes"), body)
                    .withColumn("row", F.monotonically_increasing_id()), "scores")
@@ -208,8 +267,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     rare = (parts.where("word is not null").join(vocabulary.withColumnRenamed("n", "count"), "word", "left")
             .groupBy("row").agg(
                 F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-                F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("rare_counts"),
-                F.sum("score").alias("rare_score")))
+                F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("rare_counts")))
     whole = parts.where("word is null").join(rare, "row", "left").join(texts.select("row", "key", "n_bytes"), "row")
     zero = F.lit(0)
     return whole.select(
@@ -218,4 +276,4 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("counts") + F.coalesce("rare_counts", zero)
          - F.col("n") * log10(total + distinct + 1)).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", zero)).alias("score"))
+        "score")

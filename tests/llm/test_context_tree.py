@@ -7,17 +7,20 @@ import pytest
 from shoppulse.llm import context_tree as ct
 
 
-def _slow_tree(counts):
-    """Nodes (context, decisions so far) of all training words, and their weights, by recursion."""
+def _stream(text):
+    return ct.START * ct.DEPTH + b"".join(w + b" " for w in ct._words(text)) + ct.END
+
+
+def _slow_tree(texts):
+    """Nodes (context, decisions so far) of all training texts, and their weights, by recursion."""
     seen = {}
-    for word, n in counts.items():
-        whole = b" " * ct.DEPTH + word + (b"" if word == ct.END else b" ")
+    for whole in map(_stream, texts):
         for at in range(ct.DEPTH, len(whole)):
             bits = f"{whole[at]:08b}"
             for depth in range(ct.DEPTH + 1):
                 for step in range(8):
                     node = seen.setdefault((whole[at - depth:at], bits[:step]), [0, 0])
-                    node[int(bits[step])] += n
+                    node[int(bits[step])] += 1
 
     def weigh(node):
         zeros, ones = seen[node]
@@ -29,8 +32,8 @@ def _slow_tree(counts):
         mixed = np.logaddexp(own, below) - log(2)
         return mixed, np.exp(own - log(2) - mixed)
 
-    def word_log10(word):
-        whole = b" " * ct.DEPTH + word + (b"" if word == ct.END else b" ")
+    def text_log10(text):
+        whole = _stream(text)
         total = 0.0
         for at in range(ct.DEPTH, len(whole)):
             bits = f"{whole[at]:08b}"
@@ -46,10 +49,10 @@ def _slow_tree(counts):
                 total += log10(p if bits[step] == "1" else 1 - p)
         return total
 
-    return word_log10
+    return text_log10
 
 
-def test_scores_equal_a_recursive_tree(spark, monkeypatch):
+def test_scores_equal_a_recursive_tree(spark):
     rows = [(1, "The cat the Hat"), (2, "a cat"), (3, None), (4, "hat  hat\n"), (5, "the dog é"), (None, "zebra the"),
             (6, ""), (1, "The cat the Hat")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -59,18 +62,18 @@ def test_scores_equal_a_recursive_tree(spark, monkeypatch):
         if key in (1, 2, 3, 4):
             for w in [*ct._words(text), ct.END]:
                 counts[w] = counts.get(w, 0) + 1
-    slow, total = _slow_tree(counts), sum(counts.values())
+    slow, total = _slow_tree([t for key, t in rows if key in (1, 2, 3, 4)]), sum(counts.values())
     want = []
     for key, text in rows:
         tokens = [*ct._words(text), ct.END]
         want.append((key, len(tokens), sum(t in counts for t in tokens),
                      sum(log10((counts.get(t, 0) + 1) / (total + len(counts) + 1)) for t in tokens),
-                     sum(map(slow, tokens))))
+                     slow(text)))
     order = lambda r: (r[0] is None, r[0] or 0)
     got = sorted(((r["doc_id"], r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in out), key=order)
     for g, w in zip(got, sorted(want, key=order), strict=True):
         assert g[:3] == w[:3]
-        assert g[3:] == pytest.approx(w[3:], rel=1e-4)
+        assert g[3:] == pytest.approx(w[3:], rel=1e-3)
     assert {r["train_tokens"] for r in out} == {total}
 
 
@@ -88,6 +91,17 @@ def test_held_out_texts_of_the_corpus_are_likelier_than_noise(spark):
     assert ct.score_texts(docs.limit(0), docs.doc_id < 60).count() == 0
 
 
+def test_scores_do_not_depend_on_where_blocks_end(monkeypatch):
+    texts = [ct._words(t) for t in ("the cat and the hat", "", "a " * 40, "hat")]
+    found, n = np.unique(np.concatenate([g for _, g in ct.grams(ct.byte_stream(texts)[0])]), return_counts=True)
+    nodes = ct.weigh_subtrees(found, n)
+    tree = ct.ContextTree(nodes["slot"], nodes["entry"] & 0xFFFFFFFF, nodes[nodes["node"] >= 0])
+    whole = tree.score(texts)
+    monkeypatch.setattr(ct, "BLOCK", 7)
+    assert tree.score(texts) == pytest.approx(whole)
+    assert [tree.score([t])[0] for t in texts] == pytest.approx(whole)
+
+
 def test_log_gamma():
     x = np.array([0.5, 1.0, 2.5, 1e3, 1e9])
     assert ct._log_gamma(x) == pytest.approx([lgamma(v) for v in x], rel=1e-9, abs=1e-6)
