@@ -32,8 +32,8 @@ DEPTH = 5
 SLOT_BITS = 24
 #: Contexts that agree in their last two bytes are weighed together; the levels above have at most 2^16 nodes each.
 SPLIT, GROUPS = 2, 512
-#: Bytes whose contexts are looked up at a time.
-BLOCK = 1 << 21
+#: Rows whose words, and bytes whose contexts, a task holds at a time.
+ROWS, BLOCK = 256, 1 << 20
 #: Most frequent training words, whose counts every task holds; counts of other words are joined.
 FREQUENT = 300_000
 #: What follows the last word of a text, and what stands before the first. No word contains white space.
@@ -185,6 +185,13 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, at most :data:`ROWS` at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch[at:at + ROWS]
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n`` of the whole corpus in column ``text``; each text ends with one :data:`END`."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,7 +211,7 @@ def fit_tree(texts: DataFrame) -> ContextTree:
     contexts reach Spark's driver.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _pieces(batches):
             for _, block in grams(byte_stream([_words(t) for t in batch["text"]])[0]):
                 found, n = np.unique(block, return_counts=True)
                 inside = found & _U(255) != START[0]
@@ -247,7 +254,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, place, log_count = shared.value
-        for batch in batches:
+        for batch in _pieces(batches):
             rows, others = [], []
             texts = [_words(t) for t in batch["text"]]
             for row, words, score in zip(batch["row"], texts, model.score(texts), strict=True):
