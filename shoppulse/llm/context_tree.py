@@ -29,7 +29,7 @@ from shoppulse.llm.common import quoted, stored
 DEPTH = 5
 #: Slots, as a power of two, of the table that scoring tasks hold. Where nodes meet in one, the most visited stays
 #: and the others are answered by their next shorter context.
-SLOT_BITS = 24
+SLOT_BITS = 23
 #: Contexts that agree in their last two bytes are weighed together; the levels above have at most 2^16 nodes each.
 SPLIT, GROUPS = 2, 512
 #: Rows whose words, and bytes whose contexts, a task holds at a time.
