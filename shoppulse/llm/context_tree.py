@@ -6,9 +6,10 @@ Krichevsky and Trofimov do. A node mixes its own estimate with those of longer
 contexts by how well either explains the training corpus, so all depths take
 part. Contexts reach over word boundaries, which tells languages apart.
 
-Spark counts the contexts and weighs them in parallel, one group of subtrees a
-task. A node's mixed estimate is final once the tree is weighed, so tasks that
-score texts hold one number a node and look up the longest context they know.
+Documents are dealt into blocks of text. A block asks once for each byte in
+context that occurs in it; Spark counts these, weighs the tree in parallel, one
+group of subtrees a task, and sends the answers back to the blocks. The tree
+grows with the corpus and is never held in one place.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from math import log10
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +31,10 @@ from shoppulse.llm.common import quoted, stored
 
 #: Longest context in bytes.
 DEPTH = 5
-#: Slots, as a power of two, of the table that scoring tasks hold. Where nodes meet in one, the most visited stays
-#: and the others are answered by their next shorter context.
-SLOT_BITS = 23
 #: Contexts that agree in their last two bytes are weighed together; the levels above have at most 2^16 nodes each.
 SPLIT, GROUPS = 2, 512
+#: Bytes of text that make up a block; a longer text is a block of its own.
+BLOCK_BYTES = 16 << 20
 #: Rows whose words, and bytes whose contexts, a task holds at a time.
 ROWS, BLOCK = 256, 1 << 20
 #: Most frequent training words, whose counts every task holds; counts of other words are joined.
@@ -68,14 +71,6 @@ def _decisions(found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield _U(1 << step) | byte >> _U(8 - step), byte >> _U(7 - step) & _U(1)
 
 
-def _place(node: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slot of each node of a level, and 16 bits that tell it from others there."""
-    x = (node | _U(depth << 56)) * _U(0x9E3779B97F4A7C15)
-    x = (x ^ x >> _U(31)) * _U(0xD6E8FEB86659FD93)
-    x ^= x >> _U(29)
-    return (x >> _U(64 - SLOT_BITS)).astype(np.int64), x & _U(0xFFFF) | _U(1)
-
-
 def _weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Chance of a one at each node, weight of that estimate, and log probability of all that passed the node.
 
@@ -89,50 +84,41 @@ def _weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> tup
     return one, np.exp(own - np.log(2) - mixed), mixed
 
 
-def weigh_subtrees(found: np.ndarray, n: np.ndarray) -> pd.DataFrame:
-    """Nodes from depth :data:`SPLIT` down of distinct grams that were seen ``n`` times.
+def weigh_subtrees(found: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+    """Weigh the nodes from depth :data:`SPLIT` down of distinct grams that training texts have ``n`` times.
 
-    ``entry`` packs visits, check bits and the log odds of a one, mixed over
-    the depths of the subtree. Nodes that say the same as the one above are
-    left out. Topmost nodes come with their counts and log probability.
+    Returns the chance of a one at each of the eight decisions of every gram,
+    mixed over these depths, and the sums that the level above needs. Where
+    training texts lack a context, its longest known ending answers; the chance
+    is missing where even that is shorter than :data:`SPLIT`.
     """
     paths, bits = map(np.concatenate, zip(*_decisions(found), strict=True))
-    node, up = np.unique(np.tile(found >> _U(8) << _U(8), 8) | paths, return_inverse=True)
+    node, asked = np.unique(np.tile(found >> _U(8) << _U(8), 8) | paths, return_inverse=True)
     every = np.tile(n, 8).astype(float)
-    ones = np.bincount(up, every * bits)
-    zeros = np.bincount(up, every) - ones
+    ones = np.bincount(asked, every * bits)
+    zeros = np.bincount(asked, every) - ones
     levels, below = [], None
     for depth in range(DEPTH, SPLIT - 1, -1):
         one, own, mixed = _weigh(zeros, ones, below)
-        above, up = np.unique(node & _U((1 << 8 * depth) - 1), return_inverse=True)
-        levels.append((depth, node, zeros + ones, one, own, up))
-        if depth > SPLIT:
-            node, zeros, ones, below = above, *(np.bincount(up, v) for v in (zeros, ones, mixed))
-    top = {"node": node.view(np.int64), "zeros": zeros, "ones": ones, "mixed": mixed}
-    rows = []
-    settled, left, said = np.zeros(len(node)), np.ones(len(node)), np.full(len(node), np.nan)
-    for depth, node, visits, one, own, up in reversed(levels):
-        if depth > SPLIT:
-            settled, left, said = settled[up], left[up], odds[up]
-        chance = settled + left * one
-        odds = np.log(chance / (1 - chance)).astype(np.float16)
-        slot, check = _place(node, depth)
-        entry = np.minimum(visits, 2**31 - 1).astype(_U) << _U(32) | check << _U(16) | odds.view(np.uint16)
-        rows.append(pd.DataFrame({"slot": slot, "entry": entry.view(np.int64), "node": -1, "zeros": 0.0, "ones": 0.0,
-                                  "mixed": 0.0} | (top if depth == SPLIT else {}))[odds != said])
+        node, up = np.unique(node & _U((1 << 8 * depth) - 1), return_inverse=True)
+        levels.append((zeros + ones > 0, one, own, up))
+        zeros, ones, below = (np.bincount(up, v) for v in (zeros, ones, mixed))
+    settled, left, chance = np.zeros(len(node)), np.ones(len(node)), np.full(len(node), np.nan)
+    for seen, one, own, up in reversed(levels):
+        settled, left = settled[up], left[up]
+        chance = np.where(seen, settled + left * one, chance[up])
         settled, left = settled + left * own * one, left * (1 - own)
-    return pd.concat(rows)
+    return chance[asked].reshape(8, -1), pd.DataFrame(
+        {"last": node.astype(np.int64), "zeros": zeros, "ones": ones, "mixed": below})
 
 
-class ContextTree:
-    """Chances of the next bit in every context of the training corpus."""
+class ShortContexts:
+    """The top of the tree: contexts of no byte and of one byte."""
 
-    def __init__(self, slots: np.ndarray, entries: np.ndarray, top: pd.DataFrame):
-        """``top`` has the nodes at depth :data:`SPLIT`, from which the levels above them are weighed here."""
-        self.table = np.zeros(1 << SLOT_BITS, np.uint32)
-        self.table[slots] = entries
-        last = top["node"].to_numpy() & 0xFFFF  # last byte and decisions
-        zeros, ones, below = (np.bincount(last, top[c], 1 << 16) for c in ("zeros", "ones", "mixed"))
+    def __init__(self, sums: pd.DataFrame):
+        """``sums`` has what :func:`weigh_subtrees` returns for this level, added up over all subtrees."""
+        last = sums["last"].to_numpy(np.int64)  # last byte and decisions
+        zeros, ones, below = (np.bincount(last, sums[c], 1 << 16) for c in ("zeros", "ones", "mixed"))
         one, own, mixed = _weigh(zeros, ones, below)
         seen = zeros + ones > 0
         whole = [v.reshape(256, 256).sum(0) for v in (zeros, ones, np.where(seen, mixed, 0))]
@@ -142,36 +128,26 @@ class ContextTree:
         self.added = root_own * root + (1 - root_own) * own * one
         self.left = (1 - root_own) * (1 - own)
 
-    def log10(self, found: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each gram after the others."""
+    def log10(self, found: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last byte of each gram after the others, given the chances of longer contexts."""
         total = np.zeros(len(found))
-        context = found >> _U(8) << _U(8)
-        for path, bit in _decisions(found):
-            node = context | path
-            last = (node & _U(0xFFFF)).astype(np.int64)
-            one = self.short[last]
-            open_ = np.arange(len(found))
-            for depth in range(DEPTH, SPLIT - 1, -1):
-                slot, check = _place(node[open_] & _U((1 << 8 * depth + 8) - 1), depth)
-                entry = self.table[slot]
-                known = entry >> 16 == check
-                at = open_[known]
-                odds = (entry[known] & 0xFFFF).astype(np.uint16).view(np.float16).astype(float)
-                one[at] = self.added[last[at]] + self.left[last[at]] / (1 + np.exp(-odds))
-                open_ = open_[~known]
+        for (path, bit), chance in zip(_decisions(found), chances, strict=True):
+            last = (found >> _U(8) << _U(8) & _U(0xFFFF) | path).astype(np.int64)
+            one = np.where(np.isnan(chance), self.short[last], self.added[last] + self.left[last] * chance)
             total += np.log10(np.where(bit == 1, one, 1 - one))
         return total
 
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Log10 probability of each text, given as its words."""
-        total = np.zeros(len(texts))
-        stream, starts = byte_stream(texts)
-        for at, block in grams(stream):
-            found, back = np.unique(block, return_inverse=True)
-            cost = np.where(found & _U(255) == START[0], 0, self.log10(found))[back]
-            first, end = np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, at + len(block))
-            total[first:end] += np.add.reduceat(cost, np.maximum(starts[first:end] - at, 0))
-        return total
+
+def score_block(texts: list[list[bytes]], known: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text, given as its words, from those of all its grams, sorted in ``known``."""
+    total = np.zeros(len(texts))
+    stream, starts = byte_stream(texts)
+    for at, block in grams(stream):
+        cost, inside = np.zeros(len(block)), block & _U(255) != START[0]
+        cost[inside] = costs[np.searchsorted(known, block[inside])]
+        first, end = np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, at + len(block))
+        total[first:end] += np.add.reduceat(cost, np.maximum(starts[first:end] - at, 0))
+    return total
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -185,11 +161,13 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows, at most :data:`ROWS` at a time."""
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with the number of their ``block``."""
+    first, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        for at in range(0, len(batch), ROWS):
-            yield batch[at:at + ROWS]
+        ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        yield batch.append_column("block", pa.array(first + ends // BLOCK_BYTES))
+        size = int(ends[-1]) if len(ends) else size
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -204,30 +182,60 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_tree(texts: DataFrame) -> ContextTree:
-    """Learn from all whole texts in column ``text``.
+def count_grams(texts: DataFrame) -> DataFrame:
+    """``block, gram, n``: every gram of a block and how often its rows with ``training`` have it.
 
-    Only the table of slots, whose number is fixed, and the nodes of two-byte
-    contexts reach Spark's driver.
+    Where two tasks read parts of one block, a gram may come twice.
     """
+    def merged(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        found, place = np.unique(np.concatenate([f for f, _ in parts]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+        return pd.DataFrame({"block": block, "gram": found.view(np.int64), "n": n})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _pieces(batches):
-            for _, block in grams(byte_stream([_words(t) for t in batch["text"]])[0]):
-                found, n = np.unique(block, return_counts=True)
-                inside = found & _U(255) != START[0]
-                yield pd.DataFrame({"gram": found[inside].view(np.int64), "n": n[inside]})
+        last, parts = None, []
+        for batch in batches:
+            for (block, training), rows in batch.groupby(["block", "training"]):
+                if block != last and parts:
+                    yield merged(last, parts)
+                    parts = []
+                last = block
+                for at in range(0, len(rows), ROWS):
+                    for _, piece in grams(byte_stream([_words(t) for t in rows["text"][at:at + ROWS]])[0]):
+                        found, n = np.unique(piece[piece & _U(255) != START[0]], return_counts=True)
+                        parts.append((found, n * training))
+        if parts:
+            yield merged(last, parts)
+
+    return texts.select("block", "training", "text").mapInPandas(count, "block long, gram long, n long")
+
+
+def gram_costs(counted: DataFrame) -> DataFrame:
+    """``gram, cost``: log10 probability of the last byte of each gram of ``counted`` after the others.
+
+    Only the sums for contexts of one byte, at most 2^16 rows, reach Spark's driver.
+    """
+    steps = [f"chance{i}" for i in range(8)]
+    sums = ["zeros", "ones", "mixed"]
 
     def weigh(group: pd.DataFrame) -> pd.DataFrame:
-        return weigh_subtrees(group["gram"].to_numpy().view(_U), group["n"].to_numpy())
+        chances, above = weigh_subtrees(group["gram"].to_numpy().view(_U), group["n"].to_numpy())
+        rows = pd.DataFrame({"gram": group["gram"].to_numpy(), "last": -1} | dict.fromkeys(sums, 0.0)
+                            | dict(zip(steps, chances, strict=True)))
+        return pd.concat([rows, above.assign(gram=-1, **dict.fromkeys(steps, np.nan))])
 
-    counted = texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     last_bytes = F.shiftright("gram", 8).bitwiseAND((1 << 8 * SPLIT) - 1)
-    nodes = stored(counted.groupBy(F.pmod(F.hash(last_bytes), F.lit(GROUPS))).applyInPandas(
-        weigh, "slot int, entry long, node long, zeros double, ones double, mixed double"), "contexts")
-    slots = nodes.groupBy("slot").agg(F.max("entry").alias("entry")).select(
-        "slot", F.col("entry").bitwiseAND(0xFFFFFFFF).alias("entry")).toArrow()
-    top = nodes.where("node >= 0").select("node", "zeros", "ones", "mixed").toPandas()
-    return ContextTree(slots["slot"].to_numpy(), slots["entry"].to_numpy(), top)
+    nodes = stored(counted.groupBy("gram").agg(F.sum("n").alias("n"))
+                   .groupBy(F.pmod(F.hash(last_bytes), F.lit(GROUPS))).applyInPandas(
+        weigh, "gram long, last long, " + ", ".join(f"{c} double" for c in sums + steps)), "contexts")
+    top = ShortContexts(nodes.where("last >= 0").groupBy("last").agg(*(F.sum(c).alias(c) for c in sums)).toPandas())
+
+    def cost(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = batch["gram"].to_numpy()
+            yield pd.DataFrame({"gram": found, "cost": top.log10(found.view(_U), batch[steps].to_numpy(float).T)})
+
+    return nodes.where("gram >= 0").select("gram", *steps).mapInPandas(cost, "gram long, cost double")
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
@@ -243,33 +251,36 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     """
     spark = docs.sparkSession
     body = F.col(quoted(text)).alias("text")
-    corpus = docs.where(training).select(body)
-    vocabulary = stored(count_words(corpus), "words")
+    rows = docs.select(F.col(quoted(key)).alias("key"), F.octet_length(body).alias("n_bytes"), body,
+                       F.coalesce(training, F.lit(False)).alias("training"),
+                       F.monotonically_increasing_id().alias("row"))
+    texts = stored(rows.mapInArrow(_numbered, rows.withColumn("block", F.lit(0).cast("long")).schema), "scores")
+    vocabulary = stored(count_words(texts.where("training").select("text")), "words")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = fit_tree(corpus)
     top = vocabulary.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
     place = {w: i for i, w in enumerate(top["word"].to_pylist())}
     log_count = np.log10(np.r_[top["n"].to_numpy(), 0.0] + 1)  # the last place is for other words
-    shared = spark.sparkContext.broadcast((model, place, log_count))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, place, log_count = shared.value
-        for batch in _pieces(batches):
-            rows, others = [], []
-            texts = [_words(t) for t in batch["text"]]
-            for row, words, score in zip(batch["row"], texts, model.score(texts), strict=True):
+    shared = spark.sparkContext.broadcast((place, log_count))
+    counted = stored(count_grams(texts), "contexts")
+    answers = counted.select("block", "gram").join(gram_costs(counted), "gram")
+
+    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        place, log_count = shared.value
+        answers = answers.sort_values("gram")
+        known, costs = answers["gram"].to_numpy().view(_U), answers["cost"].to_numpy()
+        rows, others = [], []
+        for at in range(0, len(block), ROWS):
+            piece = block[at:at + ROWS]
+            texts = [_words(t) for t in piece["text"]]
+            for row, words, score in zip(piece["row"], texts, score_block(texts, known, costs), strict=True):
                 tokens = [*words, END]
-                at = np.fromiter(map(place.get, tokens, repeat(-1)), np.int64, len(tokens))
-                rest = Counter(tokens[i] for i in np.flatnonzero(at < 0))
-                others += [(row, w, n) for w, n in rest.items()]
-                rows.append((row, None, len(tokens), int((at >= 0).sum()), log_count[at].sum(), score))
-            yield pd.DataFrame(rows, columns=["row", "word", "n", "n_known", "counts", "score"])
-            if others:
-                yield pd.DataFrame(others, columns=["row", "word", "n"]).assign(n_known=0, counts=0.0, score=0.0)
-
-    texts = stored(docs.select(F.col(quoted(key)).alias("key"), F.octet_length(body).alias("n_bytes"), body)
-                   .withColumn("row", F.monotonically_increasing_id()), "scores")
-    parts = stored(texts.select("row", "text").mapInPandas(
+                at_top = np.fromiter(map(place.get, tokens, repeat(-1)), np.int64, len(tokens))
+                rest = Counter(tokens[i] for i in np.flatnonzero(at_top < 0))
+                others += [(row, w, n, 0, 0.0, 0.0) for w, n in rest.items()]
+                rows.append((row, None, len(tokens), int((at_top >= 0).sum()), log_count[at_top].sum(), score))
+        return pd.DataFrame(rows + others, columns=["row", "word", "n", "n_known", "counts", "score"])
+
+    parts = stored(texts.select("block", "row", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "row long, word binary, n long, n_known long, counts double, score double"), "scores")
     rare = (parts.where("word is not null").join(vocabulary.withColumnRenamed("n", "count"), "word", "left")
             .groupBy("row").agg(

@@ -73,7 +73,7 @@ def test_scores_equal_a_recursive_tree(spark):
     got = sorted(((r["doc_id"], r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in out), key=order)
     for g, w in zip(got, sorted(want, key=order), strict=True):
         assert g[:3] == w[:3]
-        assert g[3:] == pytest.approx(w[3:], rel=1e-3)
+        assert g[3:] == pytest.approx(w[3:], rel=1e-7)
     assert {r["train_tokens"] for r in out} == {total}
 
 
@@ -94,12 +94,12 @@ def test_held_out_texts_of_the_corpus_are_likelier_than_noise(spark):
 def test_scores_do_not_depend_on_where_blocks_end(monkeypatch):
     texts = [ct._words(t) for t in ("the cat and the hat", "", "a " * 40, "hat")]
     found, n = np.unique(np.concatenate([g for _, g in ct.grams(ct.byte_stream(texts)[0])]), return_counts=True)
-    nodes = ct.weigh_subtrees(found, n)
-    tree = ct.ContextTree(nodes["slot"], nodes["entry"] & 0xFFFFFFFF, nodes[nodes["node"] >= 0])
-    whole = tree.score(texts)
+    chances, sums = ct.weigh_subtrees(found, n)
+    costs = ct.ShortContexts(sums).log10(found, chances)
+    whole = ct.score_block(texts, found, costs)
     monkeypatch.setattr(ct, "BLOCK", 7)
-    assert tree.score(texts) == pytest.approx(whole)
-    assert [tree.score([t])[0] for t in texts] == pytest.approx(whole)
+    assert ct.score_block(texts, found, costs) == pytest.approx(whole)
+    assert [ct.score_block([t], found, costs)[0] for t in texts] == pytest.approx(whole)
 
 
 def test_log_gamma():
