@@ -8,8 +8,9 @@ part. Contexts reach over word boundaries, which tells languages apart.
 
 Documents are dealt into blocks of text. A block asks once for each byte in
 context that occurs in it; Spark counts these, weighs the tree in parallel, one
-group of subtrees a task, and sends the answers back to the blocks. The tree
-grows with the corpus and is never held in one place.
+group of subtrees a task, and sends the answers back to the blocks. Answers that
+most blocks need go to every task instead. The tree grows with the corpus and is
+never held in one place.
 """
 
 from __future__ import annotations
@@ -34,11 +35,11 @@ DEPTH = 5
 #: Contexts that agree in their last two bytes are weighed together; the levels above have at most 2^16 nodes each.
 SPLIT, GROUPS = 2, 512
 #: Bytes of text that make up a block; a longer text is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
 #: Rows whose words, and bytes whose contexts, a task holds at a time.
 ROWS, BLOCK = 256, 1 << 20
-#: Most frequent training words, whose counts every task holds; counts of other words are joined.
-FREQUENT = 300_000
+#: How many of the most frequent training words and grams every task knows; others are joined.
+FREQUENT, FREQUENT_GRAMS = 300_000, 1_000_000
 #: What follows the last word of a text, and what stands before the first. No word contains white space.
 END, START = b"\n", b"\r"
 _U = np.uint64
@@ -182,14 +183,31 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """Rows of ``counted`` with the largest ``n``, at most ``most``; of rows with about the same ``n`` all or none."""
+    level = F.floor(F.log2(F.col("n") + 1) * 8)
+    rows, least = 0, None
+    for level_, n in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # under 600 rows
+        rows += n
+        if rows > most:
+            break
+        least = level_
+    return counted.where(level >= least) if least is not None else counted.limit(0)
+
+
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of all parts, sorted, and the sums of their counts."""
+    found, place = np.unique(np.concatenate([f for f, _ in parts]), return_inverse=True)
+    return found, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+
 def count_grams(texts: DataFrame) -> DataFrame:
     """``block, gram, n``: every gram of a block and how often its rows with ``training`` have it.
 
     Where two tasks read parts of one block, a gram may come twice.
     """
-    def merged(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        found, place = np.unique(np.concatenate([f for f, _ in parts]), return_inverse=True)
-        n = np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+    def block_rows(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        found, n = merged(parts)
         return pd.DataFrame({"block": block, "gram": found.view(np.int64), "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,49 +215,56 @@ def count_grams(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for (block, training), rows in batch.groupby(["block", "training"]):
                 if block != last and parts:
-                    yield merged(last, parts)
+                    yield block_rows(last, parts)
                     parts = []
                 last = block
                 for at in range(0, len(rows), ROWS):
                     for _, piece in grams(byte_stream([_words(t) for t in rows["text"][at:at + ROWS]])[0]):
                         found, n = np.unique(piece[piece & _U(255) != START[0]], return_counts=True)
                         parts.append((found, n * training))
+                    if sum(len(f) for f, _ in parts[1:]) > 2 * BLOCK:
+                        parts = [merged(parts)]
         if parts:
-            yield merged(last, parts)
+            yield block_rows(last, parts)
 
     return texts.select("block", "training", "text").mapInPandas(count, "block long, gram long, n long")
 
 
 def gram_costs(counted: DataFrame) -> DataFrame:
-    """``gram, cost``: log10 probability of the last byte of each gram of ``counted`` after the others.
+    """``gram, n, cost``: training count and log10 probability of the last byte of each gram of ``counted`` after the others.
 
     Only the sums for contexts of one byte, at most 2^16 rows, reach Spark's driver.
     """
-    steps = [f"chance{i}" for i in range(8)]
+    steps = [f"odds{i}" for i in range(8)]
     sums = ["zeros", "ones", "mixed"]
 
     def weigh(group: pd.DataFrame) -> pd.DataFrame:
         chances, above = weigh_subtrees(group["gram"].to_numpy().view(_U), group["n"].to_numpy())
-        rows = pd.DataFrame({"gram": group["gram"].to_numpy(), "last": -1} | dict.fromkeys(sums, 0.0)
-                            | dict(zip(steps, chances, strict=True)))
-        return pd.concat([rows, above.assign(gram=-1, **dict.fromkeys(steps, np.nan))])
+        odds = np.log(chances / (1 - chances)).astype(np.float32)
+        rows = pd.DataFrame({"gram": group["gram"].to_numpy(), "n": group["n"].to_numpy(), "last": -1}
+                            | dict.fromkeys(sums, 0.0) | dict(zip(steps, odds, strict=True)))
+        return pd.concat([rows, above.assign(gram=-1, n=0, **dict.fromkeys(steps, np.float32(np.nan)))])
 
     last_bytes = F.shiftright("gram", 8).bitwiseAND((1 << 8 * SPLIT) - 1)
     nodes = stored(counted.groupBy("gram").agg(F.sum("n").alias("n"))
                    .groupBy(F.pmod(F.hash(last_bytes), F.lit(GROUPS))).applyInPandas(
-        weigh, "gram long, last long, " + ", ".join(f"{c} double" for c in sums + steps)), "contexts")
+        weigh, "gram long, n long, last long, " + ", ".join(
+            [*(f"{c} double" for c in sums), *(f"{c} float" for c in steps)])), "contexts")
     top = ShortContexts(nodes.where("last >= 0").groupBy("last").agg(*(F.sum(c).alias(c) for c in sums)).toPandas())
 
     def cost(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = batch["gram"].to_numpy()
-            yield pd.DataFrame({"gram": found, "cost": top.log10(found.view(_U), batch[steps].to_numpy(float).T)})
+            chances = 1 / (1 + np.exp(-batch[steps].to_numpy(float).T))
+            yield pd.DataFrame({"gram": found, "n": batch["n"], "cost": top.log10(found.view(_U), chances)})
 
-    return nodes.where("gram >= 0").select("gram", *steps).mapInPandas(cost, "gram long, cost double")
+    return stored(nodes.where("gram >= 0").select("gram", "n", *steps).mapInPandas(
+        cost, "gram long, n long, cost double"), "contexts")
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
-                frequent: int = FREQUENT) -> DataFrame:
+                frequent: int = FREQUENT,
+                frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """Score every row of ``docs`` with a model of the rows where ``training`` holds.
 
     Texts are lower-cased in A-Z and read as words, then one end token; null
@@ -257,17 +282,21 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     texts = stored(rows.mapInArrow(_numbered, rows.withColumn("block", F.lit(0).cast("long")).schema), "scores")
     vocabulary = stored(count_words(texts.where("training").select("text")), "words")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    top = most_frequent(vocabulary, frequent).toArrow()
     place = {w: i for i, w in enumerate(top["word"].to_pylist())}
     log_count = np.log10(np.r_[top["n"].to_numpy(), 0.0] + 1)  # the last place is for other words
-    shared = spark.sparkContext.broadcast((place, log_count))
     counted = stored(count_grams(texts), "contexts")
-    answers = counted.select("block", "gram").join(gram_costs(counted), "gram")
+    costs = gram_costs(counted)
+    usual = most_frequent(costs, frequent_grams).select("gram", "cost")
+    shared = spark.sparkContext.broadcast((place, log_count, *(c.to_numpy() for c in usual.toArrow().columns)))
+    asked = counted.select("block", "gram").join(F.broadcast(usual.select("gram")), "gram", "left_anti")
+    answers = asked.join(costs.select("gram", "cost"), "gram").select("block", "gram", "cost")
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        place, log_count = shared.value
-        answers = answers.sort_values("gram")
-        known, costs = answers["gram"].to_numpy().view(_U), answers["cost"].to_numpy()
+        place, log_count, known, costs = shared.value
+        known, costs = np.r_[known, answers["gram"].to_numpy(np.int64)], np.r_[costs, answers["cost"].to_numpy(float)]
+        in_order = np.argsort(known)  # grams have 48 bits, so none is negative
+        known, costs = known[in_order].view(_U), costs[in_order]
         rows, others = [], []
         for at in range(0, len(block), ROWS):
             piece = block[at:at + ROWS]

@@ -56,7 +56,7 @@ def test_scores_equal_a_recursive_tree(spark):
     rows = [(1, "The cat the Hat"), (2, "a cat"), (3, None), (4, "hat  hat\n"), (5, "the dog é"), (None, "zebra the"),
             (6, ""), (1, "The cat the Hat")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    out = ct.score_texts(docs, docs.doc_id.isin(1, 2, 3, 4), frequent=2).collect()
+    out = ct.score_texts(docs, docs.doc_id.isin(1, 2, 3, 4), frequent=2, frequent_grams=9).collect()
     counts = {}
     for key, text in rows:
         if key in (1, 2, 3, 4):
@@ -73,7 +73,7 @@ def test_scores_equal_a_recursive_tree(spark):
     got = sorted(((r["doc_id"], r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in out), key=order)
     for g, w in zip(got, sorted(want, key=order), strict=True):
         assert g[:3] == w[:3]
-        assert g[3:] == pytest.approx(w[3:], rel=1e-7)
+        assert g[3:] == pytest.approx(w[3:], rel=1e-6)
     assert {r["train_tokens"] for r in out} == {total}
 
 
