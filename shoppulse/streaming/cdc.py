@@ -27,25 +27,15 @@ def _decoded(entries: DataFrame) -> DataFrame:
 
 def run_cdc_order_relay(spark: SparkSession, input_path: str, output_path: str,
                         checkpoint_path: str, trigger: str = DEFAULT_TRIGGER, fmt: str = "parquet",
-                        max_files_per_trigger: int | None = None,
-                        dedup_horizon_entries: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Publish one flat JSON message per inserted order row to the order
     topic folder (JSON lines of entry_id, row_no, value). Entries that fail
     to decode are skipped; redelivered entries are published once.
 
-    Dedup state keeps every (entry_id, row_no) by default. With
-    ``dedup_horizon_entries`` the feed position is the event time and state
-    keeps only that many positions: a redelivered entry further behind the
-    newest one is dropped as late, which is right for a copy.
+    A copy may come at any time, so the state keeps every (entry_id, row_no).
     """
     src = _decoded(binlog_stream(spark, input_path, fmt, max_files_per_trigger))
-    msgs = relay_messages(src)
-    if dedup_horizon_entries is None:
-        msgs = msgs.dropDuplicates(["entry_id", "row_no"])
-    else:
-        msgs = (msgs.withColumn("feed_time", F.timestamp_seconds(F.col("entry_id") + 1))
-                .withWatermark("feed_time", f"{int(dedup_horizon_entries)} seconds")
-                .dropDuplicatesWithinWatermark(["entry_id", "row_no"]).drop("feed_time"))
+    msgs = relay_messages(src).dropDuplicates(["entry_id", "row_no"])
     writer = (msgs.writeStream.format("json").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint_path))
     return with_trigger(writer, trigger).start()

@@ -18,27 +18,9 @@ from shoppulse.streaming.common import (AVAILABLE_NOW, DEFAULT_TRIGGER, app_log_
                                         await_all, run_dirs, table_input, with_trigger)
 
 
-def dedup_messages(df: DataFrame, horizon_offsets: int | None = None) -> DataFrame:
-    """Drop redelivered copies of a message (same msg_offset).
-
-    Without a horizon the state keeps every offset seen, which is exact for
-    any arrival order. With ``horizon_offsets`` the offset itself is the
-    event time: offsets grow in arrival order, so only copies more than that
-    many offsets behind the newest message can fall outside the state, and
-    those are copies, which are dropped either way. State then stays bounded.
-    """
-    if horizon_offsets is None:
-        return df.dropDuplicates(["msg_offset"])
-    # offsets start at 0; shift by one so no message sits on the initial watermark
-    return (df.withColumn("offset_time", F.timestamp_seconds(F.col("msg_offset") + 1))
-            .withWatermark("offset_time", f"{int(horizon_offsets)} seconds")
-            .dropDuplicatesWithinWatermark(["msg_offset"]).drop("offset_time"))
-
-
 def run_log_collector(spark: SparkSession, input_path: str, output_path: str,
                       checkpoint_path: str, trigger: str = DEFAULT_TRIGGER,
-                      max_files_per_trigger: int | None = None,
-                      dedup_horizon_offsets: int | None = None) -> list[StreamingQuery]:
+                      max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Stamp each message with its receive time, archive it as text by UTC
     day, route it to the startup or event topic, and quarantine bodies that
     are not JSON objects.
@@ -47,13 +29,12 @@ def run_log_collector(spark: SparkSession, input_path: str, output_path: str,
     ``topics/topic=.../`` (JSON lines, the same stamp in both) and
     ``quarantine/`` (msg_offset, reason, body). Each output is a file sink
     with its own checkpoint, so a restart neither loses nor repeats a
-    message; redelivered copies are dropped by msg_offset (see
-    ``dedup_messages`` for the bounded-state option).
+    message. Redelivered copies are dropped by msg_offset, however late
+    they come, so the state keeps every offset.
     """
     src = with_body(app_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger))
-    stamped = dedup_messages(collected(src), dedup_horizon_offsets)
-    bad = dedup_messages(rejects(src).where(F.col("reason") == "not_json"),
-                         dedup_horizon_offsets)
+    stamped = collected(src).dropDuplicates(["msg_offset"])
+    bad = rejects(src).where(F.col("reason") == "not_json").dropDuplicates(["msg_offset"])
     sinks = [
         (stamped.select("value", "log_date"), "text", "archive", "log_date"),
         (stamped.select("value", "topic"), "text", "topics", "topic"),

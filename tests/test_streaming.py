@@ -167,7 +167,7 @@ def test_daily_dedup_drops_launches_for_closed_days(spark, tmp_path):
     assert got == [("a", "2020-11-05", "1"), ("b", "2020-11-06", "0")]
 
 
-def test_bounded_dedup_by_offset_horizon(spark, small, tmp_path):
+def test_copies_in_later_files_are_collected_once(spark, small, tmp_path):
     from shoppulse.sources.schemas import APP_LOGS_SCHEMA
     df = spark.read.parquet(os.path.join(small, "app_logs.parquet")).orderBy("msg_offset")
     rows = df.collect()
@@ -182,23 +182,13 @@ def test_bounded_dedup_by_offset_horizon(spark, small, tmp_path):
             os.utime(f"{src}/p{i}/{name}", (1_000_000 + i, 1_000_000 + i))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     await_all(slogs.run_log_collector(spark, f"{src}/*", out, ckpt, AVAILABLE_NOW,
-                                      max_files_per_trigger=1, dedup_horizon_offsets=1000))
+                                      max_files_per_trigger=1))
     topics = spark.read.text(os.path.join(out, "topics")).collect()
     want = logs.log_collect(spark, small).collect()
     norm = lambda vals: sorted(json.dumps(json.loads(v), sort_keys=True) for v in vals)
     assert norm(r["value"] for r in topics) == norm(r["value"] for r in want)
 
 
-def test_relay_with_bounded_dedup(spark, small, binlog_files, tmp_path):
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    await_all(scdc.run_cdc_order_relay(spark, os.path.join(binlog_files, "*"), out, ckpt,
-                                       AVAILABLE_NOW, max_files_per_trigger=1,
-                                       dedup_horizon_entries=10**9))
-    got = spark.read.schema("entry_id bigint, row_no int, value string").json(out).collect()
-    want = cdc.cdc_order_relay(spark, small).collect()
-    assert sorted((r[0], r[1]) for r in got) == sorted((r[0], r[1]) for r in want)
-
-
 def test_sale_detail_stream_ignores_arrival_order(spark, small, tmp_path):
     df = spark.read.parquet(os.path.join(small, "binlog_entries.parquet"))
     files = split_into_files(spark, df, str(tmp_path / "in"), 4, 23)
