@@ -190,16 +190,20 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
 
 
 def _labelled(rows: DataFrame, max_bits: int) -> DataFrame:
-    """``rows`` with ``first``, the smallest key of the component of their ``node``."""
+    """``rows`` with the ``component`` of their ``node`` and ``first``, the smallest key in it.
+
+    Components are named by their smallest fingerprint, since keys may be null or repeated.
+    """
     prints = stored(rows.groupBy("node").agg(F.min("key").alias("first")), "simhash")
     links = stored(close_links(prints.select("node"), max_bits), "simhash")
     linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = stored(connected_components(linked, links).select("node", "component"), "simhash")
     whole = groups.join(prints, "node").groupBy("component").agg(F.min("first").alias("first"))
-    moved = groups.join(whole, "component").select("node", F.col("first").alias("whole_first"))
+    moved = groups.join(whole, "component").select("node", "component", F.col("first").alias("whole_first"))
     named = stored(prints.join(moved, "node", "left").select(
-        "node", F.coalesce("whole_first", "first").alias("first")), "simhash")
-    return rows.join(sized(named, 24), "node")
+        "node", F.coalesce("component", "node").alias("component"),
+        F.coalesce("whole_first", "first").alias("first")), "simhash")
+    return rows.join(sized(named, 32), "node")
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -211,7 +215,7 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     same = row_key(docs, key, text)
     rows = stored(docs.select(F.col(quoted(key)).alias("key"), same.alias("same"),
                               simhash(F.col(quoted(text)), size).alias("node")), "simhash")
-    best = _labelled(rows, max_bits).groupBy("first").agg(
+    best = _labelled(rows, max_bits).groupBy("component").agg(
         F.min(F.struct(F.col("key").isNull(), "key", "same")).alias("best"))
     keep = stored(best.select(F.col("best.same").alias("kept_row")).distinct(), "simhash")
     return docs.join(sized(keep, 16), same == F.col("kept_row"), "left_semi")

@@ -79,3 +79,10 @@ def test_groups_and_drop_with_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 7, 7]
     assert simhash.drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_components_with_the_same_smallest_key_keep_one_document_each(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(400)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[0] + " tail"), (None, texts[1]), (3, texts[2]), (3, texts[3])]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"][0], r["doc_id"]) for r in kept) == [("a", None), ("b", None), ("c", 3), ("d", 3)]
