@@ -2,9 +2,9 @@
 
 Spaced seeds hash a few words at fixed distances and ignore those in between,
 so that a changed word spoils only the seeds that look at it. Seeds of the
-benchmark are joined with seeds of all documents; around every hit a window of
-the benchmark text is then compared word by word with the document. Everything
-runs on Spark's own functions.
+benchmark are joined with seeds of all documents; around every hit the
+benchmark text is then compared word by word with the document, and the best
+window counts. Everything runs on Spark's own functions.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm.common import quoted, row_key, sized, stored
 
-#: Word positions that each seed looks at.
-SEEDS = ((0, 1, 3, 4, 6), (0, 2, 3, 4, 7), (0, 1, 2, 5, 6))
+#: Word positions that each seed looks at: one hits whichever words of a window are changed, up to its agreement.
+SEEDS = ((0, 1, 3, 4, 6), (0, 2, 3, 4, 7), (0, 1, 5, 6, 7))
 #: Words of the compared window, or all words of a shorter item, and how many must agree.
 WINDOW, AGREEMENT = 20, 0.8
+#: Neighbouring hits that are compared together; with a window on both sides they fit in 64 bits.
+_BLOCK = 10
 _SHORTEST = max(map(max, SEEDS)) + 1
 
 
@@ -38,6 +40,13 @@ def _seeds(texts: DataFrame, *kept: str) -> DataFrame:
         *(seed(i, s) for i, s in enumerate(SEEDS)))).alias("seed")).where("seed is not null")
 
 
+def _best_window() -> Column:
+    """Most ones among ``length`` neighbours of the last ``size`` bits of ``bits``."""
+    ones = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("length")) - 1
+    return F.array_max(F.transform(F.sequence(F.lit(0), F.col("size") - F.col("length")), lambda skipped: F.bit_count(
+        F.call_function("shiftright", F.col("bits"), skipped).bitwiseAND(ones))))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
@@ -57,22 +66,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     item_seeds = stored(_seeds(items, "item_no").select(
         "seed", "item_no", F.col("at").alias("item_at")), "leaks")
     doc_seeds = _seeds(docs.select(same.alias("doc"), words(F.col(quoted(text))).alias("words")), "doc")
-    # Hits of one passage share their shift; one window stands for ten neighbouring hits.
+    # Hits of one passage share their shift; one stretch holds all windows around ten neighbouring hits.
     hits = (doc_seeds.join(sized(item_seeds, 24), "seed")
             .select("doc", "item_no", (F.col("at") - F.col("item_at")).alias("shift"),
-                    F.floor(F.col("item_at") / (WINDOW // 2)).cast("int").alias("block")).distinct())
-    length = F.least(F.size("words"), F.lit(WINDOW))
-    start = F.greatest(F.lit(0), F.least(F.col("block") * (WINDOW // 2) - WINDOW // 4,
-                                         F.size("words") - length))
-    windows = stored(hits.join(sized(items, 4096), "item_no").select(
+                    F.floor(F.col("item_at") / _BLOCK).cast("int").alias("block")).distinct())
+    start = F.greatest(F.lit(0), F.col("block") * _BLOCK - WINDOW)
+    end = F.least(F.size("words"), (F.col("block") + 1) * _BLOCK + WINDOW)
+    stretches = stored(hits.join(sized(items, 4096), "item_no").select(
         "doc", "item", (F.col("shift") + start).alias("from"),
-        F.transform(F.slice("words", start + 1, length), lambda w: F.xxhash64(w)).alias("window")), "leaks")
+        F.least(F.size("words"), F.lit(WINDOW)).alias("length"),
+        F.transform(F.slice("words", start + 1, end - start), lambda w: F.xxhash64(w)).alias("stretch")), "leaks")
     found = (docs.select(F.col(quoted(key)).alias("key"), same.alias("doc"), F.col(quoted(text)).alias("text"))
-             .join(sized(windows.select("doc").distinct(), 16), "doc", "left_semi")
+             .join(sized(stretches.select("doc").distinct(), 16), "doc", "left_semi")
              .select("key", "doc", words(F.col("text")).alias("words"))
-             .join(sized(windows, 8 * WINDOW + 64), "doc"))
-    equal = F.size(F.filter("window", lambda h, i: h == F.xxhash64(F.get("words", F.col("from") + i))))
-    return (found.select("key", "item", "doc", (equal / F.size("window")).alias("agreement"))
+             .join(sized(stretches, 8 * (_BLOCK + 2 * WINDOW) + 64), "doc"))
+    equal = F.transform("stretch", lambda h, i: (h == F.xxhash64(F.get("words", F.col("from") + i))).cast("long"))
+    return (found.select("key", "item", "doc", "length", F.size("stretch").alias("size"),
+                         F.aggregate(equal, F.lit(0).cast("long"), lambda bits, e: bits * 2 + e).alias("bits"))
+            .where(F.bit_count("bits") >= F.col("length") * AGREEMENT)
+            .select("key", "item", "doc", (_best_window() / F.col("length")).alias("agreement"))
             .where(F.col("agreement") >= AGREEMENT)
             .groupBy(F.col("key").alias(key), F.col("item").alias(item_key), F.col("doc").alias("row_key"))
             .agg(F.max("agreement").alias("agreement")))

@@ -39,3 +39,15 @@ def test_dropping_leaks_judges_rows_alone(spark):
     assert sorted((r["text"] or "")[:5] for r in out.collect()) == ["", "clean", "clean"]
     assert leaks.drop_leaks(docs, bench.limit(0)).count() == len(rows)
     assert leaks.drop_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_excerpts_are_found_wherever_they_start(spark):
+    item = _text(59, 1)
+    rows, want = [], {}
+    for n in (16, 18, 20):
+        for at in range(len(item) - n + 1):
+            rows.append((n * 100 + at, " ".join(_text(30, 5000 + at) + item[at:at + n] + _text(30, 6000 + at))))
+            want[n * 100 + at] = n / 20
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r["doc_id"]: r["agreement"] for r in leaks.find_leaks(docs, bench).collect()} == want
