@@ -20,24 +20,33 @@ SEEDS = ((0, 1, 3, 4, 6), (0, 2, 3, 4, 7), (0, 1, 5, 6, 7))
 WINDOW, AGREEMENT = 20, 0.8
 #: Neighbouring hits that are compared together; with a window on both sides they fit in 64 bits.
 _BLOCK = 10
+#: Items of fewer words are found by all their words at once.
 _SHORTEST = max(map(max, SEEDS)) + 1
+#: Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = (r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u312F\u31A0-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+             r"\x{20000}-\x{3FFFF}")
+_WORD = (rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]][\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]*"
+         rf"|[\p{{L}}&&[{_UNSPACED}]]\p{{M}}*|\p{{N}}+")
 
 
 def words(text: Column) -> Column:
-    """Lower-case runs of letters and digits of a whole text."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case runs of letters and digits of a whole text.
+
+    In scripts without spaces each letter is a word. Marks belong to their letter.
+    """
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
 
 
-def _seeds(texts: DataFrame, *kept: str) -> DataFrame:
+def _seeds(texts: DataFrame, seeds: dict[int, tuple[int, ...]], *kept: str) -> DataFrame:
     """``kept`` columns with a row for each ``seed`` of array ``words`` and its position ``at``."""
     def seed(number: int, offsets: tuple[int, ...]) -> Column:
         looked_at = [F.get("words", F.col("at") + o) for o in offsets]
         return F.when(looked_at[-1].isNotNull(), F.xxhash64(F.lit(number), *looked_at))
 
-    places = texts.where(F.size("words") >= _SHORTEST).select(
+    places = texts.where(F.size("words") > 0).select(
         *kept, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
     return places.select(*kept, "at", F.explode(F.array(
-        *(seed(i, s) for i, s in enumerate(SEEDS)))).alias("seed")).where("seed is not null")
+        *(seed(i, s) for i, s in seeds.items()))).alias("seed")).where("seed is not null")
 
 
 def _best_window() -> Column:
@@ -53,23 +62,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     Returns ``doc_id, item_id, agreement, row_key`` under the names of the
     keys: the largest share of equal words in a window of :data:`WINDOW` words,
-    at least :data:`AGREEMENT`. Items of fewer than eight words are too short to
-    tell a leak from chance and never match. Null texts match nothing; rows
-    that repeat both key and text give one pair. ``row_key`` tells apart
+    at least :data:`AGREEMENT`. Items of fewer than eight words match only where
+    all their words follow each other. Null texts and items without words match
+    nothing; rows that repeat both key and text give one pair. ``row_key`` tells apart
     documents whose keys are null or repeated.
     """
     same = row_key(docs, key, text)
     items = stored(benchmark.select(F.col(quoted(item_key)).alias("item"),
                                     words(F.col(quoted(item_text))).alias("words"))
-                   .where(F.size("words") >= _SHORTEST).distinct()
+                   .where(F.size("words") > 0).distinct()
                    .withColumn("item_no", F.monotonically_increasing_id()), "leaks")
-    item_seeds = stored(_seeds(items, "item_no").select(
-        "seed", "item_no", F.col("at").alias("item_at")), "leaks")
-    doc_seeds = _seeds(docs.select(same.alias("doc"), words(F.col(quoted(text))).alias("words")), "doc")
+    sizes = items.where(F.size("words") < _SHORTEST).select(F.size("words").alias("n")).distinct().collect()
+    spaced, whole = dict(enumerate(SEEDS)), {-r["n"]: tuple(range(r["n"])) for r in sizes}
+    item_seeds = _seeds(items.where(F.size("words") >= _SHORTEST), spaced, "item_no").withColumn("short", F.lit(False))
+    for number, offsets in whole.items():
+        item_seeds = item_seeds.unionByName(_seeds(items.where(F.size("words") == len(offsets)), {
+            number: offsets}, "item_no").withColumn("short", F.lit(True)))
+    item_seeds = stored(item_seeds.withColumnRenamed("at", "item_at"), "leaks")
+    doc_seeds = _seeds(docs.select(same.alias("doc"), words(F.col(quoted(text))).alias("words")), spaced | whole, "doc")
     # Hits of one passage share their shift; one stretch holds all windows around ten neighbouring hits.
+    # Of a short item, which is hit only where it is whole, one hit is enough.
+    shift = F.col("at") - F.col("item_at")
     hits = (doc_seeds.join(sized(item_seeds, 24), "seed")
-            .select("doc", "item_no", (F.col("at") - F.col("item_at")).alias("shift"),
-                    F.floor(F.col("item_at") / _BLOCK).cast("int").alias("block")).distinct())
+            .groupBy("doc", "item_no", F.floor(F.col("item_at") / _BLOCK).cast("int").alias("block"),
+                     F.when(~F.col("short"), shift).alias("passage")).agg(F.min(shift).alias("shift")))
     start = F.greatest(F.lit(0), F.col("block") * _BLOCK - WINDOW)
     end = F.least(F.size("words"), (F.col("block") + 1) * _BLOCK + WINDOW)
     stretches = stored(hits.join(sized(items, 4096), "item_no").select(

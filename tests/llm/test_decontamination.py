@@ -51,3 +51,15 @@ def test_excerpts_are_found_wherever_they_start(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     assert {r["doc_id"]: r["agreement"] for r in leaks.find_leaks(docs, bench).collect()} == want
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese, thai = "水在标准大气压下的沸点是多少摄氏度", "เมืองหลวงของไทยคือที่ไหน"
+    items = [chinese, "首都是哪", "Who wrote Hamlet?", thai, "?!"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([
+        (0, f"今天我们来讨论{chinese}这个问题"), (1, "法国的首都是哪里"), (2, "so who  wrote hamlet, who wrote Hamlet"),
+        (3, f"ถาม{thai}ตอบ"), (4, "who wrote the Hamlet"), (5, "首都在哪"), (6, "Who wrote"), (7, "❤️ ?!")],
+        "doc_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["agreement"] for r in leaks.find_leaks(docs, bench).collect()}
+    assert got == {(i, i): 1.0 for i in range(4)}
