@@ -34,11 +34,15 @@ _BLOCK = frozenset(
     "tfoot thead tr ul".split())
 _HIDDEN = frozenset("head script style noscript template iframe object svg canvas select textarea button "
                     "audio video map".split())
-_FURNITURE = frozenset("nav footer aside form menu dialog".split())
+_FURNITURE = frozenset("nav footer aside menu dialog".split())
 _CONTENT = frozenset(("article", "main"))
+#: Elements whose id is mostly an anchor, made from the words of a heading.
+_ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 p section".split())
 _CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "option": "option"}
 #: Words in class, id and role that name furniture; the first group also above an article.
 _COMMENTS = frozenset("comment comments disqus replies respond".split())
+#: An id of only these words is that of a comment section, not of a heading's anchor.
+_COMMENT_IDS = _COMMENTS | frozenset("area container list section thread wrapper".split())
 _ROLES = _COMMENTS | frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent contentinfo "
     "cookie cookies menu nav navbar navigation newsletter notice pager pagination popup promo promoted "
@@ -92,8 +96,10 @@ class _Page(HTMLParser):
             return
         given, label = dict(attrs), tag
         if given:
-            names = " ".join(str(given.get(a) or "") for a in ("class", "id", "role"))
-            label = ".".join([tag, *sorted({w.lower() for w in _NAME.findall(names)})])
+            words = {a: {w.lower() for w in _NAME.findall(str(given.get(a) or ""))} for a in ("class", "id", "role")}
+            if tag in _ANCHORED and not (tag == "section" and words["id"] <= _COMMENT_IDS):
+                words["id"] = set()
+            label = ".".join([tag, *sorted(set().union(*words.values()))])
         if tag in _BLOCK:
             self.children.setdefault(self._path(), []).append(label)
         hidden = tag in _HIDDEN or "hidden" in given or given.get("aria-hidden") == "true"
@@ -109,15 +115,45 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
-def _declared(path: tuple[str, ...]) -> bool | None:
-    """True for declared content, False for declared furniture, None where nothing is declared."""
+def _roles(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], bool | None]:
+    """What is declared of each path of ``blocks`` and of the paths above it.
+
+    True stands for content, False for furniture, None where nothing is
+    declared. Names and forms make furniture only of a branch that holds at
+    most half of the text around it: of the article, or of a page without one.
+    """
+    sizes: dict[tuple[str, ...], int] = {}
+    first: dict[tuple[str, ...], tuple[str, ...]] = {}
+    for path, text in blocks:
+        tags = {label.split(".", 1)[0] for label in path}
+        for i in range(len(path) + 1):
+            sizes.setdefault(path[:i], 0)
+            if not tags & _FURNITURE:
+                sizes[path[:i]] += len(text)
+                if "header" not in tags or tags & _CONTENT:
+                    first.setdefault(path[:i], path)
+    return {path: _declared(path, sizes, first) for path in sizes}
+
+
+def _declared(path: tuple[str, ...], sizes: dict[tuple[str, ...], int],
+              first: dict[tuple[str, ...], tuple[str, ...]]) -> bool | None:
     parts = [label.split(".") for label in path]
     start = next((i for i, p in enumerate(parts) if p[0] in _CONTENT), None)
-    outer, inner = (parts[:start], parts[start:]) if start is not None else ([], parts[:])
-    if any(p[0] in _FURNITURE or _COMMENTS & set(p[1:]) for p in outer):
-        return False
-    if any(p[0] in _FURNITURE or (p[0] not in ("html", "body", "main") and _ROLES & set(p[1:])) for p in inner):
+    if any(p[0] in _FURNITURE for p in parts):
         return False
+    for i, (tag, *names) in enumerate(parts):
+        inside = start is not None and i >= start
+        around = path[:start + 1] if inside and i > start else ()
+        branch = path[:i + 1]
+        most = 2 * sizes[branch] > sizes[around]
+        if tag in ("html", "body", "main"):
+            continue
+        if _COMMENTS & set(names):
+            # Comments may be longer than what they comment on, but they follow it.
+            if not (most and first.get(around, ())[:i + 1] == branch):
+                return False
+        elif (inside or start is None) and (tag == "form" or _ROLES & set(names)) and not most:
+            return False
     if start is None:
         return False if any(p[0] == "header" for p in parts) else None
     return True
@@ -130,7 +166,9 @@ def main_text(html: str | None, cut: set[str]) -> str:
     """
     if not html:
         return ""
-    blocks = [(path, text, _declared(path)) for path, text in _Page(html).blocks]
+    found = _Page(html).blocks
+    roles = _roles(found)
+    blocks = [(path, text, roles[path]) for path, text in found]
     wanted = True if any(role for _, _, role in blocks) else None
     return "\n\n".join(text for path, text, role in blocks if role is wanted and not (
         cut and any("/".join(path[:i]) in cut for i in range(1, len(path) + 1))))
@@ -145,9 +183,10 @@ def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             texts: dict[tuple[str, ...], list[str]] = {}
             for path, text in page.blocks:
                 texts.setdefault(path, []).append(text)
+            roles = _roles([*page.blocks, *((path, "") for path in page.children)])
             whole = hash_of(page.blocks)
             for path in {*texts, *page.children}:
-                if path and _declared(path) is not False:
+                if path and roles[path] is not False:
                     rows.append((host, "/".join(path), whole, hash_of(page.children.get(path)),
                                  hash_of(texts[path]) if path in texts else None))
         yield pd.DataFrame(rows, columns=["host", "path", "page", "style", "content"]).astype({"content": "Int64"})

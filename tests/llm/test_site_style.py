@@ -45,3 +45,16 @@ def test_copies_of_a_page_are_no_evidence(spark):
     pages = spark.createDataFrame([(i, "http://c.example/", f"<div><p>{_text(1)}</p></div>") for i in range(50)],
                                   "page_id long, url string, html string")
     assert {r["text"] for r in site_style.with_main_text(pages).collect()} == {_text(1)}
+
+
+def test_names_make_no_furniture_of_the_main_text():
+    text = _text(1, 60)
+    for page in (f'<article><h2 id="related-work">{text}</h2></article>',
+                 f'<article><p>{text}</p><section id="search"><p>{text}</p></section></article>',
+                 f'<main><div class="with-sidebar"><p>{text}</p><div class="sidebar">Tags</div></div></main>',
+                 f'<div class="has-sidebar"><p>{text}</p><div class="sidebar">Tags</div></div>',
+                 f'<form><nav>Home</nav><div><p>{text}</p></div><form>Name</form></form>',
+                 f'<form><div class="menu">Home</div><main><p>{text}</p></main></form>',
+                 f'<body class="no-comments"><div class="with-comments"><article>{text}</article></div></body>',
+                 f'<article><p>{text}</p><div class="comments"><p>{text * 3}</p></div></article>'):
+        assert set(site_style.main_text(page, set()).split("\n\n")) - {"Name"} == {text}, page
