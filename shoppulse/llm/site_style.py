@@ -159,6 +159,13 @@ def _declared(path: tuple[str, ...], sizes: dict[tuple[str, ...], int],
     return True
 
 
+def _undeclared_or_article(blocks: list[tuple[tuple[str, ...], str]],
+                           roles: dict[tuple[str, ...], bool | None]) -> list[tuple[tuple[str, ...], str]]:
+    """Blocks of the declared article, or of a page without one all that aren't declared furniture."""
+    wanted = True if any(roles[path] for path, _ in blocks) else None
+    return [(path, text) for path, text in blocks if roles[path] is wanted]
+
+
 def main_text(html: str | None, cut: set[str]) -> str:
     """Blocks of a page outside furniture and ``cut`` branches, joined by empty lines.
 
@@ -166,11 +173,8 @@ def main_text(html: str | None, cut: set[str]) -> str:
     """
     if not html:
         return ""
-    found = _Page(html).blocks
-    roles = _roles(found)
-    blocks = [(path, text, roles[path]) for path, text in found]
-    wanted = True if any(role for _, _, role in blocks) else None
-    return "\n\n".join(text for path, text, role in blocks if role is wanted and not (
+    blocks = _Page(html).blocks
+    return "\n\n".join(text for path, text in _undeclared_or_article(blocks, _roles(blocks)) if not (
         cut and any("/".join(path[:i]) in cut for i in range(1, len(path) + 1))))
 
 
@@ -184,7 +188,7 @@ def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for path, text in page.blocks:
                 texts.setdefault(path, []).append(text)
             roles = _roles([*page.blocks, *((path, "") for path in page.children)])
-            whole = hash_of(page.blocks)
+            whole = hash_of(_undeclared_or_article(page.blocks, roles))
             for path in {*texts, *page.children}:
                 if path and roles[path] is not False:
                     rows.append((host, "/".join(path), whole, hash_of(page.children.get(path)),
@@ -200,13 +204,15 @@ def hash_of(value: object) -> int:
 def branches_to_cut(pages: DataFrame, low: float = LOW, min_pages: int = MIN_PAGES) -> DataFrame:
     """``host, cut``: paths of low importance in the style tree of each host.
 
-    ``pages`` has ``host`` and ``html``. Copies of a page count once. A node of
+    ``pages`` has ``host`` and ``html``. Copies of a page count once, whatever
+    adverts and menus are around their text. A node of
     m pages has presentation importance -sum(p log_m p) over the variants of
     its children, and its text the share of log m that the pages' log number
     of distinct texts makes up.
     """
     seen = stored(pages.where("html is not null").mapInPandas(
-        _variants, "host string, path string, page long, style long, content long").distinct(), "style")
+        _variants, "host string, path string, page long, style long, content long")
+        .groupBy("host", "path", "page").agg(F.min("style").alias("style"), F.min("content").alias("content")), "style")
 
     def entropy(variant: str) -> DataFrame:
         counts = seen.where(F.col(variant).isNotNull()).groupBy("host", "path", variant).agg(F.count("*").alias("n"))

@@ -58,3 +58,11 @@ def test_names_make_no_furniture_of_the_main_text():
                  f'<body class="no-comments"><div class="with-comments"><article>{text}</article></div></body>',
                  f'<article><p>{text}</p><div class="comments"><p>{text * 3}</p></div></article>'):
         assert set(site_style.main_text(page, set()).split("\n\n")) - {"Name"} == {text}, page
+
+
+def test_copies_with_changing_adverts_are_no_evidence(spark):
+    texts = [_text(1)] * 18 + [_text(2), _text(3)]
+    pages = spark.createDataFrame([
+        (i, f"http://d.example/{i}", f'<div class="ad">{_text(100 + i)}</div><article><p>{text}</p></article>')
+        for i, text in enumerate(texts)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in site_style.with_main_text(pages).collect()} == dict(enumerate(texts))
