@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.llm import (chats, context_tree, decontamination, exact_dedup, language_id, mixing,
-                           quality, simhash, site_style, token_counts)
+                           quality, simhash, site_style, token_counts, word_tokens)
 from shoppulse.llm.common import fold, table
 
 
@@ -91,3 +91,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = site_style.with_main_text(table(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    ids = F.col("token_ids")
+    decoded = word_tokens.token_text(spark, ids, vocabulary)
+    return word_tokens.with_token_ids(docs, vocabulary).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"), word_tokens.ids_digest(ids).alias("ids_sha256"),
+        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"))
