@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.llm import (chats, context_tree, decontamination, exact_dedup, language_id, mixing,
-                           quality, simhash, site_style, token_counts, word_tokens)
+                           quality, simhash, site_style, token_counts, whitening, word_tokens)
 from shoppulse.llm.common import fold, table
 
 
@@ -102,3 +102,12 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_tokens.with_token_ids(docs, vocabulary).select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"), word_tokens.ids_digest(ids).alias("ids_sha256"),
         F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"))
+
+
+def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    found = whitening.whiten(table(spark, tables_dir, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained",
+        "identity_error")
