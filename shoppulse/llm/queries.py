@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import (chats, context_tree, decontamination, exact_dedup, language_id, mixing,
+from shoppulse.llm import (chats, context_tree, conversation_trie, decontamination, exact_dedup, language_id, mixing,
                            quality, simhash, site_style, token_counts, whitening, word_tokens)
 from shoppulse.llm.common import fold, table
 
@@ -111,3 +111,14 @@ def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("vec_id", "n", "deviation", "identity_error", each).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained",
         "identity_error")
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree of conversations that open with up to eight turns of a neighbour.
+
+    Groups of five conversations share the first one's opening; how much of it each
+    takes over depends on a hash of its id.
+    """
+    conv = F.col("key")
+    return conversation_trie.prefix_tree(
+        table(spark, tables_dir, "conversations"), heads=F.crc32(conv.cast("string")) % 9, base=conv - conv % 5)
