@@ -96,12 +96,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    ids = F.col("token_ids")
-    decoded = word_tokens.token_text(spark, ids, vocabulary)
-    return word_tokens.with_token_ids(docs, vocabulary).select(
-        "doc_id", F.size(ids).cast("long").alias("n_tokens"), word_tokens.ids_digest(ids).alias("ids_sha256"),
-        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"))
+    ids = word_tokens.token_ids(spark, F.col("text"), vocabulary)
+    found = table(spark, tables_dir, "documents").select(
+        "doc_id", word_tokens.digests(spark, ids, vocabulary).alias("found"))
+    return found.select("doc_id", "found.n_tokens", "found.ids_sha256",
+                        F.col("found.text_sha256").alias("decoded_sha256"))
 
 
 def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ _CHUNK = regex.compile(r"[^\x20\x09-\x0D]+")
 #: Signs whose lower case, composition and class are the same in every version of Unicode.
 _PLAIN = regex.compile(r"[\x09-\x0D -~\xA1-˿]*")
 #: Characters of text that are cut together, and distinct words that a task remembers.
-BLOCK_CHARS, REMEMBERED = 1 << 20, 500_000
+BLOCK_CHARS, REMEMBERED = 1 << 20, 200_000
 #: Words of up to so many signs are merged in plain lists, longer ones with a queue.
 SHORT = 64
 _NEVER = np.int64(2**62)
@@ -256,43 +256,64 @@ def token_ids(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     shared = spark.sparkContext.broadcast(_read(vocabulary))
 
     @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def ids(texts: pd.Series) -> pd.Series:
         encoder = _encoder(shared.value)
-        for texts in batches:
-            blocks = map(encoder.encode, _blocks(texts.fillna("").tolist()))
-            yield pd.Series([found for block in blocks for found in block], dtype=object)
+        blocks = map(encoder.encode, _blocks(texts.fillna("").tolist()))
+        return pd.Series([found for block in blocks for found in block], dtype=object)
 
     return ids(text)
 
 
+class Decoder:
+    """Token ids back to text: their pieces with a space between, which is how a
+    vocabulary that names no decoder is read."""
+
+    def __init__(self, file_text: str):
+        spec = json.loads(file_text)
+        if spec["decoder"] is not None:
+            raise ValueError("only vocabularies without a decoder of their own can be read back")
+        self.pieces = ({i: s for s, i in spec["model"]["vocab"].items()}
+                       | {t["id"]: t["content"] for t in spec["added_tokens"]})
+
+    def decode(self, ids: np.ndarray | None) -> str:
+        """The text of some ids. Null counts as no ids; unknown ids are skipped."""
+        known = self.pieces
+        return " ".join([known[i] for i in ([] if ids is None else ids.tolist()) if i in known])
+
+
+@lru_cache(maxsize=1)
+def _decoder(file_text: str) -> Decoder:
+    return Decoder(file_text)
+
+
 def token_text(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
-    """The text of token ids: their pieces with a space between, as the vocabulary,
-    which names no decoder, is read. Null counts as no ids; unknown ids are skipped."""
-    spec = json.loads(_read(vocabulary))
-    pieces = {i: s for s, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-    if spec["decoder"] is not None:
-        raise ValueError("only vocabularies without a decoder of their own can be read back")
-    shared = spark.sparkContext.broadcast(pieces)
+    """The text of token ids, see :meth:`Decoder.decode`."""
+    shared = spark.sparkContext.broadcast(_read(vocabulary))
 
     @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = shared.value
-        for batch in batches:
-            yield pd.Series([" ".join([known[i] for i in ([] if row is None else row.tolist()) if i in known])
-                             for row in batch], dtype=object)
+    def text(batch: pd.Series) -> pd.Series:
+        return pd.Series([_decoder(shared.value).decode(row) for row in batch], dtype=object)
 
     return text(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of token ids as little-endian unsigned 32-bit numbers; null counts as none."""
+def digests(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
+    """``n_tokens`` of token ids, ``ids_sha256`` and ``text_sha256``, the SHA-256 of the ids
+    as little-endian unsigned 32-bit numbers and of the text they decode to.
 
-    @F.pandas_udf("string")
-    def digest(batch: pd.Series) -> pd.Series:
-        return pd.Series([sha256(b"" if row is None else row.astype("<u4").tobytes()).hexdigest()
-                          for row in batch], dtype=object)
+    One Python worker makes ids and digests in turn, so neither ids nor texts go back to
+    the executor. Null counts as no ids.
+    """
+    shared = spark.sparkContext.broadcast(_read(vocabulary))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, text_sha256 string")
+    def both(batch: pd.Series) -> pd.DataFrame:
+        rows = ((0, b"", "") if ids is None else
+                (len(ids), ids.astype("<u4").tobytes(), _decoder(shared.value).decode(ids)) for ids in batch)
+        return pd.DataFrame([(n, sha256(packed).hexdigest(), sha256(text.encode()).hexdigest())
+                             for n, packed, text in rows], columns=["n_tokens", "ids_sha256", "text_sha256"])
 
-    return digest(ids)
+    return both(ids)
 
 
 def with_token_ids(docs: DataFrame, vocabulary: str, text: str = "text", output: str = "token_ids") -> DataFrame:
