@@ -29,7 +29,7 @@ _CHUNK = regex.compile(r"[^\x20\x09-\x0D]+")
 #: Signs whose lower case, composition and class are the same in every version of Unicode.
 _PLAIN = regex.compile(r"[\x09-\x0D -~\xA1-˿]*")
 #: Characters of text that are cut together, and distinct words that a task remembers.
-BLOCK_CHARS, REMEMBERED = 1 << 20, 200_000
+BLOCK_CHARS, REMEMBERED = 1 << 20, 600_000
 #: Words of up to so many signs are merged in plain lists, longer ones with a queue.
 SHORT = 64
 _NEVER = np.int64(2**62)
@@ -272,13 +272,18 @@ class Decoder:
         spec = json.loads(file_text)
         if spec["decoder"] is not None:
             raise ValueError("only vocabularies without a decoder of their own can be read back")
-        self.pieces = ({i: s for s, i in spec["model"]["vocab"].items()}
-                       | {t["id"]: t["content"] for t in spec["added_tokens"]})
+        pieces = ({i: s for s, i in spec["model"]["vocab"].items()}
+                  | {t["id"]: t["content"] for t in spec["added_tokens"]})
+        if sorted(pieces) != list(range(len(pieces))):
+            raise ValueError("the vocabulary's ids must run from 0 without a gap")
+        self.pieces = [pieces[i] for i in range(len(pieces))]
 
     def decode(self, ids: np.ndarray | None) -> str:
         """The text of some ids. Null counts as no ids; unknown ids are skipped."""
-        known = self.pieces
-        return " ".join([known[i] for i in ([] if ids is None else ids.tolist()) if i in known])
+        if ids is None:
+            return ""
+        known = ids[(ids >= 0) & (ids < len(self.pieces))]
+        return " ".join(map(self.pieces.__getitem__, known.tolist()))
 
 
 @lru_cache(maxsize=1)
