@@ -48,8 +48,8 @@ def _batch_jobs():
         "event-table": lambda s, a: jobs.write_event_table(s, a.tables, a.output,
                                                            a.output + "_quarantine"),
         "sale-detail": lambda s, a: jobs.write_sale_detail(s, a.tables, a.output),
-        "users": lambda s, a: jobs.upsert_users(s, a.tables, a.output, a.batch_id),
-        "order-state": lambda s, a: jobs.upsert_order_state(s, a.tables, a.output, a.batch_id),
+        "users": lambda s, a: jobs.upsert_users(s, a.tables, a.output),
+        "order-state": lambda s, a: jobs.upsert_order_state(s, a.tables, a.output),
     }
 
 
@@ -70,7 +70,6 @@ def main(argv: list[str] | None = None) -> int:
     bt.add_argument("job", choices=sorted(_batch_jobs()))
     bt.add_argument("--tables", required=True)
     bt.add_argument("--output", required=True)
-    bt.add_argument("--batch-id", default="manual")
     qr = sub.add_parser("query")
     qr.add_argument("name")
     qr.add_argument("--tables", required=True)

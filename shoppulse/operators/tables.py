@@ -4,8 +4,7 @@ Parquet has no MERGE, so a merge rewrites the partitions a batch touches:
 read those partitions, union the batch, keep one row per key, and write the
 result to a staging folder of its own. Spark's dynamic partition overwrite
 then swaps the staged partitions into the table. If a run stops during the
-swap, the next merge under the same staging path takes the staged rows in as
-further updates: rows that the swap lost come back, newer rows still win, and
+swap, the next merge into the table takes the staged rows in as further updates: rows that the swap lost come back, newer rows still win, and
 merging a batch again yields the same table. Appends
 to a growing key set stage the new rows the same way and move the staged files
 into the table. One writer per table is assumed.
@@ -86,6 +85,15 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     _Fs(spark, path).delete(path)
 
 
+def next_version(spark: SparkSession, table_path: str, column: str) -> int:
+    """A number above all in ``column`` of a table: what is merged later counts as newer,
+    also after a stream starts over and counts its batches from 0 again."""
+    if not table_exists(spark, table_path):
+        return 0
+    top = spark.read.schema(f"{column} bigint").parquet(table_path).agg(F.max(column)).first()[0]
+    return 0 if top is None else top + 1
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned table with an explicit schema, so partition
     columns keep their declared types (dates stay text)."""
@@ -124,11 +132,15 @@ def _install(spark: SparkSession, staging: str, table_path: str, part_col: str,
     return [p.split("=", 1)[1] for p in parts]
 
 
-def _interrupted(fs: _Fs, staging_path: str) -> list[str]:
+def _staging_root(table_path: str) -> str:
+    """The folder beside a table in which all its merges stage their rows."""
+    return table_path.rstrip("/") + "_staging"
+
+
+def _interrupted(fs: _Fs, table_path: str) -> list[str]:
     """Complete staging folders that earlier runs left before their swap ended."""
-    root, name = os.path.split(staging_path)
-    runs = [os.path.join(root, n) for n in sorted(fs.children(root))
-            if n.rpartition("-")[0] == name]
+    root = _staging_root(table_path)
+    runs = [os.path.join(root, n) for n in sorted(fs.children(root))]
     return [r for r in runs if fs.exists(os.path.join(r, _DONE))
             and not fs.exists(os.path.join(r, _MERGED))]
 
@@ -142,7 +154,7 @@ def _with_staged(updates: DataFrame, staged: list[str]) -> DataFrame:
 
 def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
                           keys: Sequence[str], order: Sequence[str], keep: str,
-                          staging_path: str, moved_keys: bool = False,
+                          moved_keys: bool = False,
                           journal_path: str | None = None) -> list:
     """Merge ``updates`` into the table at ``table_path`` and return the
     partition values rewritten.
@@ -160,14 +172,14 @@ def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
     fs = _Fs(spark, table_path)
     columns = updates.columns
     schema = updates.schema
-    left = _interrupted(fs, staging_path)
+    left = _interrupted(fs, table_path)
     updates = _with_staged(updates, left)
     noted: set = set()
     if journal_path:
         beside = os.path.dirname(journal_path)
         for name in fs.children(beside):
             noted |= set(fs.read_text(os.path.join(beside, name)).splitlines())
-    staging = f"{staging_path}-{uuid.uuid4().hex}"
+    staging = os.path.join(_staging_root(table_path), uuid.uuid4().hex)
     pick = first_per_key if keep == "first" else last_per_key
     if not table_exists(spark, table_path):
         # Nothing to re-read: write the batch's winners straight into the
@@ -205,7 +217,7 @@ def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
 
 
 def append_new_keys(updates: DataFrame, table_path: str, part_col: str,
-                    keys: Sequence[str], staging_path: str) -> None:
+                    keys: Sequence[str]) -> None:
     """Append rows whose key is not yet in the table (a set that only grows).
 
     New rows are staged first, then their files are moved into the table's
@@ -215,7 +227,7 @@ def append_new_keys(updates: DataFrame, table_path: str, part_col: str,
     spark = updates.sparkSession
     fs = _Fs(spark, table_path)
     updates = updates.select(*keys)
-    left = _interrupted(fs, staging_path)
+    left = _interrupted(fs, table_path)
     updates = _with_staged(updates, left)
     if not table_exists(spark, table_path):
         # A new table: its partitions are written whole; a retry after a
@@ -225,7 +237,7 @@ def append_new_keys(updates: DataFrame, table_path: str, part_col: str,
     touched = [r[0] for r in updates.select(part_col).distinct().collect()]
     current = (read_partitioned(spark, table_path, updates.select(*keys).schema)
                .where(F.col(part_col).isin(touched)))
-    staging = f"{staging_path}-{uuid.uuid4().hex}"
+    staging = os.path.join(_staging_root(table_path), uuid.uuid4().hex)
     (updates.select(*keys).distinct().join(current, list(keys), "left_anti")
      .write.partitionBy(part_col).parquet(os.path.join(staging, "rows")))
     fs.write_text(os.path.join(staging, _DONE), "")

@@ -48,11 +48,9 @@ def write_sale_detail(spark: SparkSession, tables_dir: str, out: str) -> None:
     write_partitioned(sales.sale_detail_build(spark, tables_dir), out, "dt")
 
 
-def append_seen_devices(spark: SparkSession, launches: DataFrame, out: str,
-                        batch_id: str) -> None:
+def append_seen_devices(launches: DataFrame, out: str) -> None:
     """Add the (log_date, mid) pairs of ``launches`` not yet in the seen table."""
-    append_new_keys(launches.select("log_date", "mid"), out, "log_date", ["log_date", "mid"],
-                    f"{out}_staging/{batch_id}")
+    append_new_keys(launches.select("log_date", "mid"), out, "log_date", ["log_date", "mid"])
 
 
 def serving_day(spark: SparkSession, path: str, schema, date_col: str,
@@ -74,17 +72,15 @@ def drop_seen_devices(launches: DataFrame, seen: DataFrame) -> DataFrame:
     return launches.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
 
 
-def upsert_new_devices(spark: SparkSession, launches: DataFrame, out: str,
-                       batch_id: str) -> None:
+def upsert_new_devices(launches: DataFrame, out: str) -> None:
     """Upsert each device's earliest launch ever into the device table
     (bucketed by mid); a late launch that is earlier replaces the row."""
     rows = (launches.select(*DAU_COLUMNS).withColumn("bucket", _bucket("mid")))
-    merge_into_partitions(rows, out, "bucket", ["mid"], EARLIEST_LAUNCH_ORDER, "first",
-                          f"{out}_staging/{batch_id}")
+    merge_into_partitions(rows, out, "bucket", ["mid"], EARLIEST_LAUNCH_ORDER, "first")
 
 
 def upsert_changes(spark: SparkSession, tables_dir: str, table: str, fields: list[str],
-                   out: str, batch_id: str, entry_range: tuple[int, int] | None = None) -> None:
+                   out: str, entry_range: tuple[int, int] | None = None) -> None:
     """Merge insert, update and delete changes of ``table`` into a keyed
     table bucketed by id. A delete is kept as a tombstone row (event_type
     'DELETE'), so an older change replayed later cannot bring the row back;
@@ -97,8 +93,7 @@ def upsert_changes(spark: SparkSession, tables_dir: str, table: str, fields: lis
     rows = (changes.select("entry_id", "row_no", "event_type", *cdc.image_fields(image, fields))
             .where(F.col("id").isNotNull() & (F.col("id") != ""))
             .withColumn("bucket", _bucket("id")))
-    merge_into_partitions(rows, out, "bucket", ["id"], ["entry_id", "row_no"], "last",
-                          f"{out}_staging/{batch_id}")
+    merge_into_partitions(rows, out, "bucket", ["id"], ["entry_id", "row_no"], "last")
 
 
 def current_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -108,15 +103,14 @@ def current_rows(spark: SparkSession, path: str) -> DataFrame:
             .drop("row_no", "event_type", "bucket"))
 
 
-def upsert_users(spark: SparkSession, tables_dir: str, out: str, batch_id: str,
+def upsert_users(spark: SparkSession, tables_dir: str, out: str,
                  entry_range: tuple[int, int] | None = None) -> None:
     """Keep the current user table: inserts and updates upsert, deletes remove."""
-    upsert_changes(spark, tables_dir, "user_info", cdc.USER_FIELDS, out, batch_id, entry_range)
+    upsert_changes(spark, tables_dir, "user_info", cdc.USER_FIELDS, out, entry_range)
 
 
-def upsert_order_state(spark: SparkSession, tables_dir: str, out: str, batch_id: str,
+def upsert_order_state(spark: SparkSession, tables_dir: str, out: str,
                        entry_range: tuple[int, int] | None = None) -> None:
     """Keep the current order table with every insert, update and delete applied."""
-    upsert_changes(spark, tables_dir, "order_info", cdc.ORDER_FIELDS, out, batch_id,
-                   entry_range)
+    upsert_changes(spark, tables_dir, "order_info", cdc.ORDER_FIELDS, out, entry_range)
 

@@ -21,21 +21,17 @@ def _midpoint(df: DataFrame, col: str) -> int:
     return (row[0] + row[1]) // 2 if row[0] is not None else 0
 
 
-def merge_launches(spark: SparkSession, launch_batch: DataFrame, table_path: str,
-                   batch_id: str) -> list:
+def merge_launches(launch_batch: DataFrame, table_path: str) -> list:
     """Upsert launches into the daily-active-device table (earliest wins)."""
     return merge_into_partitions(launch_batch.select(*DAU_COLUMNS), table_path, "log_date",
-                                 ["mid", "log_date"], EARLIEST_LAUNCH_ORDER, "first",
-                                 f"{table_path}_staging/{batch_id}")
+                                 ["mid", "log_date"], EARLIEST_LAUNCH_ORDER, "first")
 
 
-def merge_orders(spark: SparkSession, order_batch: DataFrame, table_path: str,
-                 batch_id: str, journal_path: str | None = None) -> list:
+def merge_orders(order_batch: DataFrame, table_path: str, journal_path: str | None = None) -> list:
     """Upsert typed orders into the order table (largest entry_id, row_no wins)."""
     cols = [f.name for f in ORDER_TABLE_SCHEMA.fields]
     return merge_into_partitions(order_batch.select(*cols), table_path, "create_date", ["id"],
-                                 ["entry_id", "row_no"], "last",
-                                 f"{table_path}_staging/{batch_id}", moved_keys=True,
+                                 ["entry_id", "row_no"], "last", moved_keys=True,
                                  journal_path=journal_path)
 
 
@@ -49,7 +45,7 @@ def dau_incremental_merge(spark: SparkSession, tables_dir: str, m: int | None =
     existing = earliest_launch_per_day(launch_rows(with_body(raw.where(F.col("msg_offset") < m))))
     write_partitioned(existing.select(*DAU_COLUMNS), table, "log_date")
     batch = launch_rows(with_body(raw.where(F.col("msg_offset") >= m)))
-    merge_launches(spark, batch, table, f"offset-{m}")
+    merge_launches(batch, table)
     return read_partitioned(spark, table, DAU_SCHEMA).select(*DAU_COLUMNS)
 
 
@@ -65,5 +61,5 @@ def order_incremental_merge(spark: SparkSession, tables_dir: str,
     existing = latest_orders(typed_orders(order_images(entries.where(F.col("entry_id") < m))))
     write_partitioned(existing.select(*cols), table, "create_date")
     batch = typed_orders(order_images(entries.where(F.col("entry_id") >= m)))
-    merge_orders(spark, batch, table, f"entry-{m}")
+    merge_orders(batch, table)
     return read_partitioned(spark, table, ORDER_TABLE_SCHEMA).select(*ORDER_COLUMNS)

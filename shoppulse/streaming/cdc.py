@@ -63,7 +63,7 @@ def run_order_stream(spark: SparkSession, input_path: str, output_path: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         images = order_images(_decoded(batch)).persist()
         _write_rejects(images, output_path, batch_id)
-        merge_orders(spark, typed_orders(images), table, f"batch-{batch_id}")
+        merge_orders(typed_orders(images), table)
         images.unpersist()
 
     src = binlog_stream(spark, input_path, fmt, max_files_per_trigger)
@@ -95,7 +95,7 @@ def run_stream_gmv_hourly(spark: SparkSession, input_path: str, output_path: str
     def upsert(batch: DataFrame, batch_id: int) -> None:
         images = order_images(_decoded(batch))
         journal = os.path.join(output_path, "_touched", str(batch_id), uuid.uuid4().hex)
-        dates = merge_orders(spark, typed_orders(images), table, f"batch-{batch_id}", journal)
+        dates = merge_orders(typed_orders(images), table, journal)
         if not dates:
             return
         current = (read_partitioned(spark, table, ORDER_TABLE_SCHEMA)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoppulse.operators.tables import (append_new_keys, merge_into_partitions,
+from shoppulse.operators.tables import (append_new_keys, merge_into_partitions, next_version,
                                         read_partitioned)
 from shoppulse.plans.logs import (DAU_COLUMNS, EARLIEST_LAUNCH_ORDER, collected, event_rows,
                                   launch_rows, rejects, with_body)
@@ -63,7 +63,6 @@ def run_dau_stream(spark: SparkSession, input_path: str, output_path: str,
     """
     dau_path = os.path.join(output_path, "dau")
     seen_path = os.path.join(output_path, "seen")
-    staging = os.path.join(output_path, "_staging")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         msgs = with_body(batch)
@@ -71,9 +70,9 @@ def run_dau_stream(spark: SparkSession, input_path: str, output_path: str,
          .json(os.path.join(output_path, "quarantine", f"batch_id={batch_id}")))
         # narrow typed rows, reused by the merge and the seen-set append
         launches = launch_rows(msgs).persist()
-        merge_launches(spark, launches, dau_path, f"batch-{batch_id}")
+        merge_launches(launches, dau_path)
         append_new_keys(launches.select("log_date", "mid"), seen_path, "log_date",
-                        ["log_date", "mid"], os.path.join(staging, f"seen-{batch_id}"))
+                        ["log_date", "mid"])
         launches.unpersist()
 
     src = app_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
@@ -103,8 +102,7 @@ def run_stream_daily_dedup(spark: SparkSession, input_path: str, output_path: st
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_into_partitions(batch.select(*DAU_COLUMNS), output_path, "log_date",
-                              ["mid", "log_date"], EARLIEST_LAUNCH_ORDER, "first",
-                              os.path.join(output_path + "_staging", str(batch_id)))
+                              ["mid", "log_date"], EARLIEST_LAUNCH_ORDER, "first")
 
     writer = (earliest.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_path))
@@ -129,10 +127,10 @@ def run_event_counts_windowed(spark: SparkSession, input_path: str, output_path:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("window_start", "evid", "events",
-                            F.lit(batch_id).cast("bigint").alias("batch_id"),
+                            F.lit(next_version(spark, output_path, "version")).cast("bigint").alias("version"),
                             F.date_format("window_start", "yyyy-MM-dd").alias("day"))
-        merge_into_partitions(rows, output_path, "day", ["window_start", "evid"], ["batch_id"],
-                              "last", os.path.join(output_path + "_staging", str(batch_id)))
+        merge_into_partitions(rows, output_path, "day", ["window_start", "evid"], ["version"],
+                              "last")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_path))
@@ -172,5 +170,5 @@ def stream_event_counts_windowed(spark: SparkSession, tables_dir: str) -> DataFr
     table = os.path.join(out, "counts")
     await_all(run_event_counts_windowed(spark, table_input(tables_dir, "app_logs"), table, ckpt,
                                         trigger=AVAILABLE_NOW))
-    schema = "window_start timestamp, evid string, events bigint, batch_id bigint, day string"
+    schema = "window_start timestamp, evid string, events bigint, version bigint, day string"
     return spark.read.schema(schema).parquet(table).select("window_start", "evid", "events")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoppulse.operators.tables import merge_into_partitions, table_exists
+from shoppulse.operators.tables import merge_into_partitions, next_version, table_exists
 from shoppulse.plans.cdc import LINE_FIELDS, has_duplicate_names, image_fields, table_changes
 from shoppulse.plans.orders import order_images, typed_orders
 from shoppulse.plans.sales import (SALE_COLUMNS, build_sale_detail_as_of, sku_dimension,
@@ -32,7 +32,7 @@ CHANGES_SCHEMA = ("id string, entry_id bigint, row_no int, event_type string, ge
 SALE_SCHEMA = ("order_detail_id string, order_id string, user_id string, sku_id string, "
                "user_gender string, user_age int, user_level int, sku_price decimal(16,2), "
                "sku_name string, sku_tm_id string, sku_num bigint, province_id string, "
-               "batch_id bigint, dt string")
+               "version bigint, dt string")
 
 
 def _bucket(col: str):
@@ -70,7 +70,6 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
     lines_path = os.path.join(output_path, "_lines")
     changes_path = os.path.join(output_path, "_user_changes")
     sale_path = os.path.join(output_path, "sale")
-    staging = os.path.join(output_path, "_staging")
     skus = sku_dimension(spark, tables_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -79,13 +78,12 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
                   .select("id", "user_id", "province_id", "create_date", "entry_id", "row_no")
                   .withColumn("bucket", _bucket("id")))
         merge_into_partitions(orders, orders_path, "bucket", ["id"], ["entry_id", "row_no"],
-                              "last", os.path.join(staging, f"o-{batch_id}"))
+                              "last")
         by_user = (orders.where(F.col("user_id").isNotNull())
                    .select("user_id", "id", "entry_id", "row_no")
                    .withColumn("bucket", _bucket("user_id")))
         merge_into_partitions(by_user, by_user_path, "bucket", ["user_id", "id"],
-                              ["entry_id", "row_no"], "last",
-                              os.path.join(staging, f"b-{batch_id}"))
+                              ["entry_id", "row_no"], "last")
         changes = table_changes(entries, "order_detail", ["INSERT"])
         lines = (changes.where(~has_duplicate_names(F.col("after")))
                  .select("entry_id", "row_no", *image_fields(F.col("after"), LINE_FIELDS))
@@ -94,11 +92,10 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
                          plain_integer(F.col("sku_num")).alias("sku_num"), "entry_id", "row_no")
                  .withColumn("bucket", _bucket("order_id")))
         merge_into_partitions(lines, lines_path, "bucket", ["order_detail_id"],
-                              ["entry_id", "row_no"], "last",
-                              os.path.join(staging, f"l-{batch_id}"), moved_keys=True)
+                              ["entry_id", "row_no"], "last", moved_keys=True)
         uc = user_changes(entries).withColumn("bucket", _bucket("id"))
         merge_into_partitions(uc, changes_path, "bucket", ["id", "entry_id", "row_no"],
-                              ["entry_id"], "last", os.path.join(staging, f"u-{batch_id}"))
+                              ["entry_id"], "last")
         changed_users = uc.select(F.col("id").alias("user_id")).distinct()
         buyers_orders = _in_buckets(spark, by_user_path, BY_USER_SCHEMA, changed_users,
                                     "user_id").select(F.col("id").alias("order_id"))
@@ -113,9 +110,8 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
         cur_changes = _in_buckets(spark, changes_path, CHANGES_SCHEMA, buyers, "id")
         profiles = users_as_of(cur_orders, cur_changes)
         rows = (build_sale_detail_as_of(cur_lines, cur_orders, profiles, skus)
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        merge_into_partitions(rows, sale_path, "dt", ["order_detail_id"], ["batch_id"], "last",
-                              os.path.join(staging, f"s-{batch_id}"), moved_keys=True)
+                .withColumn("version", F.lit(next_version(spark, sale_path, "version")).cast("bigint")))
+        merge_into_partitions(rows, sale_path, "dt", ["order_detail_id"], ["version"], "last", moved_keys=True)
         entries.unpersist()
 
     src = binlog_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)

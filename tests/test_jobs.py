@@ -14,9 +14,9 @@ def test_user_upserts_are_replay_safe(spark, small, tmp_path):
     row = cdc.entries(spark, small).agg(F.min("entry_id").alias("a"),
                                         F.max("entry_id").alias("b")).first()
     mid = (row["a"] + row["b"]) // 2
-    jobs.upsert_users(spark, small, out, "late-half", (mid, row["b"]))
-    jobs.upsert_users(spark, small, out, "early-half", (row["a"], mid))
-    jobs.upsert_users(spark, small, out, "replay", (row["a"], row["b"]))
+    jobs.upsert_users(spark, small, out, (mid, row["b"]))
+    jobs.upsert_users(spark, small, out, (row["a"], mid))
+    jobs.upsert_users(spark, small, out, (row["a"], row["b"]))
     got = jobs.current_rows(spark, out).select(*cdc.USER_FIELDS, "applied_entry_id")
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(cdc.user_dim_upsert(spark, small))
 
@@ -45,11 +45,11 @@ def test_merging_a_batch_twice_changes_nothing(spark, small, tmp_path):
     table = str(tmp_path / "dau")
     batch = launch_rows(with_body(app_logs(spark, small).select("msg_offset", "recv_ms",
                                                                 "body")))
-    merges.merge_launches(spark, batch, table, "b1")
+    merges.merge_launches(batch, table)
     first = oracle.rows_of_spark(spark.read.schema(DAU_SCHEMA).parquet(table))
-    merges.merge_launches(spark, batch, table, "b2")
+    merges.merge_launches(batch, table)
     assert oracle.rows_of_spark(spark.read.schema(DAU_SCHEMA).parquet(table)) == first
-    assert not os.path.exists(table + "_staging/b1")
+    assert not os.listdir(table + "_staging")
 
 
 def test_subscription_filter(spark, small):
@@ -64,15 +64,15 @@ def test_a_key_that_moves_partition_leaves_no_stale_row(spark, tmp_path):
     table = str(tmp_path / "orders")
     first = spark.createDataFrame([("a", 1, 10, "2020-11-05"), ("b", 1, 20, "2020-11-06")], schema)
     merge_into_partitions(first, table, "create_date", ["id"], ["entry_id"], "last",
-                          str(tmp_path / "s1"), moved_keys=True)
+                          moved_keys=True)
     moved = spark.createDataFrame([("a", 2, 11, "2020-11-06")], schema)
     parts = merge_into_partitions(moved, table, "create_date", ["id"], ["entry_id"], "last",
-                                  str(tmp_path / "s2"), moved_keys=True)
+                                  moved_keys=True)
     assert sorted(parts) == ["2020-11-05", "2020-11-06"]
     rows = sorted(tuple(r) for r in read_partitioned(spark, table, first.schema)
                   .select("id", "amount", "create_date").collect())
     assert rows == [("a", 11, "2020-11-06"), ("b", 20, "2020-11-06")]
-    assert not os.path.exists(str(tmp_path / "s2"))
+    assert not os.listdir(table + "_staging")
 
 
 def test_seen_set_only_grows_and_ignores_repeats(spark, small, tmp_path):
@@ -83,8 +83,8 @@ def test_seen_set_only_grows_and_ignores_repeats(spark, small, tmp_path):
     raw = app_logs(spark, small).select("msg_offset", "recv_ms", "body")
     late = launch_rows(with_body(raw.where("msg_offset % 2 = 1")))
     early = launch_rows(with_body(raw.where("msg_offset % 2 = 0")))
-    for batch_id, launches in (("b1", late), ("b2", early), ("b3", late), ("b4", early)):
-        jobs.append_seen_devices(spark, launches, out, batch_id)
+    for launches in (late, early, late, early):
+        jobs.append_seen_devices(launches, out)
     got = spark.read.schema(SEEN_SCHEMA).parquet(out).select("log_date", "mid")
     assert got.count() == got.distinct().count()
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(devices.seen_device_table(spark,

@@ -13,7 +13,7 @@ def _rows(spark, rows):
 
 def _merge(spark, root, rows, **more):
     return tables.merge_into_partitions(_rows(spark, rows), f"{root}/t", "day", ["k"], ["v"], "last",
-                                        f"{root}/staging/b1", moved_keys=True, **more)
+                                        moved_keys=True, **more)
 
 
 def _table(spark, root):
@@ -33,6 +33,23 @@ def test_staging_of_a_stopped_swap_never_hides_a_later_batch(spark, tmp_path, mo
     assert _table(spark, root) == {("a", 40, "d2"), ("b", 1, "d1"), ("c", 1, "d2")}
 
 
+def test_rows_of_a_cleared_partition_come_back_with_any_later_merge(spark, tmp_path, monkeypatch):
+    """The swap stops after the old partition is gone; another batch goes on."""
+    root = str(tmp_path)
+    _merge(spark, root, [("a", 1, "d1"), ("b", 1, "d1"), ("c", 1, "d1")])
+
+    def clear_and_stop(spark, staging, table, part_col, schema):
+        tables._Fs(spark, table).delete(f"{table}/day=d1")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_install", clear_and_stop)
+        with pytest.raises(RuntimeError):
+            _merge(spark, root, [("a", 2, "d1")])
+    _merge(spark, root, [("z", 1, "d2")])
+    assert _table(spark, root) == {("a", 2, "d1"), ("b", 1, "d1"), ("c", 1, "d1"), ("z", 1, "d2")}
+
+
 def test_a_repeated_batch_still_names_the_partition_a_key_left(spark, tmp_path):
     root = str(tmp_path)
     journal = lambda run: os.path.join(root, "touched", "1", run)
@@ -43,7 +60,7 @@ def test_a_repeated_batch_still_names_the_partition_a_key_left(spark, tmp_path):
 
 def test_new_keys_after_a_stopped_append(spark, tmp_path, monkeypatch):
     root = str(tmp_path)
-    add = lambda rows: tables.append_new_keys(_rows(spark, rows), f"{root}/t", "day", ["k", "day"], f"{root}/staging/b1")
+    add = lambda rows: tables.append_new_keys(_rows(spark, rows), f"{root}/t", "day", ["k", "day"])
     add([("a", 1, "d1")])
     with monkeypatch.context() as m:
         m.setattr(tables._Fs, "move", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
