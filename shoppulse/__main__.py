@@ -15,6 +15,7 @@ import sys
 
 from shoppulse.session import build_session
 from shoppulse.streaming import cdc as scdc
+from shoppulse.streaming import live
 from shoppulse.streaming import logs as slogs
 from shoppulse.streaming import sales as ssales
 from shoppulse.streaming.common import DEFAULT_TRIGGER, await_all
@@ -28,6 +29,9 @@ STREAMS = {
         s, a.input, a.output, a.checkpoint, a.lateness, a.trigger, a.max_files),
     "event-windows": lambda s, a: slogs.run_event_counts_windowed(
         s, a.input, a.output, a.checkpoint, trigger=a.trigger, max_files_per_trigger=a.max_files),
+    "tables": lambda s, a: live.run_table_keepers(s, a.output, a.checkpoint, a.trigger, a.max_files),
+    "publish": lambda s, a: live.run_publishers(s, a.input, a.changes, a.output, a.checkpoint, a.trigger,
+                                                a.max_files),
     "relay": lambda s, a: scdc.run_cdc_order_relay(s, a.input, a.output, a.checkpoint, a.trigger,
                                                    a.format, a.max_files),
     "orders": lambda s, a: scdc.run_order_stream(s, a.input, a.output, a.checkpoint, a.trigger,
@@ -58,7 +62,8 @@ def main(argv: list[str] | None = None) -> int:
     sub = p.add_subparsers(dest="mode", required=True)
     st = sub.add_parser("stream")
     st.add_argument("job", choices=sorted(STREAMS))
-    st.add_argument("--input", required=True)
+    st.add_argument("--input", help="folder of raw messages or change entries; not for 'tables'")
+    st.add_argument("--changes", help="folder of change entries (publish)")
     st.add_argument("--output", required=True)
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--tables", help="raw-table folder (SKU catalogue for sale-detail)")

@@ -75,6 +75,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _Fs(spark, path).exists(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that a stream reads before its first file is there."""
+    fs = _Fs(spark, path)
+    fs.fs.mkdirs(fs.path(path))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table has data folders or files at ``path``."""
     return any(not n.startswith(("_", ".")) for n in _Fs(spark, path).children(path))

@@ -38,12 +38,13 @@ def subscribed(entry_df: DataFrame, pattern: str = r"shopdb\..*") -> DataFrame:
 
 
 def has_duplicate_names(image: Column) -> Column:
+    """Whether an image can't be read by name: a column name occurs twice or is null."""
     names = F.transform(image, lambda kv: kv["name"])
-    return F.size(F.array_distinct(names)) < F.size(names)
+    return (F.size(F.array_distinct(names)) < F.size(names)) | F.exists(names, lambda n: n.isNull())
 
 
 def as_map(image: Column) -> Column:
-    """Name-to-value map of an image; null when a name occurs twice."""
+    """Name-to-value map of an image; null when a name occurs twice or is null."""
     return F.when(~has_duplicate_names(image), F.map_from_entries(image))
 
 
@@ -70,16 +71,16 @@ def image_fields(image: Column, fields: list[str]) -> list[Column]:
 
 def relay_messages(entry_df: DataFrame) -> DataFrame:
     """Order-insert images as flat JSON messages (copies kept): entry_id,
-    row_no and value, one field per column, values as JSON strings or null."""
+    row_no, exec_ms and value, one field per column, values as JSON strings or null."""
     changes = table_changes(entry_df, "order_info", ["INSERT"])
     return (changes.where(~has_duplicate_names(F.col("after")))
-            .select("entry_id", "row_no",
+            .select("entry_id", "row_no", "exec_ms",
                     F.to_json(F.map_from_entries("after")).alias("value")))
 
 
 def cdc_order_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON message per inserted order row, as the capture client publishes it."""
-    return relay_messages(entries(spark, tables_dir)).distinct()
+    return relay_messages(entries(spark, tables_dir)).drop("exec_ms").distinct()
 
 
 def cdc_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from shoppulse.operators.tables import (append_new_keys, merge_into_partitions,
                                         read_partitioned, write_partitioned)
 from shoppulse.plans import cdc, devices, logs, orders, sales
 from shoppulse.plans.logs import DAU_COLUMNS, EARLIEST_LAUNCH_ORDER
-from shoppulse.sources.schemas import SEEN_SCHEMA
+from shoppulse.sources.schemas import DAU_SCHEMA
 
 # Hash buckets of tables keyed by an id without a date.
 BUCKETS = 64
@@ -59,17 +59,20 @@ def serving_day(spark: SparkSession, path: str, schema, date_col: str,
     return read_partitioned(spark, path, schema).where(F.col(date_col) == date)
 
 
-def read_seen_devices(spark: SparkSession, path: str, date: str) -> DataFrame:
-    """One day's already-counted devices (the partition for ``date`` only)."""
-    return (read_partitioned(spark, path, SEEN_SCHEMA)
-            .where(F.col("log_date") == date).select("mid"))
+def read_seen_devices(spark: SparkSession, dau_path: str, dates: list[str]) -> DataFrame:
+    """Devices already counted on some dates, ``log_date, mid, ts`` of the counted launch.
+    Only these dates' partitions and columns of the daily-active-device table are read."""
+    return (read_partitioned(spark, dau_path, DAU_SCHEMA)
+            .where(F.col("log_date").isin(dates)).select("log_date", "mid", "ts"))
 
 
 def drop_seen_devices(launches: DataFrame, seen: DataFrame) -> DataFrame:
-    """Launches of devices not yet counted on their day: an anti join on
-    (log_date, mid). Spark picks the join strategy from the seen set's
-    size, which grows with daily actives."""
-    return launches.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+    """Launches that can change who is counted when: those of devices not yet counted on
+    their day, and those no later than the counted launch. Equally early ones stay, so a
+    batch that is repeated after a stop still finishes what it had begun."""
+    counted = seen.select("log_date", "mid", F.col("ts").alias("counted_ts"))
+    return (launches.join(counted, ["log_date", "mid"], "left")
+            .where(F.col("counted_ts").isNull() | (F.col("ts") <= F.col("counted_ts"))).select(*launches.columns))
 
 
 def upsert_new_devices(launches: DataFrame, out: str) -> None:

@@ -28,6 +28,20 @@ def order_images(entry_df: DataFrame) -> DataFrame:
     changes = changes.where(~has_duplicate_names(F.col("after")))
     typed = changes.select("entry_id", "exec_ms", "row_no",
                            *image_fields(F.col("after"), ORDER_FIELDS))
+    return _with_reason(typed)
+
+
+def relayed_images(messages: DataFrame) -> DataFrame:
+    """The same from messages of the order topic: ``value`` is JSON text of an image with
+    the entry it came from."""
+    sent = F.from_json("value", "entry_id long, row_no int, exec_ms long, value string").alias("m")
+    columns = F.from_json("m.value", "map<string,string>").alias("columns")
+    rows = messages.select(sent).where("m.entry_id is not null").select("m.entry_id", "m.exec_ms", "m.row_no", columns)
+    return _with_reason(rows.select("entry_id", "exec_ms", "row_no",
+                                    *(F.col("columns")[f].alias(f) for f in ORDER_FIELDS)))
+
+
+def _with_reason(typed: DataFrame) -> DataFrame:
     reason = (F.when(F.col("id").isNull() | (F.col("id") == ""), F.lit("no_id"))
               .when(~wall_clock_valid(F.col("create_time")), F.lit("bad_create_time")))
     return typed.withColumn("reason", reason)

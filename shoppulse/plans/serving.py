@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions.times import calendar_day
-from shoppulse.operators.tables import read_partitioned
+from shoppulse.operators.tables import read_partitioned, table_exists
 from shoppulse.sources.schemas import DAU_SCHEMA, ORDER_TABLE_SCHEMA
 
 DEVICE_SCHEMA = "mid string, uid string, appid string, area string, os string, ch string, " \
@@ -52,6 +52,39 @@ def gmv_total(spark: SparkSession, orders_path: str, date: str) -> DataFrame:
             .agg(F.sum("total_amount").cast("double").alias("gmv")))
 
 
+def _by_day(hours: DataFrame, total: str, series: str) -> DataFrame:
+    """Hourly ``day, hour, value`` rows as one row per day: their sum and an hour-to-value map."""
+    filled = F.when(F.col("value").isNotNull(), F.struct("hour", F.col("value").cast("double")))
+    return hours.groupBy("day").agg(F.sum("value").alias(total),
+                                    F.map_from_entries(F.sort_array(F.collect_list(filled))).alias(series))
+
+
+def dashboard_days(spark: SparkSession, dau_path: str, devices_path: str,
+                   orders_path: str) -> DataFrame:
+    """What the dashboard shows for every day, from the stored tables alone.
+
+    ``dau``, ``new_mid`` and ``order_amount`` are the day's tiles, the amount null without
+    a readable one; ``dau_hours`` and ``order_amount_hours`` map the hours that have data.
+    A table that doesn't exist yet counts as empty.
+    """
+    def rows(path: str, schema) -> DataFrame:
+        return (read_partitioned(spark, path, schema) if table_exists(spark, path)
+                else spark.createDataFrame([], schema))
+
+    active = rows(dau_path, DAU_SCHEMA).groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
+    new = rows(devices_path, DEVICE_SCHEMA).groupBy(F.col("log_date").alias("day")).agg(F.count("*").alias("new_mid"))
+    orders = rows(orders_path, ORDER_TABLE_SCHEMA).groupBy(
+        F.col("create_date").alias("day"), F.col("create_hour").alias("hour"))
+    days = (_by_day(active.agg(F.count("*").alias("value")), "dau", "dau_hours").join(new, "day", "full")
+            .join(_by_day(orders.agg(F.sum("total_amount").alias("value")), "order_amount", "order_amount_hours"),
+                  "day", "full"))
+    no_hours = F.create_map().cast("map<string,double>")
+    return days.select("day", F.coalesce("dau", F.lit(0)).alias("dau"), F.coalesce("new_mid", F.lit(0)).alias("new_mid"),
+                       F.col("order_amount").cast("double").alias("order_amount"),
+                       F.coalesce("dau_hours", no_hours).alias("dau_hours"),
+                       F.coalesce("order_amount_hours", no_hours).alias("order_amount_hours"))
+
+
 def realtime_hours(spark: SparkSession, dau_path: str, orders_path: str, metric: str,
                    date: str) -> DataFrame:
     """Hourly values for ``date`` ('today') and the day before ('yesterday');

@@ -2,22 +2,23 @@
 
 A topic is a stream of unkeyed string messages. With ``bootstrap_servers``
 the Kafka source or sink is used (this needs Spark's Kafka connector on the
-classpath); otherwise the topic is the folder ``<root>/topic=<name>`` of
-JSON-lines text files, which the file sinks of the log collector write.
+classpath); otherwise all topics share the folder ``root`` of text files, one
+message a line and one subfolder a topic, which :func:`topic_sink` writes.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shoppulse.operators.tables import make_folder
+
 
 def topic_source(spark: SparkSession, topic: str, root: str | None = None,
                  bootstrap_servers: str | None = None,
-                 starting_offsets: str = "latest") -> DataFrame:
+                 starting_offsets: str = "latest",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame with one string column ``value`` per message.
 
     Kafka starts at ``starting_offsets`` when the query has no stored
@@ -28,7 +29,11 @@ def topic_source(spark: SparkSession, topic: str, root: str | None = None,
                 .option("kafka.bootstrap.servers", bootstrap_servers)
                 .option("subscribe", topic).option("startingOffsets", starting_offsets)
                 .load().select(F.col("value").cast("string").alias("value")))
-    return spark.readStream.text(os.path.join(root, f"topic={topic}"))
+    make_folder(spark, root)
+    lines = spark.readStream.schema("value string, topic string")
+    if max_files_per_trigger:
+        lines = lines.option("maxFilesPerTrigger", max_files_per_trigger)
+    return lines.text(root).where(F.col("topic") == topic).select("value")
 
 
 def topic_sink(df: DataFrame, checkpoint: str, topic_col: str = "topic",

@@ -20,7 +20,7 @@ from shoppulse.streaming.common import (AVAILABLE_NOW, DEFAULT_TRIGGER, await_al
 HOURLY_SCHEMA = "create_hour string, orders bigint, gmv double, create_date string"
 
 
-def _decoded(entries: DataFrame) -> DataFrame:
+def decoded(entries: DataFrame) -> DataFrame:
     """Entries that decoded: a feed position and an entry type are present."""
     return entries.where(F.col("entry_id").isNotNull() & F.col("entry_type").isNotNull())
 
@@ -34,14 +34,14 @@ def run_cdc_order_relay(spark: SparkSession, input_path: str, output_path: str,
 
     A copy may come at any time, so the state keeps every (entry_id, row_no).
     """
-    src = _decoded(binlog_stream(spark, input_path, fmt, max_files_per_trigger))
-    msgs = relay_messages(src).dropDuplicates(["entry_id", "row_no"])
+    src = decoded(binlog_stream(spark, input_path, fmt, max_files_per_trigger))
+    msgs = relay_messages(src).drop("exec_ms").dropDuplicates(["entry_id", "row_no"])
     writer = (msgs.writeStream.format("json").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint_path))
     return with_trigger(writer, trigger).start()
 
 
-def _write_rejects(images: DataFrame, output_path: str, batch_id: int) -> None:
+def write_rejects(images: DataFrame, output_path: str, batch_id: int) -> None:
     (images.where(F.col("reason").isNotNull())
      .select("entry_id", "row_no", "id", "reason")
      .write.mode("overwrite").partitionBy("reason")
@@ -61,8 +61,8 @@ def run_order_stream(spark: SparkSession, input_path: str, output_path: str,
     table = os.path.join(output_path, "orders")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        images = order_images(_decoded(batch)).persist()
-        _write_rejects(images, output_path, batch_id)
+        images = order_images(decoded(batch)).persist()
+        write_rejects(images, output_path, batch_id)
         merge_orders(typed_orders(images), table)
         images.unpersist()
 
@@ -93,7 +93,7 @@ def run_stream_gmv_hourly(spark: SparkSession, input_path: str, output_path: str
     hourly = os.path.join(output_path, "hourly")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        images = order_images(_decoded(batch))
+        images = order_images(decoded(batch))
         journal = os.path.join(output_path, "_touched", str(batch_id), uuid.uuid4().hex)
         dates = merge_orders(typed_orders(images), table, journal)
         if not dates:

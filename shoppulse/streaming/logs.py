@@ -20,10 +20,11 @@ from shoppulse.streaming.common import (AVAILABLE_NOW, DEFAULT_TRIGGER, app_log_
 
 def run_log_collector(spark: SparkSession, input_path: str, output_path: str,
                       checkpoint_path: str, trigger: str = DEFAULT_TRIGGER,
-                      max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                      max_files_per_trigger: int | None = None,
+                      reasons: tuple[str, ...] = ("not_json",)) -> list[StreamingQuery]:
     """Stamp each message with its receive time, archive it as text by UTC
-    day, route it to the startup or event topic, and quarantine bodies that
-    are not JSON objects.
+    day, route it to the startup or event topic, and quarantine messages
+    with one of ``reasons``, by default bodies that are not JSON objects.
 
     Outputs under ``output_path``: ``archive/log_date=.../`` and
     ``topics/topic=.../`` (JSON lines, the same stamp in both) and
@@ -34,7 +35,7 @@ def run_log_collector(spark: SparkSession, input_path: str, output_path: str,
     """
     src = with_body(app_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger))
     stamped = collected(src).dropDuplicates(["msg_offset"])
-    bad = rejects(src).where(F.col("reason") == "not_json").dropDuplicates(["msg_offset"])
+    bad = rejects(src).where(F.col("reason").isin(*reasons)).dropDuplicates(["msg_offset"])
     sinks = [
         (stamped.select("value", "log_date"), "text", "archive", "log_date"),
         (stamped.select("value", "topic"), "text", "topics", "topic"),
