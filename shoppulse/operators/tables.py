@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoppulse.operators.keyed import first_per_key, last_per_key
+from shoppulse.session import scratch_path
 
 _DONE = "_STAGED"
 _MERGED = "_MERGED"
@@ -91,6 +92,14 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     _Fs(spark, path).delete(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the session's checkpoint folder and read it back, so that
+    later steps don't compute it again."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def next_version(spark: SparkSession, table_path: str, column: str) -> int:
     """A number above all in ``column`` of a table: what is merged later counts as newer,
     also after a stream starts over and counts its batches from 0 again."""

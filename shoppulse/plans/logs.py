@@ -120,6 +120,17 @@ def event_rows(msgs: DataFrame) -> DataFrame:
                     utc_hour(F.col("recv_ms")).alias("log_hour")))
 
 
+def activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One narrow row per usable message of either kind, parsed once: msg_offset, mid,
+    uid, ts, ``launched`` (null for events), and an event's evid and pgid."""
+    f = F.col("f")
+    launched = F.coalesce(f["type"] == "startup", F.lit(False))
+    return (_with_fields(parsed_messages(spark, tables_dir)).where(f.isNotNull() & _mid_text(f).isNotNull())
+            .select("msg_offset", _mid_text(f).alias("mid"), f["uid"].alias("uid"), F.col("recv_ms").alias("ts"),
+                    F.when(launched, True).alias("launched"), F.when(~launched, f["evid"]).alias("evid"),
+                    F.when(~launched, _int_value(f["pgid"])).alias("pgid")).distinct())
+
+
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event rows, copies kept."""
     return event_rows(parsed_messages(spark, tables_dir))
