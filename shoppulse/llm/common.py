@@ -81,6 +81,14 @@ def row_key(df: DataFrame, *columns: str) -> Column:
                       *(F.col(quoted(c)).isNull() for c in columns))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def quoted(name: str) -> str:
     """``name`` as Spark reads it in an expression, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

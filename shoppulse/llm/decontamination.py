@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import quoted, row_key, sized, stored
+from shoppulse.llm.common import free_name, quoted, row_key, sized, stored
 
 #: Word positions that each seed looks at: one hits whichever words of a window are changed, up to its agreement.
 SEEDS = ((0, 1, 3, 4, 6), (0, 2, 3, 4, 7), (0, 1, 5, 6, 7))
@@ -108,7 +108,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item_key: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
+    """``docs`` without the documents that contain a benchmark item; all columns are kept as they are."""
     leaks = find_leaks(docs, benchmark, key, text, item_key, item_text)
-    leaked = stored(leaks.select(F.col("row_key").alias("leaked_row")).distinct(), "leaks")
-    return docs.join(sized(leaked, 16), row_key(docs, key, text) == F.col("leaked_row"), "left_anti")
+    leaked_row = free_name(docs, "leaked_row")
+    leaked = stored(leaks.select(F.col("row_key").alias(leaked_row)).distinct(), "leaks")
+    return docs.join(sized(leaked, 16), row_key(docs, key, text) == F.col(leaked_row), "left_anti")

@@ -7,11 +7,11 @@ of log probabilities per language, so a text looks every n-gram up once.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,9 @@ ORDER, DISCOUNT = 4, 0.75
 #: Share of rightly named calibration texts that a score must not reject.
 ACCEPTED = 0.995
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: From here on a score is trusted, however well the calibration texts did.
+CLEAR = 0.99
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _letters_only() -> np.ndarray:
@@ -38,10 +40,15 @@ _FOLDED = _letters_only()
 def ngrams(text: str) -> np.ndarray:
     """Hashes of the four characters that end at each character of a whole text.
 
-    A hash holds the low 16 bits of each character. Runs of other characters
-    than letters count as one space, and the text begins after spaces.
+    A hash holds 16 bits of each character. Runs of other characters than
+    letters count as one space, and the text begins after spaces.
     """
-    codes = _FOLDED[np.frombuffer(text.encode("utf-16-le", "surrogatepass"), np.uint16)]
+    whole = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    far = whole > 0xFFFF
+    codes = _FOLDED[np.where(far, 32, whole)]
+    for code in np.unique(whole[far]).tolist():
+        if chr(code).isalpha():  # folded into the private-use range, which holds no letters
+            codes[whole == code] = 0xE000 + ord(chr(code).lower()) % 6400
     codes = np.concatenate([np.full(ORDER - 1, 32, np.uint64), codes, [np.uint64(32)]])
     space = codes == 32
     codes = codes[np.r_[np.ones(ORDER - 1, bool), ~(space[ORDER - 1:] & space[ORDER - 2:-1])]]
@@ -128,7 +135,8 @@ class LanguageModels:
         self.sharpness = float(tries[int(np.argmin(loss))])
         right = entropies.argmin(1) == truth
         if right.any():
-            self.least = float(np.quantile(_softmin(entropies[right] * self.sharpness).max(1), 1 - ACCEPTED))
+            least = np.quantile(_softmin(entropies[right] * self.sharpness).max(1), 1 - ACCEPTED)
+            self.least = min(float(least), CLEAR)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score between 0 and 1, and whether the score is high enough to trust."""
@@ -147,9 +155,10 @@ def _softmin(x: np.ndarray) -> np.ndarray:
 
 def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                   max_labelled: int = MAX_LABELLED) -> LanguageModels:
-    """Learn from at most ``max_labelled`` rows with a text and a language, chosen by a hash of their key."""
+    """Learn from at most ``max_labelled`` rows with a language and a letter in their text,
+    chosen by a hash of their key."""
     order = F.xxhash64(F.col(quoted(key)).cast("string"))
-    rows = docs.where(F.col(quoted(text)).isNotNull() & F.col(quoted(lang)).isNotNull()).select(
+    rows = docs.where(F.col(quoted(text)).rlike(r"\p{L}") & F.col(quoted(lang)).isNotNull()).select(
         F.col(quoted(key)).alias("key"), order.alias("place"), F.col(quoted(lang)).alias("lang"),
         F.col(quoted(text)).alias("text"))
     chosen = rows.select("key", "place").where("key is not null").distinct().orderBy("place", "key").limit(max_labelled)

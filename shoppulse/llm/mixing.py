@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import WORD, quoted, row_key, stored, with_added
+from shoppulse.llm.common import WORD, packed, quoted, row_key, stored, unpacked
 
 #: Weights that sources take in turn, in the order of their names.
 WEIGHTS = (3, 1, 2)
@@ -45,39 +45,48 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
     left = (F.sum("source_size").over(everything) * F.lit(float(total))
             - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
     weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
-    levels = weighed.withColumn("fill", fill).withColumn("level", left / weight_left)
-    level = F.min(F.when(F.col("level") <= F.col("fill"), F.struct("fill", "level"))).over(everything)
+    place = F.row_number().over(Window.orderBy(fill, F.col("source").asc_nulls_last()))
+    levels = weighed.withColumn("fill", fill).withColumn("place", place).withColumn("level", left / weight_left)
+    # The first source below its cap sets the level for all that follow, ties in order of their names.
+    level = F.min(F.when(F.col("level") <= F.col("fill"), F.struct("place", "level"))).over(everything)
     target = F.coalesce(F.least(F.col("cap"), level["level"] * F.col("weight")), F.col("cap"))
     return levels.select("source", "source_size", target.alias("target")).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0))
 
 
+def _planned(docs: DataFrame, key: str, source: str, text: str, seed: int, **shares) -> DataFrame:
+    """Each row of ``docs`` as struct ``row``, with its ``size`` and ``copies`` and its source's ``plan``."""
+    sizes = docs.groupBy(F.col(quoted(source)).alias("source")).agg(
+        F.sum(word_count(F.col(quoted(text)))).alias("source_size"))
+    plan = stored(source_targets(sizes, **shares), "mix").select(F.col("source").alias("name"), F.struct("*").alias("plan"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_key(docs, key, text)), 11) / float(1 << 53)
+    rows = docs.select(packed(docs).alias("row"), F.col(quoted(source)).alias("source"), draw.alias("draw"),
+                       word_count(F.col(quoted(text))).alias("size"))
+    rate = F.col("plan.rate")
+    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("name"))).select(
+        "row", "size", "plan", copies.cast("long").alias("copies"))
+
+
 def with_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
                 seed: int = 17, **shares) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` words.
 
-    Null is a source of its own and comes last. Rows that repeat key and text
-    are taken equally often. ``shares`` go to :func:`source_targets`.
+    Columns of these names are replaced, all others kept. Null is a source of its own and
+    comes last. Rows that repeat key and text are taken equally often. ``shares`` go to
+    :func:`source_targets`.
     """
-    sizes = docs.groupBy(F.col(quoted(source)).alias("source")).agg(
-        F.sum(word_count(F.col(quoted(text)))).alias("source_size"))
-    plan = stored(source_targets(sizes, **shares), "mix").select(F.struct("*").alias("plan"))
-    joined = docs.join(plan, F.col(quoted(source)).eqNullSafe(F.col("plan.source")))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_key(docs, key, text)), 11) / float(1 << 53)
-    rate = F.col("plan.rate")
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
-    size = word_count(F.col(quoted(text)))
-    counted = joined.withColumn("plan", F.struct("plan.*", size.alias("size"), copies.alias("copies")))
-    added = with_added(counted, {
-        "size": F.col("plan.size"), "source_size": F.col("plan.source_size"),
-        "target": F.col("plan.target"), "copies": F.col("plan.copies"),
-        "taken": F.col("plan.size") * F.col("plan.copies")})
-    return added.drop("plan")
+    return unpacked(_planned(docs, key, source, text, seed, **shares), "row", {
+        "size": F.col("size"), "source_size": F.col("plan.source_size"), "target": F.col("plan.target"),
+        "copies": F.col("copies"), "taken": F.col("size") * F.col("copies")})
 
 
 def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
         seed: int = 17, **shares) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with the number of its ``copy``."""
-    taken = with_copies(docs, key, source, text, seed, **shares)
-    rows = taken.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return rows.select(*(F.col(quoted(c)) for c in docs.columns if c.lower() != "copy"), "copy")
+    """The mix itself: each document as often as it is taken, with the number of its ``copy``.
+
+    That column replaces one of its name; all others are kept as they are.
+    """
+    taken = _planned(docs, key, source, text, seed, **shares).where("copies > 0")
+    rows = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return unpacked(rows, "row", {"copy": F.col("copy")})

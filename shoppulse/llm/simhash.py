@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import quoted, row_key, sized, stored
+from shoppulse.llm.common import free_name, quoted, row_key, sized, stored
 from shoppulse.operators.graph import connected_components
 
 #: Words of a shingle, and bits in which fingerprints of near duplicates may differ.
@@ -211,11 +211,13 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """``docs`` with one document of each component: the one with the smallest key.
 
     Rows that repeat both the key and the text of the document that stays, stay too.
+    All columns are kept as they are, whatever their names.
     """
     same = row_key(docs, key, text)
     rows = stored(docs.select(F.col(quoted(key)).alias("key"), same.alias("same"),
                               simhash(F.col(quoted(text)), size).alias("node")), "simhash")
     best = _labelled(rows, max_bits).groupBy("component").agg(
         F.min(F.struct(F.col("key").isNull(), "key", "same")).alias("best"))
-    keep = stored(best.select(F.col("best.same").alias("kept_row")).distinct(), "simhash")
-    return docs.join(sized(keep, 16), same == F.col("kept_row"), "left_semi")
+    kept = free_name(docs, "kept_row")
+    keep = stored(best.select(F.col("best.same").alias(kept)).distinct(), "simhash")
+    return docs.join(sized(keep, 16), same == F.col(kept), "left_semi")

@@ -47,7 +47,30 @@ _ROLES = _COMMENTS | frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent contentinfo "
     "cookie cookies menu nav navbar navigation newsletter notice pager pagination popup promo promoted "
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that say nothing about what a branch holds. Only beside these does a role word count:
+#: "share-buttons" names furniture, "share-price" doesn't.
+_LAYOUT = frozenset(
+    "area articles bar block bottom box btn button buttons col column container content footer form group "
+    "header inner item items left link links list main module outer panel post posts right section site "
+    "slot stories top unit wrap wrapper".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Comments, document types and other declarations; one that never ends takes the rest of the page.
+_DECLARATION = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<!\[CDATA\[.*?(?:\]\]>|\Z)|"
+                          r"<!doctype[^>\[]*(?:\[[^\]]*\]\s*)?(?:>|\Z)|<![^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+#: Block elements nested deeper than this belong to the branch above them.
+DEEPEST = 50
+#: An article this small against the text around it is not what the page is about.
+TEASER = 0.1
+
+
+def _words(value: str | None) -> set[str]:
+    """The words of a class, id or role; a name that only contains a role word stays whole."""
+    out: set[str] = set()
+    for name in (value or "").split():
+        words = {w.lower() for w in _NAME.findall(name)}
+        out |= {"-".join(sorted(words))} if words & _ROLES and not words <= _ROLES | _LAYOUT else words
+    return out
 
 
 class _Page(HTMLParser):
@@ -55,7 +78,7 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, label, hidden
+        self.open: list[tuple[str, tuple[str, ...], bool]] = []  # tag, path of blocks down to it, hidden
         self.blocks: list[tuple[tuple[str, ...], str]] = []
         self.children: dict[tuple[str, ...], list[str]] = {}
         self.text: list[str] = []
@@ -66,8 +89,14 @@ class _Page(HTMLParser):
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers aren't needed
 
+    def parse_html_declaration(self, i: int) -> int:
+        return _DECLARATION.match(self.rawdata, i).end()
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return self.parse_html_declaration(i)
+
     def _path(self) -> tuple[str, ...]:
-        return tuple(label for tag, label, _ in self.open if tag in _BLOCK)
+        return self.open[-1][1] if self.open else ()
 
     def _end_block(self) -> None:
         if self.text:
@@ -96,14 +125,17 @@ class _Page(HTMLParser):
             return
         given, label = dict(attrs), tag
         if given:
-            words = {a: {w.lower() for w in _NAME.findall(str(given.get(a) or ""))} for a in ("class", "id", "role")}
+            words = {a: _words(given.get(a)) for a in ("class", "id", "role")}
             if tag in _ANCHORED and not (tag == "section" and words["id"] <= _COMMENT_IDS):
                 words["id"] = set()
             label = ".".join([tag, *sorted(set().union(*words.values()))])
+        path = self._path()
         if tag in _BLOCK:
-            self.children.setdefault(self._path(), []).append(label)
-        hidden = tag in _HIDDEN or "hidden" in given or given.get("aria-hidden") == "true"
-        self.open.append((tag, label, hidden or bool(self.open and self.open[-1][2])))
+            self.children.setdefault(path, []).append(label)
+            path = path if len(path) >= DEEPEST else (*path, label)
+        hidden = (tag in _HIDDEN or "hidden" in given or given.get("aria-hidden") == "true"
+                  or bool(_NOT_SHOWN.search(given.get("style") or "")))
+        self.open.append((tag, path, hidden or bool(self.open and self.open[-1][2])))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -161,15 +193,21 @@ def _declared(path: tuple[str, ...], sizes: dict[tuple[str, ...], int],
 
 def _undeclared_or_article(blocks: list[tuple[tuple[str, ...], str]],
                            roles: dict[tuple[str, ...], bool | None]) -> list[tuple[tuple[str, ...], str]]:
-    """Blocks of the declared article, or of a page without one all that aren't declared furniture."""
-    wanted = True if any(roles[path] for path, _ in blocks) else None
-    return [(path, text) for path, text in blocks if roles[path] is wanted]
+    """Blocks of the declared article; of a page without one, all that aren't declared furniture.
+
+    Articles with less than a :data:`TEASER` of the text that is declared neither way stand
+    beside the main text, and then both count.
+    """
+    sizes = {role: sum(len(text) for path, text in blocks if roles[path] is role) for role in (True, None)}
+    wanted = (True,) if sizes[True] and sizes[True] >= TEASER * sizes[None] else (True, None)
+    return [(path, text) for path, text in blocks if roles[path] in wanted]
 
 
 def main_text(html: str | None, cut: set[str]) -> str:
     """Blocks of a page outside furniture and ``cut`` branches, joined by empty lines.
 
-    Where a page declares its article, text outside it is furniture.
+    Where a page declares its article, text outside it is furniture, unless the article is a mere teaser.
+    Any markup is read as far as it can be: what a broken tag or comment spoils is left out.
     """
     if not html:
         return ""

@@ -56,3 +56,20 @@ def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     models = language_id.fit_languages(docs)
     assert language_id.with_language(docs, models).first()["language"]["lang"] == "und"
+
+
+def test_texts_without_letters_teach_nothing(spark):
+    rows = [(i, t, lang) for i in range(300) for t, lang in [(f"the cat sat on the mat {i}", "en"), (f"der hund lief nach haus {i}", "de")]]
+    docs = spark.createDataFrame([(n, t, lang) for n, (_, t, lang) in enumerate(rows)], "doc_id long, text string, lang string")
+    empty = spark.createDataFrame([(5000 + i, ["", "123", "\u00bd \u00b2"][i % 3], "en") for i in range(40)], docs.schema)
+    texts = ["the cat sat", "der hund lief", "\U0001D4D7\U0001D4EE\U0001D4F5", "\u00bd \u00b2 \u2460", "", None]
+    plain, mixed = (language_id.fit_languages(d) for d in (docs, docs.unionByName(empty)))
+    found = [plain.predict(t) for t in texts]
+    assert found == [mixed.predict(t) for t in texts]
+    assert [f[0] for f in found[:2]] == ["en", "de"] and found[0][2] and found[1][2]
+    assert 0 <= found[2][1] <= 1 and [f[0] for f in found[3:]] == ["und"] * 3
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert language_id.with_language(docs, language_id.fit_languages(docs)).count() == 0

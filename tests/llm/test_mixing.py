@@ -21,7 +21,8 @@ def _slow_targets(sizes, weights=(3, 1, 2), total=1.5, most=2.0):
 
 
 @pytest.mark.parametrize("sizes", [
-    {"a": 1000, "b": 10, "c": 500, None: 70}, {"a": 5}, {"é": 9, "z": 100, "Z": 40, "": 3, "y": 0}])
+    {"a": 1000, "b": 10, "c": 500, None: 70}, {"a": 5}, {"é": 9, "z": 100, "Z": 40, "": 3, "y": 0},
+    dict.fromkeys("abcdef", 100), {"a": 300, "b": 100, "c": 200}, {c: 30 * (i % 3 + 1) for i, c in enumerate("abcdefghijk")}])
 def test_targets_share_the_excess(spark, sizes):
     df = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(df).collect()}
@@ -47,3 +48,12 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixed.columns == [*docs.columns, "copy"]
     assert mixed.count() == sum(r["copies"] for r in out)
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_columns_keep_their_values_whatever_their_names(spark):
+    names = ["plan", "size", "target", "copies", "taken", "row", "draw", "Source_Size"]
+    docs = spark.createDataFrame([(i, "a b", "s", *names) for i in range(20)],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    mixed = mixing.mix(docs)
+    assert mixed.columns == [*docs.columns, "copy"]
+    assert {tuple(r)[3:-1] for r in mixed.collect()} == {tuple(names)}

@@ -86,3 +86,8 @@ def test_components_with_the_same_smallest_key_keep_one_document_each(spark):
     rows = [(None, texts[0]), (None, texts[0] + " tail"), (None, texts[1]), (3, texts[2]), (3, texts[3])]
     kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["text"][0], r["doc_id"]) for r in kept) == [("a", None), ("b", None), ("c", 3), ("d", 3)]
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x"), (2, "a b c d", "y")], "doc_id long, text string, kept_row string")
+    assert [tuple(r) for r in simhash.drop_near_copies(docs).collect()] == [(1, "a b c d", "x")]

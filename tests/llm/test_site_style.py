@@ -1,6 +1,10 @@
 import random
+import time
+
+import pytest
 
 from shoppulse.llm import site_style
+from shoppulse.llm.site_style import main_text
 
 
 def _text(seed, n=12):
@@ -66,3 +70,24 @@ def test_copies_with_changing_adverts_are_no_evidence(spark):
         (i, f"http://d.example/{i}", f'<div class="ad">{_text(100 + i)}</div><article><p>{text}</p></article>')
         for i, text in enumerate(texts)], "page_id long, url string, html string")
     assert {r["page_id"]: r["text"] for r in site_style.with_main_text(pages).collect()} == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize("inside, kept", [
+    ('<p class="share-price">X</p>', True), ('<div class="social-sciences">X</div>', True),
+    ('<h2 class="related-work">X</h2>', True), ('<table class="widget-sales"><tr><td>X</table>', True),
+    ('<div class="related-posts">X</div>', False), ('<div style="display: none">X</div>', False),
+    ("<![foo[ X", False), ("<!-- y <p>X", False), ("<![> <p>X", True)])
+def test_names_and_broken_markup_inside_an_article(inside, kept):
+    text = main_text(f"<!DOCTYPE html [<!ENTITY a 'b'>]><article><p>What the page is about.</p>{inside}</article>", set())
+    assert text == "What the page is about." + "\n\nX" * kept
+
+
+def test_a_teaser_does_not_hide_the_main_text():
+    text = "All that the page has to say. " * 20
+    assert text.strip() in main_text(f"<div>{text}</div><article>More</article>", set())
+
+
+def test_time_grows_with_the_page_not_its_depth():
+    start = time.process_time()
+    assert main_text("<div>x" * 5000, set()).count("x") == 5000
+    assert time.process_time() - start < 10
