@@ -15,7 +15,7 @@ import sys
 
 from shoppulse.session import build_session
 from shoppulse.streaming import cdc as scdc
-from shoppulse.streaming import live
+from shoppulse.streaming import abuse, live
 from shoppulse.streaming import logs as slogs
 from shoppulse.streaming import sales as ssales
 from shoppulse.streaming.common import DEFAULT_TRIGGER, await_all
@@ -29,6 +29,8 @@ STREAMS = {
         s, a.input, a.output, a.checkpoint, a.lateness, a.trigger, a.max_files),
     "event-windows": lambda s, a: slogs.run_event_counts_windowed(
         s, a.input, a.output, a.checkpoint, trigger=a.trigger, max_files_per_trigger=a.max_files),
+    "coupon-abuse": lambda s, a: abuse.run_coupon_abuse(s, a.input, a.output, a.checkpoint, trigger=a.trigger,
+                                                        max_files_per_trigger=a.max_files),
     "tables": lambda s, a: live.run_table_keepers(s, a.output, a.checkpoint, a.trigger, a.max_files),
     "publish": lambda s, a: live.run_publishers(s, a.input, a.changes, a.output, a.checkpoint, a.trigger,
                                                 a.max_files),

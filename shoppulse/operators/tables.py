@@ -27,6 +27,8 @@ _DONE = "_STAGED"
 _MERGED = "_MERGED"
 _PARTS = "_PARTS"
 _NAMES = "_NAMES"
+#: Hash buckets of the index from keys to partitions.
+INDEX_BUCKETS = 64
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -167,6 +169,36 @@ def _with_staged(updates: DataFrame, staged: list[str]) -> DataFrame:
     return updates
 
 
+def _bucketed(df: DataFrame, keys: Sequence[str], part_col: str) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(INDEX_BUCKETS)).cast("int")
+    return df.select(*keys, F.col(part_col).alias("held_in"), bucket.alias("key_bucket"))
+
+
+def _partitions_of(batch: DataFrame, table_path: str, part_col: str, keys: Sequence[str]) -> set:
+    """Partitions that hold or once held the keys of ``batch``, whose own are noted as well.
+
+    The index has a row per key and partition in hash buckets of the keys. It is written
+    before the table changes, so it may name a partition too many but never one too few.
+    A table without an index gets one from its key columns.
+    """
+    spark = batch.sparkSession
+    index = table_path.rstrip("/") + "_index"
+    rows = _bucketed(batch, keys, part_col)
+    if not table_exists(spark, index):
+        rows = rows.unionByName(_bucketed(read_partitioned(spark, table_path, batch.schema), keys, part_col))
+    names = [*keys, "held_in", "key_bucket"]
+    append_new_keys(rows, index, "key_bucket", names)
+    return {r[0] for r in _index_rows(batch, index, keys, part_col).select("held_in").distinct().collect()}
+
+
+def _index_rows(batch: DataFrame, index: str, keys: Sequence[str], part_col: str) -> DataFrame:
+    """Index rows of the keys of ``batch``, from their buckets alone."""
+    wanted = _bucketed(batch, keys, part_col)
+    buckets = [r[0] for r in wanted.select("key_bucket").distinct().collect()]
+    held = read_partitioned(batch.sparkSession, index, wanted.schema).where(F.col("key_bucket").isin(buckets))
+    return held.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
                           keys: Sequence[str], order: Sequence[str], keep: str,
                           moved_keys: bool = False,
@@ -178,7 +210,8 @@ def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
     (``keep='last'``) ``order`` tuple among the table and the batch wins.
     With ``moved_keys`` a key may change partition (an order re-inserted with
     another date): partitions holding the batch's keys are rewritten too,
-    found from the table's key and partition columns only. With
+    found from an index beside the table, of which only the buckets of the
+    batch's keys are read. With
     ``journal_path`` the values are also noted in that file before the table
     changes, and those in files beside it, which interrupted runs left, are
     returned as well: a repeated batch still knows what it had touched.
@@ -205,9 +238,7 @@ def merge_into_partitions(updates: DataFrame, table_path: str, part_col: str,
     batch = pick(updates, keys, order)
     touched = {r[0] for r in updates.select(part_col).distinct().collect()}
     if moved_keys:
-        current = read_partitioned(spark, table_path, schema).select(*keys, part_col)
-        old = current.join(updates.select(*keys).distinct(), list(keys), "left_semi")
-        touched |= {r[0] for r in old.select(part_col).distinct().collect()}
+        touched |= _partitions_of(batch, table_path, part_col, keys)
     merged = batch
     if touched:
         cond = F.col(part_col).isin([v for v in touched if v is not None])

@@ -3,7 +3,7 @@ upserts. Each takes the raw-table folder and an output path."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators.tables import (append_new_keys, merge_into_partitions,
@@ -16,7 +16,8 @@ from shoppulse.sources.schemas import DAU_SCHEMA
 BUCKETS = 64
 
 
-def _bucket(col: str):
+def bucket_of(col: str) -> Column:
+    """The hash bucket of a key."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
@@ -78,7 +79,7 @@ def drop_seen_devices(launches: DataFrame, seen: DataFrame) -> DataFrame:
 def upsert_new_devices(launches: DataFrame, out: str) -> None:
     """Upsert each device's earliest launch ever into the device table
     (bucketed by mid); a late launch that is earlier replaces the row."""
-    rows = (launches.select(*DAU_COLUMNS).withColumn("bucket", _bucket("mid")))
+    rows = (launches.select(*DAU_COLUMNS).withColumn("bucket", bucket_of("mid")))
     merge_into_partitions(rows, out, "bucket", ["mid"], EARLIEST_LAUNCH_ORDER, "first")
 
 
@@ -95,7 +96,7 @@ def upsert_changes(spark: SparkSession, tables_dir: str, table: str, fields: lis
     image = F.when(F.col("event_type") == "DELETE", F.col("before")).otherwise(F.col("after"))
     rows = (changes.select("entry_id", "row_no", "event_type", *cdc.image_fields(image, fields))
             .where(F.col("id").isNotNull() & (F.col("id") != ""))
-            .withColumn("bucket", _bucket("id")))
+            .withColumn("bucket", bucket_of("id")))
     merge_into_partitions(rows, out, "bucket", ["id"], ["entry_id", "row_no"], "last")
 
 

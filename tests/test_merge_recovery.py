@@ -70,3 +70,13 @@ def test_new_keys_after_a_stopped_append(spark, tmp_path, monkeypatch):
     add([("b", 1, "d1")])
     got = spark.read.schema("k string, day string").parquet(f"{root}/t").collect()
     assert sorted(r["k"] for r in got) == ["a", "b", "c"]
+
+
+def test_a_merge_reads_only_the_index_buckets_of_its_keys(spark, tmp_path):
+    root = str(tmp_path)
+    _merge(spark, root, [(f"k{i}", 1, f"d{i % 3}") for i in range(500)])
+    assert set(_merge(spark, root, [("k4", 2, "d9")])) == {"d1", "d9"}
+    assert set(_merge(spark, root, [("k4", 3, "d2")])) == {"d1", "d2", "d9"}  # where it was before counts too
+    assert ("k4", 3, "d2") in _table(spark, root) and len(_table(spark, root)) == 500
+    plan = tables._index_rows(_rows(spark, [("k4", 1, "d1")]), f"{root}/t_index", ["k"], "day")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(key_bucket" in plan
