@@ -28,7 +28,7 @@ _MERGED = "_MERGED"
 _PARTS = "_PARTS"
 _NAMES = "_NAMES"
 #: Hash buckets of the index from keys to partitions.
-INDEX_BUCKETS = 64
+INDEX_BUCKETS = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
