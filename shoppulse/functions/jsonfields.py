@@ -30,6 +30,19 @@ def parse_object(body: Column) -> Column:
     return F.when(shaped, F.try_variant_get(alone, "$[0]", "variant"))
 
 
+def has_long_number(body: Column) -> Column:
+    """Whether a number in the text may read differently once parsed: one with a
+    fraction, an exponent, a negative zero or more than 17 digits."""
+    return body.rlike(rf"[:,\[]{_WS}(?:-0|-?[0-9]+[.eE]|-?[0-9]{{18}})")
+
+
+def with_quoted_numbers(body: Column) -> Column:
+    """JSON text with every number as a string of its digits. Each match begins where
+    the one before ended and steps over whole strings, so text is left alone."""
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    return F.regexp_replace(body, rf'\G((?:[^"0-9-]++|{string})*+)(-?[0-9][-+0-9.eE]*+)', '$1"$2"')
+
+
 def _path(name: str) -> str:
     return f"$['{name}']"
 

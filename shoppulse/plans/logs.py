@@ -52,6 +52,12 @@ def _with_fields(msgs: DataFrame) -> DataFrame:
     return fenced(msgs, "f", F.try_variant_get(F.col("v"), "$", _FIELDS))
 
 
+def _text(name: str) -> Column:
+    """A field as text; a number keeps its digits as sent, such as the last zero of 1.50."""
+    sent = F.from_json(J.with_quoted_numbers(F.col("body")), f"{name} string")[name]
+    return F.when(J.has_long_number(F.col("body")) & sent.rlike(r"^-?[0-9]"), sent).otherwise(F.col("f")[name])
+
+
 def _mid_text(f: Column) -> Column:
     """mid when it is a non-empty JSON string, else null."""
     text = F.try_variant_get(f["mid"], "$", "string")
@@ -88,7 +94,7 @@ def launch_rows(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
             .where(f.isNotNull() & F.coalesce(f["type"] == "startup", F.lit(False))
                    & _mid_text(f).isNotNull())
             .select("msg_offset", _mid_text(f).alias("mid"),
-                    *[f[c].alias(c) for c in LAUNCH_TEXT_FIELDS if c != "mid"],
+                    *[_text(c).alias(c) for c in LAUNCH_TEXT_FIELDS if c != "mid"],
                     F.col("recv_ms").alias("ts"), log_date.alias("log_date"),
                     log_hour.alias("log_hour")))
 
@@ -113,7 +119,7 @@ def event_rows(msgs: DataFrame) -> DataFrame:
             .where(f.isNotNull() & ~F.coalesce(f["type"] == "startup", F.lit(False))
                    & _mid_text(f).isNotNull())
             .select("msg_offset", _mid_text(f).alias("mid"),
-                    *[f[c].alias(c) for c in EVENT_TEXT_FIELDS if c != "mid"],
+                    *[_text(c).alias(c) for c in EVENT_TEXT_FIELDS if c != "mid"],
                     *[_int_value(f[c]).alias(c) for c in EVENT_INT_FIELDS],
                     F.col("recv_ms").alias("ts"),
                     utc_date(F.col("recv_ms")).alias("log_date"),
@@ -126,8 +132,8 @@ def activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = F.col("f")
     launched = F.coalesce(f["type"] == "startup", F.lit(False))
     return (_with_fields(parsed_messages(spark, tables_dir)).where(f.isNotNull() & _mid_text(f).isNotNull())
-            .select("msg_offset", _mid_text(f).alias("mid"), f["uid"].alias("uid"), F.col("recv_ms").alias("ts"),
-                    F.when(launched, True).alias("launched"), F.when(~launched, f["evid"]).alias("evid"),
+            .select("msg_offset", _mid_text(f).alias("mid"), _text("uid").alias("uid"), F.col("recv_ms").alias("ts"),
+                    F.when(launched, True).alias("launched"), F.when(~launched, _text("evid")).alias("evid"),
                     F.when(~launched, _int_value(f["pgid"])).alias("pgid")).distinct())
 
 
@@ -160,12 +166,18 @@ def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects(parsed_messages(spark, tables_dir)).distinct()
 
 
-def stamp(v: Column, recv_ms: Column) -> Column:
+def stamp(body: Column, v: Column, recv_ms: Column) -> Column:
     """The object as JSON text with field ts set to the receive time; every
     other field is kept as sent."""
-    fields = F.try_variant_get(v, "$", "map<string,variant>")
-    kept = F.map_filter(fields, lambda k, _: k != "ts")
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), recv_ms.cast("variant"))))
+    fields = F.map_filter(F.try_variant_get(v, "$", "map<string,variant>"), lambda k, _: k != "ts")
+    stamped = F.to_json(F.map_concat(fields, F.create_map(F.lit("ts"), recv_ms.cast("variant"))))
+    # A VARIANT rounds numbers of more than 38 digits, so these are taken from the body's own text.
+    sent = F.from_json(body, "map<string,string>")
+    members = F.transform(F.map_entries(fields), lambda e: F.concat(
+        F.to_json(e["key"].cast("variant")), F.lit(":"),
+        F.when(F.to_json(e["value"]).rlike(r"^[-0-9\[{]"), sent[e["key"]]).otherwise(F.to_json(e["value"]))))
+    exact = F.concat(F.lit("{"), F.array_join(F.array_append(members, F.concat(F.lit('"ts":'), recv_ms)), ","), F.lit("}"))
+    return F.when(J.has_long_number(body), F.coalesce(exact, stamped)).otherwise(stamped)
 
 
 def route(v: Column) -> Column:
@@ -179,7 +191,7 @@ def collected(msgs: DataFrame) -> DataFrame:
             .select("msg_offset",
                     utc_date(F.col("recv_ms")).alias("log_date"),
                     route(v).alias("topic"),
-                    stamp(v, F.col("recv_ms")).alias("value")))
+                    stamp(F.col("body"), v, F.col("recv_ms")).alias("value")))
 
 
 def log_collect(spark: SparkSession, tables_dir: str) -> DataFrame:

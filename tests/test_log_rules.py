@@ -104,3 +104,18 @@ def test_days_and_hours_in_another_zone(spark, tables):
     assert hours == [("07", 1), ("09", 2)]
     assert devices.new_devices(spark, tables, "2020-11-05", tz).first()["new_mid"] == 3
     assert devices.new_devices(spark, tables, "2020-11-06", tz).first()["new_mid"] == 2
+
+
+def test_numbers_keep_their_digits(spark, tmp_path):
+    # Made-up bodies with numbers that a parser would round or shorten.
+    long = "12345678901234567890123456789012345678901234"
+    bodies = [f'{{"type": "startup", "mid": "m", "vs": 1.50, "uid": {long}, "ts": 3, "x": {{"y": [{long}, "q\\"1"]}}, '
+              f'"s": "a\\n\\"b", "n": null, "b": true, "key \\"q\\"": 1e2}}',
+              '{"type": "startup", "mid": "m", "vs": "1.50", "uid": -0, "area": {"a": 1.0}}',
+              '{"type": "event", "mid": "m", "uid": 2.10, "evid": 7}']
+    folder = write_tables(spark, tmp_path, app_logs=[(i, 1604545200000, b) for i, b in enumerate(bodies)])
+    assert _rows(logs.parse_startup_logs(spark, folder), "msg_offset", "vs", "uid", "area") == [
+        (0, "1.50", long, None), (1, "1.50", "-0", '{"a":1}')]
+    assert _rows(logs.event_log_table(spark, folder), "uid", "evid") == [("2.10", "7")]
+    for r in logs.log_collect(spark, folder).collect():
+        assert json.loads(r["value"]) == json.loads(bodies[r["msg_offset"]]) | {"ts": 1604545200000}
