@@ -69,13 +69,26 @@ def image_fields(image: Column, fields: list[str]) -> list[Column]:
     return [F.element_at(m, F.lit(f)).alias(f) for f in fields]
 
 
+def with_messages(entry_df: DataFrame) -> DataFrame:
+    """entry_id and exec_ms of every entry, with ``messages``: the inserted order images as
+    flat JSON, values as JSON strings or null. An unreadable image has a null message, and an
+    entry that inserts no order has no messages."""
+    inserts = ((F.col("entry_type") == "ROWDATA") & (F.col("db_name") == SHOP_DB)
+               & (F.col("table_name") == "order_info") & (F.col("event_type") == "INSERT"))
+    message = F.transform("row_changes", lambda change: F.to_json(as_map(change["after"])))
+    return entry_df.select("entry_id", "exec_ms", F.when(inserts, message).alias("messages"))
+
+
+def each_message(entry_df: DataFrame) -> DataFrame:
+    """One row per message of :func:`with_messages`: entry_id, row_no, exec_ms and value."""
+    return (entry_df.select("entry_id", "exec_ms", F.posexplode("messages").alias("pos", "value"))
+            .where(F.col("value").isNotNull())
+            .select("entry_id", (F.col("pos") + 1).cast("int").alias("row_no"), "exec_ms", "value"))
+
+
 def relay_messages(entry_df: DataFrame) -> DataFrame:
-    """Order-insert images as flat JSON messages (copies kept): entry_id,
-    row_no, exec_ms and value, one field per column, values as JSON strings or null."""
-    changes = table_changes(entry_df, "order_info", ["INSERT"])
-    return (changes.where(~has_duplicate_names(F.col("after")))
-            .select("entry_id", "row_no", "exec_ms",
-                    F.to_json(F.map_from_entries("after")).alias("value")))
+    """Order-insert images as flat JSON messages (copies kept): entry_id, row_no, exec_ms and value."""
+    return each_message(with_messages(entry_df))
 
 
 def cdc_order_relay(spark: SparkSession, tables_dir: str) -> DataFrame:

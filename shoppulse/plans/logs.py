@@ -185,16 +185,15 @@ def route(v: Column) -> Column:
 
 
 def collected(msgs: DataFrame) -> DataFrame:
-    """Stamped and routed messages (copies kept)."""
+    """Stamped and routed messages (copies kept); all but the offset is null where the
+    body is no JSON object."""
     v = F.col("v")
-    return (msgs.where(v.isNotNull())
-            .select("msg_offset",
-                    utc_date(F.col("recv_ms")).alias("log_date"),
-                    route(v).alias("topic"),
-                    stamp(F.col("body"), v, F.col("recv_ms")).alias("value")))
+    return msgs.select("msg_offset", F.when(v.isNotNull(), utc_date(F.col("recv_ms"))).alias("log_date"),
+                       F.when(v.isNotNull(), route(v)).alias("topic"),
+                       stamp(F.col("body"), v, F.col("recv_ms")).alias("value"))
 
 
 def log_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every JSON-object message stamped with ts = receive time, its UTC
     archive date and the topic it is routed to (startup or event)."""
-    return collected(parsed_messages(spark, tables_dir)).distinct()
+    return collected(parsed_messages(spark, tables_dir).where("v is not null")).distinct()

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.operators.tables import read_partitioned, remove_own_path, write_partitioned
-from shoppulse.plans.cdc import relay_messages
+from shoppulse.plans.cdc import each_message, with_messages
 from shoppulse.plans.merges import merge_orders
 from shoppulse.plans.orders import ORDER_COLUMNS, order_images, typed_orders
 from shoppulse.sources.schemas import ORDER_TABLE_SCHEMA
 from shoppulse.streaming.common import (AVAILABLE_NOW, DEFAULT_TRIGGER, await_all,
                                         binlog_stream, run_dirs, table_input, with_trigger)
+from shoppulse.streaming.deliveries import first_deliveries
 
 HOURLY_SCHEMA = "create_hour string, orders bigint, gmv double, create_date string"
 
@@ -32,10 +33,10 @@ def run_cdc_order_relay(spark: SparkSession, input_path: str, output_path: str,
     topic folder (JSON lines of entry_id, row_no, value). Entries that fail
     to decode are skipped; redelivered entries are published once.
 
-    A copy may come at any time, so the state keeps every (entry_id, row_no).
+    A copy may come at any time, so the state keeps which entry ids came, as ranges.
     """
     src = decoded(binlog_stream(spark, input_path, fmt, max_files_per_trigger))
-    msgs = relay_messages(src).drop("exec_ms").dropDuplicates(["entry_id", "row_no"])
+    msgs = each_message(first_deliveries(with_messages(src), "entry_id")).drop("exec_ms")
     writer = (msgs.writeStream.format("json").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint_path))
     return with_trigger(writer, trigger).start()

@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shoppulse.operators.tables import (append_new_keys, merge_into_partitions, next_version,
                                         read_partitioned)
 from shoppulse.plans.logs import (DAU_COLUMNS, EARLIEST_LAUNCH_ORDER, collected, event_rows,
-                                  launch_rows, rejects, with_body)
+                                  launch_rows, reject_reason, rejects, with_body)
 from shoppulse.plans.merges import merge_launches
 from shoppulse.sources.schemas import DAU_SCHEMA
 from shoppulse.streaming.common import (AVAILABLE_NOW, DEFAULT_TRIGGER, app_log_stream,
                                         await_all, run_dirs, table_input, with_trigger)
+from shoppulse.streaming.deliveries import first_deliveries
 
 
 def run_log_collector(spark: SparkSession, input_path: str, output_path: str,
@@ -31,19 +32,19 @@ def run_log_collector(spark: SparkSession, input_path: str, output_path: str,
     ``quarantine/`` (msg_offset, reason, body). Each output is a file sink
     with its own checkpoint, so a restart neither loses nor repeats a
     message. Redelivered copies are dropped by msg_offset, however late
-    they come, so the state keeps every offset.
+    they come; the state keeps which offsets came, as ranges.
     """
     src = with_body(app_log_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger))
-    stamped = collected(src).dropDuplicates(["msg_offset"])
-    bad = rejects(src).where(F.col("reason").isin(*reasons)).dropDuplicates(["msg_offset"])
-    sinks = [
-        (stamped.select("value", "log_date"), "text", "archive", "log_date"),
-        (stamped.select("value", "topic"), "text", "topics", "topic"),
-        (bad.select("msg_offset", "reason", "body"), "json", "quarantine", "reason"),
-    ]
+    stamped = collected(src)
+    reason = reject_reason(F.col("v"))
+    bad = src.select("msg_offset", F.when(reason.isin(*reasons), reason).alias("reason"),
+                     F.when(reason.isin(*reasons), F.col("body")).alias("body"))
+    sinks = [(stamped, ["value"], "log_date", "text", "archive"), (stamped, ["value"], "topic", "text", "topics"),
+             (bad, ["msg_offset", "body"], "reason", "json", "quarantine")]
     queries = []
-    for df, fmt, name, part in sinks:
-        writer = (df.writeStream.format(fmt).outputMode("append").partitionBy(part)
+    for rows, columns, part, fmt, name in sinks:
+        once = first_deliveries(rows.select(*dict.fromkeys(["msg_offset", *columns, part])), "msg_offset").where(F.col(part).isNotNull())
+        writer = (once.select(*columns, part).writeStream.format(fmt).outputMode("append").partitionBy(part)
                   .option("path", os.path.join(output_path, name))
                   .option("checkpointLocation", os.path.join(checkpoint_path, name)))
         queries.append(with_trigger(writer, trigger).start())
