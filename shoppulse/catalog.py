@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import inspect
 
-from shoppulse.plans import (cdc, corrections, devices, events, journeys, logs, merges, orders,
-                             reports, sales, sessions)
+from shoppulse.plans import (cdc, corrections, customers, devices, events, journeys, logs, merges,
+                             orders, recommendations, reports, restore, sales, sessions)
 
 
 def all_queries() -> dict:
     """Every batch query of the plans modules: name -> function(spark, tables_dir, ...)."""
     found = {}
-    for module in (logs, devices, events, cdc, orders, sales, reports, merges, sessions, journeys, corrections):
+    for module in (logs, devices, events, cdc, orders, sales, reports, merges, sessions, journeys, corrections,
+                   customers, recommendations, restore):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] \

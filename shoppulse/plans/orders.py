@@ -99,6 +99,24 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "create_time", "entry_id")
 
 
+def order_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order id of orders or lines with both amounts and their difference.
+
+    Shows orders without lines, lines without orders (lines that name no order share a row)
+    and amounts that differ. The lines' amount is null if any line lacks a price or number.
+    """
+    amount = F.col("order_price") * F.col("sku_num")
+    lines = order_lines(spark, tables_dir).groupBy("order_id").agg(
+        F.count("*").alias("lines"),
+        F.when(F.count(amount) == F.count("*"), F.sum(amount)).cast("decimal(38,2)").alias("lines_amount"))
+    known = parse_orders(spark, tables_dir).select(
+        F.col("id").alias("order_id"), F.lit(True).alias("has_order"), "total_amount")
+    both = known.join(lines, "order_id", "full")
+    return both.select("order_id", F.coalesce("has_order", F.lit(False)).alias("has_order"), "total_amount",
+                       F.coalesce("lines", F.lit(0)).alias("lines"), "lines_amount",
+                       (F.col("total_amount") - F.col("lines_amount")).cast("decimal(38,2)").alias("difference"))
+
+
 def _orders_on(spark: SparkSession, tables_dir: str, date: str) -> DataFrame:
     return parse_orders(spark, tables_dir).where(F.col("create_date") == F.lit(date))
 

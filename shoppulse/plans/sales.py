@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.text import contains_all, plain_integer, search_terms
 from shoppulse.functions.times import completed_years
+from shoppulse.operators.asof import as_of_join
 from shoppulse.operators.search import match_keywords
 from shoppulse.plans import DEFAULT_DATE
-from shoppulse.operators.keyed import last_per_key
 from shoppulse.plans.cdc import entries, image_fields, table_changes, user_dim_upsert
 from shoppulse.plans.orders import order_lines, orders_with_entry, parse_orders
 from shoppulse.sources.tables import base_province, search_requests, sku_info
@@ -18,6 +18,9 @@ from shoppulse.sources.tables import base_province, search_requests, sku_info
 SALE_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age",
                 "user_level", "sku_price", "sku_name", "sku_tm_id", "sku_num", "province_id", "dt"]
 
+# Feed positions of a buyer's orders and profile changes that one task goes through at a time.
+ENTRY_SPAN = 10_000_000
+
 # Keyword used by the search queries when the caller gives none.
 DEFAULT_KEYWORD = "red"
 
@@ -66,18 +69,15 @@ def users_as_of(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Each order's buyer profile as of the order: the buyer's last change
     with an entry_id below the order's entry_id; null after a delete.
 
-    Returns ``order_id, gender, birthday, user_level``. The join is on the
-    user id, so each order meets only its own buyer's changes.
+    Returns ``order_id, gender, birthday, user_level``. Orders and changes of a buyer are
+    sorted together once, so an order never meets all changes of its buyer.
     """
-    o = orders.select(F.col("id").alias("order_id"), F.col("user_id"),
-                      F.col("entry_id").alias("order_entry"))
+    o = orders.select(F.col("id").alias("order_id"), "user_id", (F.col("entry_id") - 1).alias("before"))
     c = changes.select(F.col("id").alias("user_id"), "entry_id", "row_no", "event_type",
                        "gender", "birthday", "user_level")
-    before = o.join(c, "user_id").where(F.col("entry_id") < F.col("order_entry"))
-    last = last_per_key(before.drop("user_id", "order_entry"), ["order_id"],
-                        ["entry_id", "row_no"])
-    alive = F.col("event_type") != "DELETE"
-    return last.select("order_id", *[F.when(alive, F.col(c)).alias(c)
+    last = as_of_join(o, c, "user_id", "before", "entry_id", ["row_no"], ENTRY_SPAN).where("match is not null")
+    alive = F.col("match.event_type") != "DELETE"
+    return last.select("order_id", *[F.when(alive, F.col(f"match.{c}")).alias(c)
                                      for c in ("gender", "birthday", "user_level")])
 
 
