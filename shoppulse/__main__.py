@@ -46,8 +46,10 @@ STREAMS = {
 
 
 def _batch_jobs():
-    from shoppulse.plans import jobs
+    from shoppulse.plans import cdc, jobs, restore, warehouse
     return {
+        "warehouse": lambda s, a: warehouse.build_warehouse(s, a.tables, a.output),
+        "restore": lambda s, a: restore.restore_database(cdc.entries(s, a.tables), a.output),
         "backfill-dau": lambda s, a: jobs.backfill_dau(s, a.tables, a.output),
         "log-rejects": lambda s, a: jobs.quarantine_log_rejects(s, a.tables, a.output),
         "order-rejects": lambda s, a: jobs.quarantine_order_rejects(s, a.tables, a.output),

@@ -84,6 +84,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.fs.mkdirs(fs.path(path))
 
 
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file."""
+    _Fs(spark, path).write_text(path, text)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    return _Fs(spark, path).read_text(path)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is missing."""
+    return sorted(n for n in _Fs(spark, path).children(path) if not n.startswith("."))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table has data folders or files at ``path``."""
     return any(not n.startswith(("_", ".")) for n in _Fs(spark, path).children(path))
