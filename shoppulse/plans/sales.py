@@ -3,7 +3,7 @@ and the dashboard's product-sale search, pies, map and product rankings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.text import contains_all, plain_integer, search_terms
@@ -113,6 +113,23 @@ def sale_detail_build(spark: SparkSession, tables_dir: str) -> DataFrame:
                              user_dim_upsert(spark, tables_dir), sku_dimension(spark, tables_dir))
 
 
+def sku_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and SKU, the catalogue price against the mean price paid on order lines.
+
+    Sums stay whole cents until the one division, so a SKU always sold at its catalogue
+    price has a gap of exactly 0.
+    """
+    paid = order_lines(spark, tables_dir).select("order_detail_id", "order_price").where("order_price is not null")
+    days = sale_detail_build(spark, tables_dir).join(paid, "order_detail_id").groupBy("dt", "sku_id").agg(
+        F.count("*").alias("lines"), F.max("sku_price").alias("catalogue_price"), F.sum("order_price").alias("paid"))
+
+    def per_line(amount: Column) -> Column:
+        return (amount * 100).cast("double") / (F.col("lines") * 100)
+
+    return days.select("dt", "sku_id", "lines", "catalogue_price", per_line(F.col("paid")).alias("avg_paid"),
+                       per_line(F.col("catalogue_price") * F.col("lines") - F.col("paid")).alias("gap"))
+
+
 def search_hits(detail: DataFrame, date: str, keyword: str | None) -> DataFrame:
     """Rows of ``date`` whose sku_name contains every term of ``keyword``."""
     terms = search_terms(F.lit(keyword).cast("string"))

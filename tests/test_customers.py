@@ -1,6 +1,7 @@
 """Users, carts, provinces, funnels and restored tables against plain Python."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -79,6 +80,16 @@ def test_orders_and_lines_reconciled(spark, odd, told):
     assert _rows(orders.order_line_reconciliation(spark, odd)) == want
 
 
+def test_price_drift(spark, odd, told):
+    price, groups = {r["order_detail_id"]: r["order_price"] for r in told["lines"]}, defaultdict(list)
+    for s in told["sales"]:
+        if price[s["order_detail_id"]] is not None:
+            groups[s["dt"], s["sku_id"], s["sku_price"]].append(Fraction(price[s["order_detail_id"]]))
+    want = Counter((d, k, len(ps), c, float(sum(ps) / len(ps)), None if c is None else float(Fraction(c) - sum(ps) / len(ps)))
+                   for (d, k, c), ps in groups.items())
+    assert want and _rows(sales.sku_price_drift(spark, odd)) == want
+
+
 def test_session_funnel(spark, odd, told):
     messages, want = defaultdict(list), defaultdict(Counter)
     for m in told["launches"] + told["events"]:
