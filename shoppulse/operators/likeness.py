@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from shoppulse.operators.tables import stored
 
 #: Most (user, item) rows and most pairs of items that meet in one task; a user's rows stay together.
-USER_ROWS, ITEM_PAIRS = 200_000, 5_000_000
+USER_ROWS, ITEM_PAIRS = 200_000, 1_000_000
 #: Numbers that a task adds up at a time, for as many users as they make up.
-_CELLS = 4_000_000
+_CELLS = 1_000_000
 #: Scores are compared and returned with nine decimals.
 _UNIT = 1e9
 
@@ -35,14 +35,17 @@ def item_likeness(owned: DataFrame) -> DataFrame:
 
 
 def _best(owned: pd.DataFrame, alike: pd.DataFrame, most: int) -> pd.DataFrame:
-    """The ``most`` best items of each user among the ``other`` items of ``alike``."""
-    items, others = np.unique(alike["item"]), np.unique(alike["other"])  # by code point, which settles ties
+    """The ``most`` best items of each user among the ``other`` items of ``alike``.
+
+    Items are numbers from 0; ties go to the smaller one.
+    """
+    items, others = np.unique(alike["item"]), np.unique(alike["other"])
     alike = alike.sort_values(["item", "other"])
     column, value = np.searchsorted(others, alike["other"]), alike["alike"].to_numpy()
     first = np.append(np.searchsorted(alike["item"], items), len(alike))
     owned = owned.sort_values(["user", "item"], ignore_index=True)
     row = np.searchsorted(items, owned["item"])
-    known = np.append(items, None)[row] == owned["item"].to_numpy()
+    known = np.append(items, -1)[row] == owned["item"].to_numpy()
     size = np.where(known, np.append(np.diff(first), 0)[row], 0)
     names, user = np.unique(owned["user"], return_inverse=True)
     cells = np.cumsum(np.maximum(np.bincount(user, size), len(others)))
@@ -54,14 +57,14 @@ def _best(owned: pd.DataFrame, alike: pd.DataFrame, most: int) -> pd.DataFrame:
         total = np.bincount(np.repeat(mine, n) * len(others) + column[place], value[place], len(chunk) * len(others))
         score = np.floor(total.reshape(len(chunk), -1) * _UNIT + 0.5)
         own = np.searchsorted(others, owned["item"][low:high])
-        has = np.append(others, None)[own] == owned["item"][low:high].to_numpy()
+        has = np.append(others, -1)[own] == owned["item"][low:high].to_numpy()
         score[mine[has], own[has]] = 0
         top = np.argsort(-score, axis=1, kind="stable")[:, :most]
         score = np.take_along_axis(score, top, 1)
         who, at = np.nonzero(score)
         found.append((names[chunk[who]], others[top[who, at]], score[who, at] / _UNIT))
     users, items, scores = map(np.concatenate, zip(*found, strict=True))
-    return pd.DataFrame({"user": pd.Series(users, dtype=object), "item": pd.Series(items, dtype=object), "score": scores})
+    return pd.DataFrame({"user": pd.Series(users, dtype=object), "item": items, "score": scores})
 
 
 def recommend(owned: DataFrame, most: int = 10, user_rows: int = USER_ROWS, item_pairs: int = ITEM_PAIRS) -> DataFrame:
@@ -70,13 +73,17 @@ def recommend(owned: DataFrame, most: int = 10, user_rows: int = USER_ROWS, item
     ``owned`` has distinct text columns ``user`` and ``item``. A score is the sum of the
     likeness to every owned item; ties go to the smaller item. Groups of users meet
     groups of items, so a task only returns its best, and neither all scores nor the whole
-    likeness table are ever in one place.
+    likeness table are ever in one place. Tasks know items by numbers in the order of their
+    names, which take a fraction of the memory.
     """
     owned = stored(owned.select("user", "item"), "owned")
+    names = stored(owned.select(F.col("item").alias("name")).distinct().orderBy("name")
+                   .select(F.monotonically_increasing_id().alias("item"), "name"), "items")
+    owned = stored(owned.withColumnRenamed("item", "name").join(names, "name").select("user", "item"), "owned")
     alike = stored(item_likeness(owned), "likeness")
     groups, parts = ceil(owned.count() / user_rows), ceil(alike.count() / item_pairs)
     if not parts:
-        return owned.limit(0).select("user", F.lit(0).alias("rank"), "item", F.lit(0.0).alias("score"))
+        return owned.limit(0).select("user", F.lit(0).alias("rank"), F.col("item").cast("string"), F.lit(0.0).alias("score"))
 
     def each(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -90,6 +97,7 @@ def recommend(owned: DataFrame, most: int = 10, user_rows: int = USER_ROWS, item
         return _best(owned, alike, most)
 
     found = left.groupBy("group", "part").cogroup(right.groupBy("group", "part")).applyInPandas(
-        best, "user string, item string, score double")
+        best, "user string, item long, score double")
     rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
-    return found.select("user", rank.alias("rank"), "item", "score").where(F.col("rank") <= most)
+    ranked = found.withColumn("rank", rank).where(F.col("rank") <= most)
+    return ranked.join(names, "item").select("user", "rank", F.col("name").alias("item"), "score")

@@ -1,11 +1,15 @@
 """Recommendations against a brute-force version that scores every user and item."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from math import floor, sqrt
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from shoppulse.operators import likeness
 from shoppulse.operators.likeness import recommend
 from shoppulse.plans import recommendations, sales
 
@@ -40,6 +44,18 @@ def test_groups_of_users_and_items(spark, user_rows, item_pairs):
     _compare(recommend(owned, 10, user_rows, item_pairs).collect(), _slow(pairs))
 
 
+def test_memory_of_a_full_task():
+    n = round(sqrt(likeness.ITEM_PAIRS))
+    item, other = np.divmod(np.arange(n * n), n)
+    alike = pd.DataFrame({"item": item, "other": other, "alike": (item + other) % 97 / 97})
+    owned = pd.DataFrame({"user": [f"u{i // 10}" for i in range(20_000)], "item": np.arange(20_000) * 7 % n})
+    tracemalloc.start()
+    assert len(likeness._best(owned, alike, 10)) == 20_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+
+
 def test_nothing_in_common(spark):
     assert recommend(spark.createDataFrame([("a", "x"), ("b", "y")], "user string, item string")).count() == 0
     assert recommend(spark.createDataFrame([], "user string, item string")).count() == 0
