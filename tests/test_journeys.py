@@ -56,6 +56,16 @@ def test_peak_of_open_sessions(spark, odd, device_sessions):
     assert {(r["peak"], r["peak_ms"]) for r in sessions.peak_sessions(spark, odd).collect()} == want
 
 
+def test_only_hourly_totals_go_to_every_task(spark, odd, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sessions.peak_sessions(spark, odd).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "BuildLeft" not in plan and "SortMergeJoin" not in plan
+
+
 def test_as_of_join_across_spans(spark):
     left = spark.createDataFrame([("a", 5), ("a", 4), ("a", 99), ("b", 9), (None, 9), ("c", None)], "k string, t long")
     right = spark.createDataFrame([("a", 5, 1, "x"), ("a", 5, 2, None), ("a", 6, 0, "z"), ("b", 10, 0, "w"), (None, 1, 1, "n")],
