@@ -73,10 +73,23 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
     skus = sku_dimension(spark, tables_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        entries = batch.where(F.col("entry_id").isNotNull()).persist()
-        orders = (typed_orders(order_images(entries))
-                  .select("id", "user_id", "province_id", "create_date", "entry_id", "row_no")
-                  .withColumn("bucket", _bucket("id")))
+        kept: list[DataFrame] = []
+        try:
+            merge_batch(batch, kept)
+        finally:
+            for df in kept:
+                df.unpersist()
+
+    def merge_batch(batch: DataFrame, kept: list[DataFrame]) -> None:
+        def keep(df: DataFrame) -> DataFrame:
+            """What several steps of the batch read is worked out once."""
+            kept.append(df.persist())
+            return df
+
+        entries = keep(batch.where(F.col("entry_id").isNotNull()))
+        orders = keep(typed_orders(order_images(entries))
+                      .select("id", "user_id", "province_id", "create_date", "entry_id", "row_no")
+                      .withColumn("bucket", _bucket("id")))
         merge_into_partitions(orders, orders_path, "bucket", ["id"], ["entry_id", "row_no"],
                               "last")
         by_user = (orders.where(F.col("user_id").isNotNull())
@@ -85,34 +98,33 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
         merge_into_partitions(by_user, by_user_path, "bucket", ["user_id", "id"],
                               ["entry_id", "row_no"], "last")
         changes = table_changes(entries, "order_detail", ["INSERT"])
-        lines = (changes.where(~has_duplicate_names(F.col("after")))
-                 .select("entry_id", "row_no", *image_fields(F.col("after"), LINE_FIELDS))
-                 .where(F.col("id").isNotNull() & (F.col("id") != ""))
-                 .select(F.col("id").alias("order_detail_id"), "order_id", "sku_id",
-                         plain_integer(F.col("sku_num")).alias("sku_num"), "entry_id", "row_no")
-                 .withColumn("bucket", _bucket("order_id")))
+        lines = keep(changes.where(~has_duplicate_names(F.col("after")))
+                     .select("entry_id", "row_no", *image_fields(F.col("after"), LINE_FIELDS))
+                     .where(F.col("id").isNotNull() & (F.col("id") != ""))
+                     .select(F.col("id").alias("order_detail_id"), "order_id", "sku_id",
+                             plain_integer(F.col("sku_num")).alias("sku_num"), "entry_id", "row_no")
+                     .withColumn("bucket", _bucket("order_id")))
         merge_into_partitions(lines, lines_path, "bucket", ["order_detail_id"],
                               ["entry_id", "row_no"], "last", moved_keys=True)
-        uc = user_changes(entries).withColumn("bucket", _bucket("id"))
+        uc = keep(user_changes(entries).withColumn("bucket", _bucket("id")))
         merge_into_partitions(uc, changes_path, "bucket", ["id", "entry_id", "row_no"],
                               ["entry_id"], "last")
         changed_users = uc.select(F.col("id").alias("user_id")).distinct()
         buyers_orders = _in_buckets(spark, by_user_path, BY_USER_SCHEMA, changed_users,
                                     "user_id").select(F.col("id").alias("order_id"))
-        touched = (orders.select(F.col("id").alias("order_id"))
-                   .unionByName(lines.select("order_id"))
-                   .unionByName(buyers_orders)
-                   .where(F.col("order_id").isNotNull()).distinct())
-        cur_orders = _in_buckets(spark, orders_path, ORDERS_SCHEMA,
-                                 touched.withColumnRenamed("order_id", "id"), "id")
+        touched = keep(orders.select(F.col("id").alias("order_id"))
+                       .unionByName(lines.select("order_id"))
+                       .unionByName(buyers_orders)
+                       .where(F.col("order_id").isNotNull()).distinct())
+        cur_orders = keep(_in_buckets(spark, orders_path, ORDERS_SCHEMA,
+                                      touched.withColumnRenamed("order_id", "id"), "id"))
         cur_lines = _in_buckets(spark, lines_path, LINES_SCHEMA, touched, "order_id")
         buyers = cur_orders.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull())
         cur_changes = _in_buckets(spark, changes_path, CHANGES_SCHEMA, buyers, "id")
         profiles = users_as_of(cur_orders, cur_changes)
-        rows = (build_sale_detail_as_of(cur_lines, cur_orders, profiles, skus)
-                .withColumn("version", F.lit(next_version(spark, sale_path, "version")).cast("bigint")))
+        rows = keep(build_sale_detail_as_of(cur_lines, cur_orders, profiles, skus)
+                    .withColumn("version", F.lit(next_version(spark, sale_path, "version")).cast("bigint")))
         merge_into_partitions(rows, sale_path, "dt", ["order_detail_id"], ["version"], "last", moved_keys=True)
-        entries.unpersist()
 
     src = binlog_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
     writer = src.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)

@@ -143,6 +143,20 @@ def test_sale_detail_stream_equals_batch(spark, small, binlog_files, tmp_path):
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want)
 
 
+def test_sale_detail_stream_works_out_merged_rows_once(spark, small, binlog_files, tmp_path, monkeypatch):
+    merged, merge = {}, ssales.merge_into_partitions
+
+    def noted(updates, path, *args, **kwargs):
+        merged[os.path.basename(path)] = updates, updates.storageLevel.useMemory
+        return merge(updates, path, *args, **kwargs)
+
+    monkeypatch.setattr(ssales, "merge_into_partitions", noted)
+    await_all(ssales.run_stream_sale_detail(spark, os.path.join(binlog_files, "*"), str(tmp_path / "out"),
+                                            str(tmp_path / "ckpt"), small, AVAILABLE_NOW))
+    assert all(merged[name][1] for name in ("_orders", "_lines", "_user_changes", "sale"))
+    assert not any(updates.storageLevel.useMemory for updates, _ in merged.values())
+
+
 def test_daily_dedup_drops_launches_for_closed_days(spark, tmp_path):
     from rows import launch
     from shoppulse.sources.schemas import APP_LOGS_SCHEMA
