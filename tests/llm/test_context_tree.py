@@ -52,6 +52,25 @@ def _slow_tree(texts):
     return text_log10
 
 
+def test_a_repeated_gram_is_looked_up_once(monkeypatch):
+    texts = [[b"again"] * 1000, [b"again", b"once"]]
+    stream, starts = ct.byte_stream(texts)
+    whole = next(ct.grams(stream))[1]
+    known = np.unique(whole)
+    costs = -np.arange(1.0, len(known) + 1)
+    asked, search = [], np.searchsorted
+
+    def noted(a, v, *args):
+        asked.append(np.size(v))
+        return search(a, v, *args)
+
+    monkeypatch.setattr(np, "searchsorted", noted)
+    got = ct.score_block(texts, known, costs)
+    want = np.where(whole & np.uint64(255) != ct.START[0], costs[search(known, whole)], 0)
+    assert got == pytest.approx([want[:starts[1] - ct.DEPTH].sum(), want[starts[1] - ct.DEPTH:].sum()])
+    assert max(asked) <= len(known)
+
+
 def test_scores_equal_a_recursive_tree(spark):
     rows = [(1, "The cat the Hat"), (2, "a cat"), (3, None), (4, "hat  hat\n"), (5, "the dog é"), (None, "zebra the"),
             (6, ""), (1, "The cat the Hat")]
