@@ -282,8 +282,9 @@ def sale_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     hit ids, and age-band and gender counts.
 
     Keywords are matched against the day's distinct product names through
-    an n-gram index, then expanded back to the day's rows of the matching
-    products.
+    an n-gram index. Requests that ask for the same day and keyword share one
+    answer: counts are summed from a row per product name, and only the first
+    hit ids, as far as the deepest page reaches, meet the requests.
     """
     reqs = search_requests(spark, tables_dir).select(
         "request_id", F.col("query_date").alias("dt"), "keyword", "start_row", "page_size")
@@ -291,32 +292,46 @@ def sale_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries = reqs.select("dt", "keyword").distinct()
     names = detail.select("dt", "sku_name").distinct()
     matched = match_keywords(queries, names)
-    hits = (detail.alias("d")
-            .join(matched.alias("m"), (F.col("d.dt") == F.col("m.dt"))
-                  & F.col("d.sku_name").eqNullSafe(F.col("m.sku_name")))
-            .select(F.col("d.dt").alias("dt"), F.col("m.keyword").alias("keyword"),
-                    "d.order_detail_id", "d.user_age", "d.user_gender"))
-    per_req = reqs.alias("r").join(
-        hits.alias("h"),
-        (F.col("r.dt") == F.col("h.dt")) & F.col("r.keyword").eqNullSafe(F.col("h.keyword")))
-    per_req = per_req.select("request_id", "start_row", "page_size", "order_detail_id",
-                             "user_age", "user_gender")
+
+    def by_keyword(rows: DataFrame) -> DataFrame:
+        """``rows`` with a dt and sku_name, under each keyword that finds them."""
+        return (rows.alias("d")
+                .join(matched.alias("m"), (F.col("d.dt") == F.col("m.dt"))
+                      & F.col("d.sku_name").eqNullSafe(F.col("m.sku_name")))
+                .select("m.keyword", "d.*").drop("sku_name"))
+
+    def by_request(answers: DataFrame) -> DataFrame:
+        """``answers`` with a dt and keyword, under each request for them."""
+        return (reqs.alias("r")
+                .join(answers.alias("a"), (F.col("r.dt") == F.col("a.dt"))
+                      & F.col("r.keyword").eqNullSafe(F.col("a.keyword")))
+                .select("r.request_id", "r.start_row", "r.page_size", "a.*"))
+
     age = F.col("user_age")
-    counts = per_req.groupBy("request_id").agg(
-        F.count("*").alias("total"),
-        F.count(F.when(age < 20, 1)).alias("age_under_20"),
-        F.count(F.when((age >= 20) & (age < 30), 1)).alias("age_20_29"),
-        F.count(F.when(age >= 30, 1)).alias("age_30_up"),
-        F.count(F.when(F.col("user_gender") == "M", 1)).alias("male"),
-        F.count(F.when(F.col("user_gender") == "F", 1)).alias("female"))
-    # Pages: rank each request's hits by id, keeping at most the deepest page
-    # end asked for. With that bound as a literal Spark cuts every group to
-    # it on the map side, before the shuffle.
+    counters = {"total": F.count("*"),
+                "age_under_20": F.count(F.when(age < 20, 1)),
+                "age_20_29": F.count(F.when((age >= 20) & (age < 30), 1)),
+                "age_30_up": F.count(F.when(age >= 30, 1)),
+                "male": F.count(F.when(F.col("user_gender") == "M", 1)),
+                "female": F.count(F.when(F.col("user_gender") == "F", 1))}
+    sums = [F.sum(c).alias(c) for c in counters]
+    per_name = detail.groupBy("dt", "sku_name").agg(*[n.alias(c) for c, n in counters.items()])
+    per_keyword = by_keyword(per_name).groupBy("dt", "keyword").agg(*sums)
+    counts = by_request(per_keyword).groupBy("request_id").agg(*sums)
+    # Pages: no page needs more ids of a product name, keyword or request than the
+    # deepest page end asked for. With that bound as a literal Spark cuts every group
+    # to it on the map side, before the shuffle.
     start = F.greatest(F.coalesce(F.col("start_row").cast("bigint"), F.lit(0)), F.lit(0))
     size = F.greatest(F.coalesce(F.col("page_size").cast("bigint"), F.lit(0)), F.lit(0))
     deepest = reqs.agg(F.max(start + size)).first()[0] or 0
-    rn = F.row_number().over(Window.partitionBy("request_id").orderBy("order_detail_id"))
-    ranked = per_req.withColumn("rn", rn).where(F.col("rn") <= F.lit(deepest))
+
+    def first_ids(rows: DataFrame, *keys: str) -> DataFrame:
+        rn = F.row_number().over(Window.partitionBy(*keys).orderBy("order_detail_id"))
+        return rows.withColumn("rn", rn).where(F.col("rn") <= F.lit(deepest))
+
+    name_ids = first_ids(detail.select("dt", "sku_name", "order_detail_id"), "dt", "sku_name").drop("rn")
+    keyword_ids = first_ids(by_keyword(name_ids), "dt", "keyword").drop("rn")
+    ranked = first_ids(by_request(keyword_ids), "request_id")
     pages = (ranked.where((F.col("rn") > start) & (F.col("rn") <= start + size))
              .groupBy("request_id")
              .agg(F.sort_array(F.collect_list("order_detail_id")).alias("page_ids")))

@@ -2,9 +2,11 @@
 
 import os
 import re
+from datetime import datetime
 
 import pytest
 
+from rows import entry, image, write_tables
 from shoppulse.plans import sales
 
 
@@ -37,3 +39,47 @@ def test_requests_match_brute_force(spark, which, request):
                           r.male, r.female)
            for r in sales.sale_search_requests(spark, tables).collect()}
     assert got == want
+
+
+def day_of_sales(spark, folder, lines, searches):
+    """A made-up day on which one order buys red kettles and, last, a blue one."""
+    day = "2025-06-01"
+    order = image(id=1, user_id=5, province_id=1, create_time=f"{day} 10:00:00")
+    bought = [([], image(id=100 + n, order_id=1, sku_id=2 if n == lines - 1 else 1, sku_num=1)) for n in range(lines)]
+    user = image(id=5, gender="F", birthday="1990-01-01", user_level=1)
+    skus = [(i, 1, None, name, None, None, 3, None, None, 1, None) for i, name in ((1, "Red Kettle"), (2, "Blue Kettle"))]
+    return write_tables(spark, folder, skus=skus,
+                        binlog=[entry(1, "user_info", "INSERT", [([], user)]), entry(2, "order_info", "INSERT", [([], order)]),
+                                entry(3, "order_detail", "INSERT", bought)],
+                        searches=[(i, datetime(2025, 6, 2), date and day, *rest) for i, date, *rest in searches])
+
+
+def test_missing_values_and_repeated_requests(spark, tmp_path):
+    tables = day_of_sales(spark, tmp_path, 5, [
+        (1, True, None, None, 3), (2, None, "red", 0, 3), (3, True, "RED", 3, None), (4, True, "blue", -1, 9),
+        (5, True, "red kettle", 1, 2), (5, True, "red kettle", 1, 2), (6, True, "green", 0, 3)])
+    got = sorted((r.request_id, r.total, r.page_ids, r.age_30_up, r.female)
+                 for r in sales.sale_search_requests(spark, tables).collect())
+    # A request that is logged twice has every hit twice; its page leaves out the first.
+    twice = (5, 8, ["100", "101"], 8, 8)
+    assert got == [(1, 5, ["100", "101", "102"], 5, 5), (2, 0, [], 0, 0), (3, 4, [], 4, 4), (4, 1, ["104"], 1, 1),
+                   twice, twice, (6, 0, [], 0, 0)]
+
+
+def join_sizes(plan):
+    """Rows that each join of an executed plan made."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return join_sizes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return join_sizes(plan.plan())
+    own = [plan.metrics().apply("numOutputRows").value()] if name.endswith("Join") else []
+    children = plan.children()
+    return own + [n for i in range(children.size()) for n in join_sizes(children.apply(i))]
+
+
+def test_requests_meet_pages_not_all_hits(spark, tmp_path):
+    tables = day_of_sales(spark, tmp_path, 60, [(i, True, "red", 0, 2) for i in range(40)])
+    answers = sales.sale_search_requests(spark, tables)
+    assert {(r.total, *r.page_ids) for r in answers.collect()} == {(59, "100", "101")}
+    assert max(join_sizes(answers._jdf.queryExecution().executedPlan())) <= 40 * 2
