Count the fields of messages without a row for every message and field

Symptom: log_field_profile spilled to disk, on both sides of its shuffle.
Evidence: to count redelivered messages once, it kept a row for every field of every message: 127 million rows for 13.4 million messages. They spilled 28,518 MB of memory (3,138 MB on disk).
Fix: a row now marks which of 64 neighbouring offsets have a field. Marks of copies fall together, and what is counted is the marks.
Effect: at 1 GB of input CPU 1034 -> 564 s, shuffle 1.51 -> 0.10 GB, spill 1.33 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 71 -> 46 s, peak JVM execution memory of a task 973 -> 84 MB; at 6 GB of input CPU 4640 -> 2551 s, shuffle 9.07 -> 0.62 GB, spill 7.95 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 151 -> 98 s, peak JVM execution memory of a task 3255 -> 369 MB; with hot keys, at 1 GB of input CPU 884 -> 542 s, shuffle 1.51 -> 0.10 GB, spill 1.33 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 59 -> 44 s, peak JVM execution memory of a task 973 -> 84 MB.

@@ -3,7 +3,7 @@ navigation, funnels, device-user links and field profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions import jsonfields as J
@@ -124,15 +124,23 @@ def log_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.explode(F.try_variant_get(v, "$", "map<string,variant>"))
                          .alias("field", "value"))
     kind = F.schema_of_variant(F.col("value"))
-    typed = fields.select("msg_offset", "topic", "field", kind.alias("kind")).distinct()
+    # A row marks which of 64 neighbouring offsets have the field, so that copies count
+    # once without a row for every message and field.
+    mark = F.coalesce(F.expr("1L << CAST(msg_offset & 63 AS INT)"), F.lit(1))
+    typed = (fields.groupBy("topic", "field", kind.alias("kind"), F.shiftright("msg_offset", 6).alias("neighbours"))
+             .agg(F.bit_count(F.bit_or(mark)).alias("messages")))
     k = F.col("kind")
     number = k.isin("BIGINT", "DOUBLE", "FLOAT", "INT") | k.startswith("DECIMAL")
+
+    def messages(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("messages")).otherwise(0))
+
     return typed.groupBy("topic", "field").agg(
-        F.count("*").alias("messages"),
-        F.count(F.when(k == "VOID", 1)).alias("nulls"),
-        F.count(F.when(k == "STRING", 1)).alias("strings"),
-        F.count(F.when(number, 1)).alias("numbers"),
-        F.count(F.when((k != "VOID") & (k != "STRING") & ~number, 1)).alias("others"))
+        F.sum("messages").alias("messages"),
+        messages(k == "VOID").alias("nulls"),
+        messages(k == "STRING").alias("strings"),
+        messages(number).alias("numbers"),
+        messages((k != "VOID") & (k != "STRING") & ~number).alias("others"))
 
 
 def active_user_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from executed import counted
 from rows import entry, image, write_tables
 from shoppulse.plans import sales
 
@@ -66,20 +67,8 @@ def test_missing_values_and_repeated_requests(spark, tmp_path):
                    twice, twice, (6, 0, [], 0, 0)]
 
 
-def join_sizes(plan):
-    """Rows that each join of an executed plan made."""
-    name = plan.nodeName()
-    if name == "AdaptiveSparkPlan":
-        return join_sizes(plan.executedPlan())
-    if name.endswith("QueryStage"):
-        return join_sizes(plan.plan())
-    own = [plan.metrics().apply("numOutputRows").value()] if name.endswith("Join") else []
-    children = plan.children()
-    return own + [n for i in range(children.size()) for n in join_sizes(children.apply(i))]
-
-
 def test_requests_meet_pages_not_all_hits(spark, tmp_path):
     tables = day_of_sales(spark, tmp_path, 60, [(i, True, "red", 0, 2) for i in range(40)])
     answers = sales.sale_search_requests(spark, tables)
     assert {(r.total, *r.page_ids) for r in answers.collect()} == {(59, "100", "101")}
-    assert max(join_sizes(answers._jdf.queryExecution().executedPlan())) <= 40 * 2
+    assert max(counted(answers, "Join", "numOutputRows")) <= 40 * 2
