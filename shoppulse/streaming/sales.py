@@ -39,11 +39,17 @@ def _bucket(col: str):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
-def _in_buckets(spark, path, schema, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of a bucketed side table whose ``key`` is among ``keys``."""
+def _buckets_of(keys: DataFrame, key: str) -> list[int]:
+    return [r[0] for r in keys.select(_bucket(key)).distinct().collect()]
+
+
+def _in_buckets(spark, path, schema, keys: DataFrame, key: str, buckets: list[int] | None = None) -> DataFrame:
+    """Rows of a bucketed side table whose ``key`` is among ``keys``, which lie in
+    ``buckets`` if those are known."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    buckets = [r[0] for r in keys.select(_bucket(key)).distinct().collect()]
+    if buckets is None:
+        buckets = _buckets_of(keys, key)
     rows = spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(buckets))
     return rows.join(keys.select(key).distinct(), key, "left_semi")
 
@@ -92,11 +98,6 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
                       .withColumn("bucket", _bucket("id")))
         merge_into_partitions(orders, orders_path, "bucket", ["id"], ["entry_id", "row_no"],
                               "last")
-        by_user = (orders.where(F.col("user_id").isNotNull())
-                   .select("user_id", "id", "entry_id", "row_no")
-                   .withColumn("bucket", _bucket("user_id")))
-        merge_into_partitions(by_user, by_user_path, "bucket", ["user_id", "id"],
-                              ["entry_id", "row_no"], "last")
         changes = table_changes(entries, "order_detail", ["INSERT"])
         lines = keep(changes.where(~has_duplicate_names(F.col("after")))
                      .select("entry_id", "row_no", *image_fields(F.col("after"), LINE_FIELDS))
@@ -109,6 +110,8 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
         uc = keep(user_changes(entries).withColumn("bucket", _bucket("id")))
         merge_into_partitions(uc, changes_path, "bucket", ["id", "entry_id", "row_no"],
                               ["entry_id"], "last")
+        # Only orders of earlier batches are looked up by buyer: this batch's are touched anyway
+        # and join the table last.
         changed_users = uc.select(F.col("id").alias("user_id")).distinct()
         buyers_orders = _in_buckets(spark, by_user_path, BY_USER_SCHEMA, changed_users,
                                     "user_id").select(F.col("id").alias("order_id"))
@@ -116,15 +119,21 @@ def run_stream_sale_detail(spark: SparkSession, input_path: str, output_path: st
                        .unionByName(lines.select("order_id"))
                        .unionByName(buyers_orders)
                        .where(F.col("order_id").isNotNull()).distinct())
+        buckets = _buckets_of(touched, "order_id")
         cur_orders = keep(_in_buckets(spark, orders_path, ORDERS_SCHEMA,
-                                      touched.withColumnRenamed("order_id", "id"), "id"))
-        cur_lines = _in_buckets(spark, lines_path, LINES_SCHEMA, touched, "order_id")
+                                      touched.withColumnRenamed("order_id", "id"), "id", buckets))
+        cur_lines = _in_buckets(spark, lines_path, LINES_SCHEMA, touched, "order_id", buckets)
         buyers = cur_orders.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull())
-        cur_changes = _in_buckets(spark, changes_path, CHANGES_SCHEMA, buyers, "id")
+        cur_changes = keep(_in_buckets(spark, changes_path, CHANGES_SCHEMA, buyers, "id"))
         profiles = users_as_of(cur_orders, cur_changes)
         rows = keep(build_sale_detail_as_of(cur_lines, cur_orders, profiles, skus)
                     .withColumn("version", F.lit(next_version(spark, sale_path, "version")).cast("bigint")))
         merge_into_partitions(rows, sale_path, "dt", ["order_detail_id"], ["version"], "last", moved_keys=True)
+        by_user = (orders.where(F.col("user_id").isNotNull())
+                   .select("user_id", "id", "entry_id", "row_no")
+                   .withColumn("bucket", _bucket("user_id")))
+        merge_into_partitions(by_user, by_user_path, "bucket", ["user_id", "id"],
+                              ["entry_id", "row_no"], "last")
 
     src = binlog_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger)
     writer = src.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)

@@ -157,6 +157,27 @@ def test_sale_detail_stream_works_out_merged_rows_once(spark, small, binlog_file
     assert not any(updates.storageLevel.useMemory for updates, _ in merged.values())
 
 
+def test_sale_detail_stream_reads_only_what_it_needs_of_its_tables(spark, small, binlog_files, tmp_path, monkeypatch):
+    read, in_buckets = [], ssales._in_buckets
+    changes_kept, as_of = [], ssales.users_as_of
+
+    def noted(spark, path, *args):
+        if ssales.table_exists(spark, path):
+            read.append(os.path.basename(path))
+        return in_buckets(spark, path, *args)
+
+    def noted_profiles(orders, changes):
+        changes_kept.append(changes.storageLevel.useMemory)
+        return as_of(orders, changes)
+
+    monkeypatch.setattr(ssales, "_in_buckets", noted)
+    monkeypatch.setattr(ssales, "users_as_of", noted_profiles)
+    await_all(ssales.run_stream_sale_detail(spark, os.path.join(binlog_files, "*"), str(tmp_path / "out"),
+                                            str(tmp_path / "ckpt"), small, AVAILABLE_NOW))
+    # The only batch does not look up its own orders by buyer, and reads profile changes once.
+    assert read == ["_orders", "_lines", "_user_changes"] and changes_kept == [True]
+
+
 def test_daily_dedup_drops_launches_for_closed_days(spark, tmp_path):
     from rows import launch
     from shoppulse.sources.schemas import APP_LOGS_SCHEMA
